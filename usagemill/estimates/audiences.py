@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from usagemill.adoption.weekly import attributed_events, dated_events
 from usagemill.functions.columns import all_present
 from usagemill.functions.dates import month_start, week_start
-from usagemill.functions.day_bits import blocks_between, day_block
 
 # Base-2 logarithms of the sketch sizes. A HyperLogLog sketch takes at most 16 kB and errs by about
 # 0.8%; a theta sketch, which can also be intersected, takes at most 64 kB and errs by about 1.1%.
@@ -49,24 +48,27 @@ def trailing_members(
 ) -> DataFrame:
     """The active members over each trailing window, for every date on which anyone is active.
 
-    Each day's sketch is copied to the calendar blocks whose windows reach it, so the blocks can
-    be worked on in parallel.
+    The calendar is cut into blocks as long as the window. A window is then the start of its own
+    block together with the end of the block before, and both are running unions, so each sketch
+    is merged twice instead of once for every window that holds it.
     """
-    day = F.col("report_date")
-    block = Window.partitionBy("block").orderBy(F.unix_date(day))
-
-    def estimate(days: int) -> Column:
-        merged = F.hll_union_agg("sketch").over(block.rangeBetween(1 - days, 0))
-        return F.struct(F.lit(days).alias("window_days"), _estimate(merged).alias("approx_members"))
-
+    day_no, length = F.unix_date("report_date"), F.col("window_days")
+    is_carried = F.col("carried") == 1
+    block = Window.partitionBy(length, F.floor(day_no / length) + F.col("carried"))
+    place = F.pmod(day_no, length)
+    own_days = F.hll_union_agg(F.when(~is_carried, F.col("sketch"))).over(block.orderBy(place))
+    carried_days = F.hll_union_agg(F.when(is_carried, F.col("sketch"))).over(
+        block.orderBy(place.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    )
     return (
         daily_metrics.where(all_present("member_id", "metric_date"))
         .groupBy(F.col("metric_date").alias("report_date"))
         .agg(_member_sketch())
-        .withColumn("block", F.explode(blocks_between(day, day + (max(windows) - 1))))
-        .withColumn("estimates", F.array(*map(estimate, windows)))
-        .where(F.col("block") == day_block(day))
-        .select(day, F.inline("estimates"))
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
+        .withColumn("carried", F.explode(F.lit([0, 1])))
+        .withColumn("merged", F.hll_union(own_days, carried_days, allowDifferentLgConfigK=True))
+        .where(~is_carried)
+        .select("report_date", length, _estimate(F.col("merged")).alias("approx_members"))
     )
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagemill.functions.columns import or_zero
+
 # Buckets per factor of e, which makes each about 0.4% wide.
 _BUCKET_RESOLUTION = 256
 
@@ -35,16 +37,13 @@ def fine_quantile(
     quantile, and only the distinct values of that bucket are sorted. One row per group that has
     a value, with the quantile as `name`.
     """
+    # A nullable bucket would add a filter to one use of `values` and make Spark compute them twice.
+    bucket = or_zero(F.floor(F.log1p(value) * _BUCKET_RESOLUTION))
     values = (
         rows.groupBy(*by, value)
         .agg(F.count(value).alias("count"))
         .where(F.col("count") > 0)
-        .select(
-            F.struct(*by).alias("group"),
-            F.floor(F.log1p(value) * _BUCKET_RESOLUTION).alias("bucket"),
-            value,
-            "count",
-        )
+        .select(F.struct(*by).alias("group"), bucket.alias("bucket"), value, "count")
     )
     buckets = values.groupBy("group", "bucket").agg(F.sum("count").alias("count"))
     deciding = (

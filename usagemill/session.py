@@ -23,7 +23,9 @@ def create_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """The running session, or else a new one. Without `master`, that of spark-submit applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
