@@ -54,10 +54,11 @@ def test_bundles_equal_a_count_of_all_subsets(spark, awkward_source):
         for size in range(2, len(basket) + 1)
         for subset in combinations(basket, size)
     )
-    assert_same_rows(
-        queries.feature_bundles(spark, awkward_source),
-        [(list(s), len(s), n, n / len(baskets)) for s, n in counts.items() if n >= 10],
-    )
+    expected = [(list(s), len(s), n, n / len(baskets)) for s, n in counts.items() if n >= 10]
+
+    assert_same_rows(queries.feature_bundles(spark, awkward_source), expected)
+    events = read_raw(spark, awkward_source, FEATURE_EVENTS)
+    assert_same_rows(frequent_bundles(events, sets_per_pass=50), expected)
 
 
 @pytest.mark.parametrize(

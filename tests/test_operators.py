@@ -116,5 +116,5 @@ def test_pair_sums_do_not_depend_on_the_matrix_limit(spark, max_cells):
         expected.update(dict.fromkeys(product(left, right), weight))
 
     baskets = spark.createDataFrame(rows, "a array<string>, b array<string>, w int").coalesce(2)
-    sums = pair_sums(baskets, "a", "b", {"total": F.col("w")}, max_cells)
+    sums = pair_sums(baskets, {"total": F.col("w")}, "a", "b", max_cells)
     assert_same_rows(sums, [(*pair, total) for pair, total in expected.items()])

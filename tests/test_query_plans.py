@@ -30,13 +30,13 @@ def test_adoption_reads_three_columns_once_and_joins_nothing(spark, small_source
     assert "Join" not in plan and "Expand" not in plan
 
 
-def test_retention_shuffles_activity_once_and_only_as_masks(spark, small_source):
+def test_retention_shuffles_activity_only_as_masks(spark, small_source):
     plan = final_plan(cohorts_from_raw(spark, small_source))
-    activity_side = plan[plan.index("FileScan") :]
+    before_first_shuffle = plan[plan.rindex("Exchange hashpartitioning") :]
 
-    assert ["member_id", "metric_date"] in scanned_columns(plan)
-    assert len(re.findall("Exchange hashpartitioning", activity_side)) == 1
-    assert "partial_bit_or" in activity_side
+    assert scanned_columns(before_first_shuffle) == [["member_id", "metric_date"]]
+    assert "partial_bit_or" in before_first_shuffle
+    assert plan.count("Exchange hashpartitioning") == 5
     assert "Broadcast" not in plan and "Expand" not in plan
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.adoption.weekly import MEMBER_FEATURE, dated_events, first_use, use_days
+from usagemill.adoption.weekly import MEMBER_FEATURE, dated_events, first_use, use_day_masks
 from usagemill.functions.columns import or_zero
 from usagemill.functions.dates import week_start
-from usagemill.functions.day_bits import BLOCK_DAYS, single_bit
+from usagemill.functions.day_bits import BLOCK_DAYS, day_bit, day_block, days_from
 from usagemill.functions.ratios import ratio
 from usagemill.members import FIRST_WEEK_DAYS, first_signups
 from usagemill.operators.quantiles import quantile, with_running_counts
@@ -48,15 +48,14 @@ def adoption_delays(events: DataFrame, members: DataFrame) -> DataFrame:
 
 def return_rates(events: DataFrame, windows: Sequence[RetentionWindow] = WINDOWS) -> DataFrame:
     """Per feature and adoption week, the adopters who use it again in each window."""
-    first_day = F.min("event_date").over(Window.partitionBy(*MEMBER_FEATURE))
-    age = F.datediff("event_date", "first_day")
+    adopted = F.col("adopted_on")
     returned = {f"returned_d{window.day}": window for window in windows}
     return (
-        use_days(events)
-        .withColumn("first_day", first_day)
-        .groupBy(*MEMBER_FEATURE, "first_day")
-        .agg(*(F.bool_or(window.holds(age)).alias(name) for name, window in returned.items()))
-        .groupBy("feature", week_start("first_day").alias("adoption_week"))
+        use_day_masks(dated_events(events))
+        .withColumn("adopted_on", F.min("first_day").over(Window.partitionBy(*MEMBER_FEATURE)))
+        .groupBy(*MEMBER_FEATURE, adopted)
+        .agg(*(F.bool_or(window.is_hit(adopted)).alias(name) for name, window in returned.items()))
+        .groupBy("feature", week_start(adopted).alias("adoption_week"))
         .agg(F.count("*").alias("adopters"), *(F.count_if(name).alias(name) for name in returned))
         .withColumns(
             {f"return_d{window.day}": ratio(name, "adopters") for name, window in returned.items()}
@@ -100,22 +99,21 @@ def funnel(
 def _step_days(events: DataFrame, steps: dict[str, str], within_days: int) -> DataFrame:
     """Per member and feature, a mask for each step of the funnel's days with that event."""
     names = list(steps.values())
-    name, day_no = F.col("event_name"), F.col("day_no")
-    entered_on = F.min(F.when(name == names[0], F.col("event_date")))
+    name, day, entered_on = F.col("event_name"), F.col("event_date"), F.col("entered_on")
+    in_block = (
+        F.bit_or(F.when(name == step, day_bit(day))).alias(mask) for mask, step in steps.items()
+    )
+    in_funnel = (
+        or_zero(F.bit_or(days_from("block", mask, entered_on, within_days))).alias(mask)
+        for mask in steps
+    )
     return (
         dated_events(events)
         .where(name.isin(names))
-        .select(*MEMBER_FEATURE, "event_name", "event_date")
-        .distinct()
-        .withColumn(
-            "day_no", F.datediff("event_date", entered_on.over(Window.partitionBy(*MEMBER_FEATURE)))
-        )
-        .where(day_no.between(0, within_days - 1))
+        .groupBy(*MEMBER_FEATURE, day_block(day).alias("block"))
+        .agg(F.min(F.when(name == names[0], day)).alias("entered_on"), *in_block)
+        .withColumn("entered_on", F.min(entered_on).over(Window.partitionBy(*MEMBER_FEATURE)))
+        .where(entered_on.isNotNull())
         .groupBy(*MEMBER_FEATURE)
-        .agg(
-            *(
-                or_zero(F.bit_or(F.when(name == step, single_bit(day_no)))).alias(mask)
-                for mask, step in steps.items()
-            )
-        )
+        .agg(*in_funnel)
     )

@@ -18,7 +18,7 @@ def co_usage(events: DataFrame) -> DataFrame:
         .groupBy("member_id", "week_start")
         .agg(basket.alias("features"))
     )
-    sums = materialize(pair_sums(baskets, "features", "features", {"weeks": F.lit(1)}), "co-usage")
+    sums = materialize(pair_sums(baskets, {"weeks": F.lit(1)}, "features"), "co-usage")
     margins = sums.where(F.col("right_item").isNull()).drop("right_item")
     all_weeks = margins.where(F.col("left_item").isNull()).select("weeks").scalar()
 
@@ -56,7 +56,7 @@ def discovery_paths(events: DataFrame) -> DataFrame:
         .where(F.col("next").isNotNull())
     )
     members = F.col("members")
-    sums = pair_sums(steps, "adopted", "next", {"members": F.lit(1), "gap_days": F.col("gap")})
+    sums = pair_sums(steps, {"members": F.lit(1), "gap_days": F.col("gap")}, "adopted", "next")
     return sums.select(
         F.col("left_item").alias("from_feature"),
         F.col("right_item").alias("to_feature"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.adoption.weekly import use_weeks
+from usagemill.adoption.weekly import use_week_masks
 from usagemill.functions.ratios import ratio
 
 TOP_FEATURES = 5
@@ -39,10 +39,11 @@ def most_used_series(adoption: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
 def feature_ranking(events: DataFrame) -> DataFrame:
     """All features ranked by user-weeks, next to the number of different members reached."""
     totals = (
-        use_weeks(events)
+        use_week_masks(events)
         .groupBy("feature")
         .agg(
-            F.count("*").alias("user_weeks"),
+            # The null mask of undated events stands for one week.
+            F.sum(F.coalesce(F.bit_count("weeks"), F.lit(1))).alias("user_weeks"),
             F.count_distinct("member_id").alias("distinct_members"),
         )
     )

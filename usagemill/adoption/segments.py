@@ -10,10 +10,10 @@ from usagemill.adoption.weekly import (
     ADOPTION_KEY,
     MEMBER_FEATURE,
     count_users,
+    expand_weeks,
     use_days,
-    use_weeks,
+    use_week_masks,
     with_event_week,
-    with_first_week,
 )
 from usagemill.members import SEGMENT, member_segments
 from usagemill.subscriptions.timeline import with_plan_in_force
@@ -26,9 +26,8 @@ def segment_adoption(
 
     A member counts in every segment that lists them, and in the all-null segment if unlisted.
     """
-    # One shuffle by member serves both the first-week window and the join.
-    weeks = with_first_week(use_weeks(events).repartition("member_id"))
-    return count_users(weeks.join(member_segments(members, segments), "member_id", "left"), segments)
+    masks = use_week_masks(events).join(member_segments(members, segments), "member_id", "left")
+    return count_users(expand_weeks(masks), segments)
 
 
 def segment_favourites(
@@ -37,10 +36,9 @@ def segment_favourites(
     """The `k` most used features of each segment, with their `share` of all its user-weeks."""
     segment = Window.partitionBy(*segments)
     return (
-        use_weeks(events)
-        .join(member_segments(members, segments), "member_id", "left")
+        segment_adoption(events, members, segments)
         .groupBy(*segments, "feature")
-        .agg(F.count("*").alias("user_weeks"))
+        .agg(F.sum("unique_users").alias("user_weeks"))
         .select(
             *segments,
             F.row_number().over(segment.orderBy(*most_used_first())).alias("feature_rank"),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import all_present, is_true
-from usagemill.functions.dates import week_start
-from usagemill.functions.day_bits import day_bit, day_block
+from usagemill.functions.dates import date_range, week_start
+from usagemill.functions.day_bits import day_bit, day_block, week_block
 from usagemill.operators.skew import with_group_summary
 
 MEMBER_FEATURE = ("member_id", "feature")
@@ -38,14 +38,35 @@ def with_event_week(events: DataFrame) -> DataFrame:
     return events.withColumn("week_start", week_start("event_date"))
 
 
-def use_weeks(events: DataFrame) -> DataFrame:
-    """One row per member, feature and week of use.
+def use_week_masks(events: DataFrame) -> DataFrame:
+    """Per member, feature and block of 64 weeks: the mask of `weeks` used, `earliest` to `latest`.
 
-    Everything weekly starts here. However many events a shared account sends, it keeps one row
-    per feature and week, so no later step sees a hot key.
+    Everything weekly starts here. However many events a shared account sends, it keeps about one
+    row per feature and year, so no shuffle sees a hot key. Undated events give one row of nulls.
     """
-    weekly = with_event_week(attributed_events(events))
-    return weekly.select(*MEMBER_FEATURE, "week_start").distinct()
+    week = F.col("week_start")
+    return (
+        with_event_week(attributed_events(events))
+        .groupBy(*MEMBER_FEATURE, week_block(week).alias("block"))
+        .agg(
+            F.bit_or(day_bit(week)).alias("weeks"),
+            F.min(week).alias("earliest"),
+            F.max(week).alias("latest"),
+        )
+        .drop("block")
+    )
+
+
+def expand_weeks(masks: DataFrame) -> DataFrame:
+    """One row per `week_start` in `use_week_masks`, with the `first_week` of member and feature."""
+    week = F.col("week_start")
+    return (
+        masks.withColumn("first_week", F.min("earliest").over(Window.partitionBy(*MEMBER_FEATURE)))
+        .withColumn("week_start", F.explode_outer(date_range("earliest", "latest", step=7)))
+        .withColumn("week_start", F.date_from_unix_date(week))
+        .where(week.isNull() | (F.col("weeks").bitwiseAND(day_bit(week)) != 0))
+        .drop("weeks", "earliest", "latest")
+    )
 
 
 def use_days(events: DataFrame) -> DataFrame:
@@ -76,14 +97,8 @@ def feature_usage(events: DataFrame) -> DataFrame:
     )
 
 
-def with_first_week(weeks: DataFrame) -> DataFrame:
-    """Add to the rows of `use_weeks` the member's `first_week` with that feature."""
-    history = Window.partitionBy(*MEMBER_FEATURE)
-    return weeks.withColumn("first_week", F.min("week_start").over(history))
-
-
 def count_users(weeks: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
-    """Count the rows of `with_first_week` into unique, new and repeat users."""
+    """Count the rows of `expand_weeks` into unique, new and repeat users."""
     week, first_week = F.col("week_start"), F.col("first_week")
     return weeks.groupBy(*ADOPTION_KEY, *segments).agg(
         F.count("*").alias("unique_users"),
@@ -94,22 +109,25 @@ def count_users(weeks: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
 
 def weekly_adoption(events: DataFrame) -> DataFrame:
     """Unique, new and repeat users per week and feature. Weeks without events have no row."""
-    return count_users(with_first_week(use_weeks(events)))
+    return count_users(expand_weeks(use_week_masks(events)))
 
 
 def adoption_changes(weeks: DataFrame) -> DataFrame:
     """How newly learned weeks of use change the counts of the adoption table.
 
-    `weeks` holds all rows of `use_weeks` for the members and features concerned, with `is_fresh`
-    true on those that the table does not reflect yet. A fresh week before the known first one
+    `weeks` has one row for every `week_start` of the members and features concerned, with
+    `is_fresh` true where the table does not reflect it yet. A fresh week before the known first one
     moves the adoption back, which turns a new adopter of the later week into a repeat user.
     """
     week, is_known = F.col("week_start"), ~F.col("is_fresh")
-    known_first = F.min(F.when(is_known, week)).over(Window.partitionBy(*MEMBER_FEATURE))
+    history = Window.partitionBy(*MEMBER_FEATURE)
     now, before = F.col("first_week"), F.when(is_known, F.col("known_first_week"))
     return (
-        with_first_week(weeks)
-        .withColumn("known_first_week", known_first)
+        weeks.select(
+            "*",
+            F.min(week).over(history).alias("first_week"),
+            F.min(F.when(is_known, week)).over(history).alias("known_first_week"),
+        )
         .groupBy(*ADOPTION_KEY)
         .agg(
             F.count_if("is_fresh").alias("unique_users"),

@@ -31,9 +31,9 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(as_column(day).cast("date"), "month")
 
 
-def date_range(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """The days from `first` through `last`, as an array of days since 1970-01-01."""
-    return F.sequence(F.unix_date(first), F.unix_date(last))
+def date_range(first: ColumnOrName, last: ColumnOrName, step: int = 1) -> Column:
+    """Every `step`th day from `first` through `last`, as an array of days since 1970-01-01."""
+    return F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
 
 
 def midnight(day: ColumnOrName) -> Column:

@@ -24,6 +24,14 @@ def day_block(day: ColumnOrName) -> Column:
     return F.shiftright(F.unix_date(day), _BLOCK_BITS)
 
 
+def week_block(monday: ColumnOrName) -> Column:
+    """The number of the block of 64 weeks that holds a Monday.
+
+    As 7 and 64 share no factor, `day_bit` gives each Monday of such a block a bit of its own.
+    """
+    return F.floor(F.unix_date(monday) / (7 * BLOCK_DAYS)).cast("int")
+
+
 def day_bit(day: ColumnOrName) -> Column:
     """The mask of a date within its block."""
     return single_bit(F.unix_date(day).bitwiseAND(BLOCK_DAYS - 1))

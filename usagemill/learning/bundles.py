@@ -1,45 +1,104 @@
-"""Sets of features that many members have adopted together."""
+"""Sets of features that many members have adopted together.
+
+Sets grow one feature at a time, and only from sets that are frequent themselves. To count them,
+the members are packed once into blocks with one bit per member and feature. A task then counts a
+set by and-ing its features' bits, so the subsets of a basket are never listed, and the memory that
+a task needs does not depend on the number of members.
+"""
 
 import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import batched
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.adoption.weekly import attributed_events
 from usagemill.functions.ratios import ratio
+from usagemill.operators.pair_sums import membership
 from usagemill.storage.workspace import materialize
 
 MIN_SUPPORT = Fraction(5, 100)
 MIN_MEMBERS = 10
 
+# Bounds what is sent to the tasks. More sets of one size than this take several passes.
+SETS_PER_PASS = 20_000
+
 
 def frequent_bundles(
-    events: DataFrame, min_support: Fraction = MIN_SUPPORT, min_members: int = MIN_MEMBERS
+    events: DataFrame,
+    min_support: Fraction = MIN_SUPPORT,
+    min_members: int = MIN_MEMBERS,
+    sets_per_pass: int = SETS_PER_PASS,
 ) -> DataFrame:
-    """Every set of two or more features used by `min_support` of the members and `min_members`.
-
-    Parallel FP-growth finds sets of any size without listing the subsets of each basket.
-    """
+    """Every set of two or more features used by `min_support` of the members and `min_members`."""
     used = attributed_events(events).groupBy("member_id")
-    baskets = materialize(used.agg(F.collect_set("feature").alias("items")), "baskets")
+    baskets = materialize(used.agg(F.collect_set("feature").alias("features")), "baskets")
     n_baskets = baskets.count()
-    needed = max(min_members, math.ceil(min_support * n_baskets))
+    is_frequent = F.col("members") >= max(min_members, math.ceil(min_support * n_baskets))
 
-    # The miner multiplies the share back and goes up to a whole number, so aim between two.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(n_baskets, needed),
-        numPartitions=events.sparkSession.sparkContext.defaultParallelism,
+    singles = materialize(
+        baskets.select(F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("members"))
+        .where(is_frequent)
+        .select(F.array("feature").alias("features"), "members"),
+        "bundles",
     )
-    enough = baskets if n_baskets >= needed else baskets.limit(0)
-    return (
-        miner.fit(enough)
-        .freqItemsets.where(F.size("items") >= 2)
-        .select(
-            F.sort_array("items").alias("features"),
-            F.size("items").alias("n_features"),
-            F.col("freq").alias("members"),
-            ratio("freq", F.lit(n_baskets)).alias("support"),
+    # There are at most as many of these as the mean basket size over `min_support`.
+    features = sorted(row.features[0] for row in singles.collect())
+    blocks = materialize(_pack(baskets, features), "basket-bits")
+
+    levels = [singles]
+    while parts := [
+        materialize(_count_extensions(blocks, features, sets).where(is_frequent), "bundles")
+        for sets in batched((row.features for row in levels[-1].toLocalIterator()), sets_per_pass)
+    ]:
+        levels.append(reduce(DataFrame.union, parts))
+
+    size, support = F.size("features"), ratio("members", F.lit(n_baskets))
+    bundles = reduce(DataFrame.union, levels).where(size >= 2)
+    return bundles.select("features", size.alias("n_features"), "members", support.alias("support"))
+
+
+def _pack(baskets: DataFrame, features: list[str]) -> DataFrame:
+    """Blocks of members as `bits`: a run of 64-bit words for each of `features` in turn."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = membership(batch["features"], pa.array(features, pa.string())).T != 0
+            whole_words = np.pad(held, [(0, 0), (0, -batch.num_rows % 64)])
+            yield pa.record_batch({"bits": [np.packbits(whole_words, axis=1).tobytes()]})
+
+    return baskets.select("features").mapInArrow(pack, "bits binary")
+
+
+def _count_extensions(
+    blocks: DataFrame, features: list[str], sets: Sequence[list[str]]
+) -> DataFrame:
+    """The `members` of each of `sets` with any one feature added that sorts after its own."""
+    number_of = {feature: number for number, feature in enumerate(features)}
+    known = np.array([[number_of[feature] for feature in names] for names in sets])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = np.zeros((len(known), len(features)), np.int64)
+        for block in (value.as_py() for batch in batches for value in batch["bits"]):
+            bits = np.frombuffer(block, np.uint64).reshape(len(features), -1)
+            holders = reduce(np.bitwise_and, (bits[column] for column in known.T))
+            for added, users in enumerate(bits):
+                open_to_it = known[:, -1] < added
+                shared = np.bitwise_count(holders[open_to_it] & users)
+                members[open_to_it, added] += shared.sum(axis=1, dtype=np.int64)
+        at_set, at_added = np.nonzero(members)
+        names = pa.array(features).take(np.column_stack([known[at_set], at_added]).ravel())
+        grown = pa.FixedSizeListArray.from_arrays(names, known.shape[1] + 1)
+        yield pa.record_batch(
+            {"features": grown.cast(pa.list_(pa.string())), "members": members[at_set, at_added]}
         )
-    )
+
+    counts = blocks.mapInArrow(count, "features array<string>, members long")
+    return counts.groupBy("features").agg(F.sum("members").alias("members"))

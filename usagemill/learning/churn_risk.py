@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from usagemill.adoption.weekly import use_day_masks
 from usagemill.functions.columns import all_present, or_zero
 from usagemill.functions.dates import date_literal
-from usagemill.functions.day_bits import any_day_between, blocks_between, days_from
+from usagemill.functions.day_bits import days_from
 from usagemill.members import FIRST_WEEK_DAYS, LISTING, SEGMENT
 from usagemill.retention.windows import DAY_30, activity_masks
 from usagemill.storage.workspace import materialize
@@ -80,7 +80,6 @@ def _early_history(
         .groupBy("member_id")
         .agg(F.min(F.struct("signup_date", *SEGMENT)).alias("first"))
         .select("member_id", "first.*")
-        .withColumn("block", F.explode(blocks_between(signup, signup + DAY_30.last)))
     )
     # Activity rows are the ones without a feature.
     masks = activity_masks(daily_metrics).unionByName(
@@ -88,15 +87,14 @@ def _early_history(
     )
     is_activity = F.col("feature").isNull()
     early = days_from("block", "days", signup, OBSERVED_DAYS)
-    in_window = any_day_between("block", "days", signup + DAY_30.first, signup + DAY_30.last)
     is_known = signup + DAY_30.last <= date_literal(today)
     return (
-        signups.join(masks, ["member_id", "block"], "left")
+        signups.join(masks, "member_id", "left")
         .groupBy(*LISTING)
         .agg(
             or_zero(F.bit_or(F.when(is_activity, early))).alias("active"),
             or_zero(F.bit_or(F.when(~is_activity, early))).alias("used"),
             F.count_distinct(F.when(early != 0, F.col("feature"))).alias("n_features"),
-            F.when(is_known, ~F.bool_or(is_activity & in_window)).alias("churned"),
+            F.when(is_known, ~F.bool_or(is_activity & DAY_30.is_hit(signup))).alias("churned"),
         )
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from usagemill.adoption.weekly import feature_usage
 from usagemill.functions.dates import date_literal
 from usagemill.members import FIRST_WEEK_DAYS
-from usagemill.operators.pair_sums import MAX_MATRIX_CELLS, pair_sums
+from usagemill.operators.pair_sums import MAX_MATRIX_CELLS, membership, pair_sums
 from usagemill.storage.workspace import materialize
 
 N_SUGGESTIONS = 3
@@ -94,7 +94,7 @@ def _momentum(baskets: DataFrame) -> DataFrame:
 
 def _lifts(baskets: DataFrame) -> DataFrame:
     members = F.col("members").cast("double")
-    sums = pair_sums(baskets, "items.feature", "items.feature", {"members": F.lit(1)})
+    sums = pair_sums(baskets, {"members": F.lit(1)}, "items.feature")
     pairs = materialize(sums.where(F.col("left_item") != F.col("right_item")), "pairs")
     expected = (
         F.sum(members).over(Window.partitionBy("left_item"))
@@ -130,8 +130,9 @@ class _TileScorer:
                 yield self._best(batch.slice(start, self._rows_at_once))
 
     def _best(self, baskets: pa.RecordBatch) -> pa.RecordBatch:
-        affinity = 1 + _shares(baskets, self._sources) @ self._excess_lift
-        is_untried = _shares(baskets, self._candidates) == 0
+        used, shares = baskets["feature"], baskets["share"].flatten().to_numpy()
+        affinity = 1 + membership(used, self._sources, shares) @ self._excess_lift
+        is_untried = membership(used, self._candidates) == 0
         scores = np.where(is_untried, self._momentum * affinity**2, -np.inf)
         order = np.argsort(-scores, axis=1, kind="stable")[:, : self._k]
         member, rank = np.nonzero(np.take_along_axis(is_untried, order, axis=1))
@@ -144,13 +145,3 @@ class _TileScorer:
                 "score": scores[member, candidate],
             }
         )
-
-
-def _shares(baskets: pa.RecordBatch, features: pa.Array) -> np.ndarray:
-    """Each member's share of use for each of `features`."""
-    rows = pc.list_parent_indices(baskets["feature"]).to_numpy()
-    # All other features land in a spare last column, which is cut off.
-    columns = pc.index_in(baskets["feature"].flatten(), features).fill_null(-1).to_numpy()
-    shares = np.zeros((baskets.num_rows, len(features) + 1))
-    shares[rows, columns] = baskets["share"].flatten().to_numpy()
-    return shares[:, :-1]

@@ -13,23 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagemill.functions.columns import ColumnOrName, as_column
-
 # A slice whose matrices would be larger is halved until they fit.
 MAX_MATRIX_CELLS = 2_000_000
 
 
 def pair_sums(
     baskets: DataFrame,
-    left: ColumnOrName,
-    right: ColumnOrName,
     weights: Mapping[str, Column],
+    left: str,
+    right: str | None = None,
     max_cells: int = MAX_MATRIX_CELLS,
 ) -> DataFrame:
     """Sum whole-number `weights` over the rows that hold `left_item` and `right_item`.
 
-    `left` and `right` are arrays of text, in which null is an item like any other. One row per
-    pair with a sum other than 0.
+    `left` and `right` name arrays of text, in which null is an item like any other. Without
+    `right`, both items come from `left`. One row per pair with a sum other than 0.
     """
     names = list(weights)
 
@@ -37,9 +35,9 @@ def pair_sums(
         for batch in batches:
             yield from _slice_sums(batch, names, max_cells)
 
+    sides = {"left": left, "right": right}
     rows = baskets.select(
-        as_column(left).alias("left"),
-        as_column(right).alias("right"),
+        *(F.col(column).alias(side) for side, column in sides.items() if column),
         *(weight.cast("double").alias(name) for name, weight in weights.items()),
     )
     schema = "left_item string, right_item string, " + ", ".join(f"{name} long" for name in names)
@@ -50,34 +48,33 @@ def pair_sums(
     )
 
 
+def membership(baskets: pa.ListArray, items: pa.Array, values: np.ndarray | int = 1) -> np.ndarray:
+    """A matrix of baskets by `items`, with 1 or the entry's value where a basket holds the item."""
+    rows = pc.list_parent_indices(baskets).to_numpy()
+    # Entries that are not among `items` land in a spare last column, which is cut off.
+    columns = pc.index_in(baskets.flatten(), items).fill_null(-1).to_numpy()
+    matrix = np.zeros((len(baskets), len(items) + 1))
+    matrix[rows, columns] = values
+    return matrix[:, :-1]
+
+
 def _slice_sums(
     batch: pa.RecordBatch, weights: list[str], max_cells: int
 ) -> Iterator[pa.RecordBatch]:
-    left, right = (
-        batch[side].flatten().dictionary_encode(null_encoding="encode")
-        for side in ("left", "right")
-    )
-    width = max(len(left.dictionary), len(right.dictionary))
+    sides = batch.columns[: -len(weights)]
+    items = [pc.unique(side.flatten()) for side in sides]
+    width = max(map(len, items))
     if batch.num_rows > 1 and width * max(width, batch.num_rows) > max_cells:
         half = batch.num_rows // 2
         yield from _slice_sums(batch.slice(0, half), weights, max_cells)
         yield from _slice_sums(batch.slice(half), weights, max_cells)
         return
 
-    holds_left, holds_right = _indicator(batch["left"], left), _indicator(batch["right"], right)
-    sums = np.stack([(holds_left.T * batch[name].to_numpy()) @ holds_right for name in weights])
+    held = list(map(membership, sides, items))
+    sums = np.stack([(held[0].T * batch[name].to_numpy()) @ held[-1] for name in weights])
     at_left, at_right = np.nonzero(sums.any(axis=0))
+    totals = sums[:, at_left, at_right].astype(np.int64)
     yield pa.record_batch(
-        [
-            left.dictionary.take(at_left),
-            right.dictionary.take(at_right),
-            *sums[:, at_left, at_right].astype(np.int64),
-        ],
+        [items[0].take(at_left), items[-1].take(at_right), *totals],
         names=["left_item", "right_item", *weights],
     )
-
-
-def _indicator(baskets: pa.ListArray, items: pa.DictionaryArray) -> np.ndarray:
-    matrix = np.zeros((len(baskets), len(items.dictionary)))
-    matrix[pc.list_parent_indices(baskets).to_numpy(), items.indices.to_numpy()] = 1
-    return matrix

@@ -10,7 +10,8 @@ from usagemill.adoption.weekly import (
     ADOPTION_SCHEMA,
     MEMBER_FEATURE,
     adoption_changes,
-    use_weeks,
+    expand_weeks,
+    use_week_masks,
     weekly_adoption,
 )
 from usagemill.functions.columns import is_true
@@ -19,6 +20,8 @@ from usagemill.plans.build import ADOPTION_TABLE
 from usagemill.storage.versioned import NO_VERSION, VERSION, VersionedTable
 from usagemill.storage.workspace import materialize
 
+_WEEKS_SCHEMA = "member_id long, feature string, weeks long, earliest date, latest date"
+
 
 def adoption_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The adoption table kept in `folder`."""
@@ -34,9 +37,7 @@ class AdoptionStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = adoption_table(spark, folder)
-        self._weeks = VersionedTable(
-            spark, f"{folder}/use_weeks", "member_id long, feature string, week_start date"
-        )
+        self._weeks = VersionedTable(spark, f"{folder}/use_weeks", _WEEKS_SCHEMA)
 
     def merge(self, events: DataFrame) -> None:
         """Take in a load, late events included. Merging a load again changes no count.
@@ -44,11 +45,12 @@ class AdoptionStore:
         The table catches up with all weeks stored since its own version, so a merge that stopped
         between its two writes is completed by the next one.
         """
-        self._weeks.append(use_weeks(events))
+        self._weeks.append(use_week_masks(events))
         applied = self.table.version()
-        weeks = self._weeks.history()
+        masks = self._weeks.history()
         if applied != NO_VERSION:
-            weeks = weeks.join(self._weeks.history(applied), list(MEMBER_FEATURE), "left_semi")
+            masks = masks.join(self._weeks.history(applied), list(MEMBER_FEATURE), "left_semi")
+        weeks = expand_weeks(masks.repartition(*MEMBER_FEATURE))
         is_fresh = (F.min(VERSION) > applied).alias("is_fresh")
         changes = adoption_changes(weeks.groupBy(*MEMBER_FEATURE, "week_start").agg(is_fresh))
         self.table.upsert(self.table.plus(changes), self._weeks.version())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from usagemill.adoption.weekly import use_day_masks
 from usagemill.functions.columns import all_present
 from usagemill.functions.dates import date_literal
-from usagemill.functions.day_bits import any_day_between, blocks_between
+from usagemill.functions.day_bits import any_day_between
 from usagemill.functions.ratios import ratio
 from usagemill.members import FIRST_WEEK_DAYS, SEGMENT, first_signups
 from usagemill.retention.cohorts import count_active, retention_cohorts, with_rates
@@ -103,8 +103,7 @@ def early_use_lift(
 
     first_week = F.col("signup_date"), F.col("signup_date") + (FIRST_WEEK_DAYS - 1)
     return (
-        outcomes.withColumn("block", F.explode(blocks_between(*first_week)))
-        .join(use_day_masks(events), ["member_id", "block"])
+        outcomes.join(use_day_masks(events), "member_id")
         .where(any_day_between("block", "days", *first_week))
         .select("member_id", "feature", window.flag)
         .distinct()

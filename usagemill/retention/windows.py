@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import all_present
-from usagemill.functions.day_bits import any_day_between, blocks_between, day_bit, day_block
+from usagemill.functions.day_bits import any_day_between, day_bit, day_block
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,10 @@ class RetentionWindow:
         """Whether a day lies in the window."""
         return days_after_start.between(self.first, self.last)
 
+    def is_hit(self, start: Column) -> Column:
+        """Whether a row's `block` and mask of `days` hold a date in the window after `start`."""
+        return any_day_between("block", "days", start + self.first, start + self.last)
+
 
 # The standard windows around day 7, 30 and 90, both ends included.
 DAY_7 = RetentionWindow(7, first=6, last=8)
@@ -67,25 +71,13 @@ def flag_windows(
 ) -> DataFrame:
     """Per member and `by`, whether they were active in each window after any of their starts.
 
-    `masks` comes from `activity_masks`. A start meets only the two or three blocks that its
-    windows touch, so the join does not grow with the length of a member's history, and it reuses
-    the shuffle that built the masks. Members without activity or start date stay, unflagged.
+    `masks` comes from `activity_masks`, so a start meets one row per 64 days of its member's
+    history however active they are. Members without activity or start date stay, unflagged.
     """
-    origin = F.col(start)
-    reach = blocks_between(
-        origin + min(window.first for window in windows),
-        origin + max(window.last for window in windows),
-    )
-
-    def was_active(window: RetentionWindow) -> Column:
-        in_window = any_day_between("block", "days", origin + window.first, origin + window.last)
-        return F.bool_or(in_window).alias(window.flag)
-
     return (
         starts.select(*dict.fromkeys(["member_id", *by, start]))
         .distinct()
-        .withColumn("block", F.explode_outer(reach))
-        .join(masks, ["member_id", "block"], "left")
+        .join(masks, "member_id", "left")
         .groupBy("member_id", *by)
-        .agg(*map(was_active, windows))
+        .agg(*(F.bool_or(window.is_hit(F.col(start))).alias(window.flag) for window in windows))
     )
