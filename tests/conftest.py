@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = create_session("usagemill-tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = create_session("usagemill-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.tables import arrow_table, day
+from tests.tables import arrow_table, day, frame
 from usagemill.definitions import definition
 from usagemill.export.rehearsals import Rehearsal, outage_after
 from usagemill.sources.event_csv import read_text_stream
@@ -67,13 +68,13 @@ def shuffled_thirds(source: str, table: RawTable) -> list[pa.Table]:
 def run_with_a_crash(job: StreamJob) -> None:
     """Die after the second micro-batch is stored but before Spark notes it, then start again."""
 
-    def apply_then_die(batch, batch_id):
-        job.apply(batch, batch_id)
-        if batch_id == 1:
+    def apply_then_die(batch, version):
+        job.apply(batch, version)
+        if version == 2:
             raise RuntimeError("the process died")
 
     with pytest.raises(StreamingQueryException, match="the process died"):
-        StreamJob(job.updates, job.folder, apply_then_die, job.table).catch_up()
+        replace(job, apply=apply_then_die).catch_up()
     job.catch_up()
 
 
@@ -82,7 +83,7 @@ def test_adoption_equals_the_batch_table(spark, awkward_source, stream_of, store
     job = adoption_job(events, store)
     run_with_a_crash(job)
 
-    assert job.table.version() == 2
+    assert job.table.version() == 3
     assert_matches_sql(job.table.read(), awkward_source, definition("fct_feature_adoption"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
@@ -94,6 +95,13 @@ def test_retention_equals_the_batch_table(spark, awkward_source, stream_of, stor
     assert_matches_sql(job.table.read(), awkward_source, definition("fct_retention_cohorts"))
 
 
+def test_cohorts_exist_before_any_activity_arrives(spark, stream_of, store):
+    members = frame(spark, MEMBERS, [(1, "pro", None, day(1))])
+    job = retention_job(stream_of(DAILY_METRICS), members, store)
+    job.catch_up()
+    assert rows_of(job.table.read()) == [("pro", None, day(0), 1, 0, 0, 0, 0.0, 0.0, 0.0)]
+
+
 def test_first_use_counts_every_row_once(stream_of, store):
     events = stream_of(
         FEATURE_EVENTS,
@@ -126,7 +134,7 @@ def test_a_late_day_joins_two_spells(stream_of, store):
     job = spells_job(activity, store)
     run_with_a_crash(job)
 
-    assert job.table.read(as_of=1).count() == 4
+    assert job.table.read(as_of=2).count() == 4
     assert_same_rows(
         job.table.read(),
         [(1, day(0), day(28), 3, False), (1, day(43), day(43), 1, True), (2, day(0), day(0), 1, False)],
@@ -170,7 +178,7 @@ def test_a_week_is_published_once_after_its_grace(spark, stream_of, store):
             job.catch_up()
     job.catch_up()
 
-    assert_same_rows(weeks.published.history(), [(day(0), "a", 1, 2, 2), (day(7), "a", 2, 2, 3)])
+    assert_same_rows(weeks.published.history(), [(day(0), "a", 1, 2, 3), (day(7), "a", 2, 2, 4)])
     assert_same_rows(weeks.late_events.read().select("member_id"), [(2,), (3,)])
 
 

@@ -51,6 +51,7 @@ def heavy_members(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .select("member_id", quotient(F.spark_partition_id(), _SKETCHES_PER_MERGE).alias("merge"))
         .groupBy("merge")
         .agg(partial.alias("sketch"), F.count("*").alias("n_events"))
+        # Unlike an ungrouped aggregation, this gives no row if there are no events.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("n_events").alias("total_events"))
         .select(F.inline(largest).alias("member_id", "approx_events"), "total_events")

@@ -17,6 +17,7 @@ MIN_USE_DAYS = 10
 SEEDS = (1, 2)
 
 _ALL_FEATURES = 2**31 - 1
+_MEMBERS_PER_TASK = 1_000_000
 
 
 def usage_segments(
@@ -36,23 +37,26 @@ def usage_segments(
         .where(F.col("use_days") >= min_use_days),
         "usage",
     )
-    if usage.isEmpty():
+    n_members = usage.count()
+    if not n_members:
         return usage.drop("words").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     counter = CountVectorizer(inputCol="words", outputCol="days", vocabSize=_ALL_FEATURES)
     to_shares = Normalizer(inputCol="days", outputCol="profile", p=1)
     profiles = to_shares.transform(counter.fit(usage).transform(usage))
     profiles = materialize(profiles.select("member_id", "use_days", "profile"), "profiles")
-    return _with_distance(_best_split(profiles, n_segments).transform(profiles))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    model = _best_split(profiles, n_segments, max(cores, n_members // _MEMBERS_PER_TASK))
+    return _with_distance(model.transform(profiles))
 
 
-def _best_split(profiles: DataFrame, n_segments: int) -> KMeansModel:
+def _best_split(profiles: DataFrame, n_segments: int, n_tasks: int) -> KMeansModel:
     """The fit that fills the most segments and, among those, has the least cost."""
     # Equal profiles become one weighted point. A fixed layout makes the seeded fits repeatable.
     points = (
         profiles.groupBy("profile")
         .agg(F.count("*").alias("weight"), F.min("member_id").alias("member_id"))
-        .repartition(profiles.sparkSession.sparkContext.defaultParallelism, "member_id")
+        .repartition(n_tasks, "member_id")
         .sortWithinPartitions("member_id")
         .persist()
     )

@@ -24,7 +24,8 @@ def run_report(
     """Write one CSV file per chart into `folder` and return the summary.
 
     Both fact tables are computed afresh from the raw tables, once, and everything else is derived
-    from them. A rerun replaces the files. `folder` defaults to `report` in the shared folder.
+    from them. A rerun replaces the files. Without `source`, the environment's or the default one is
+    read; without `folder`, the files go to `report` in the shared folder.
     """
     folder = folder or f"{shared_folder(spark)}/report"
     adoption, cohorts = run_together(

@@ -19,7 +19,7 @@ from usagemill.storage import files
 
 VERSION = "_version"
 
-# Version numbers start at 0, like the ids of micro-batches.
+# Version numbers start at 0.
 NO_VERSION = -1
 
 

@@ -42,10 +42,10 @@ def adoption_job(events: DataFrame, folder: str) -> StreamJob:
         .withColumn("is_fresh", F.lit(False))
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, version: int) -> None:
         by_week = batch.repartition(*MEMBER_FEATURE).groupBy(*use_week)
         changes = adoption_changes(by_week.agg(F.bool_or("is_fresh").alias("is_fresh")))
-        table.upsert(table.plus(changes), batch_id)
+        table.upsert(table.plus(changes), version)
 
     return StreamJob(fresh.unionByName(all_weeks), folder, apply, table)
 

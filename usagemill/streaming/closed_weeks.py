@@ -39,13 +39,13 @@ class ClosedWeeks:
         self._last_closed = table("last_closed_week", "week_start date")
         self._closes_after = closes_after
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Take in one micro-batch and publish the weeks that it closes."""
-        previous = batch_id - 1
+        previous = version - 1
         closed_on_arrival = week_start(F.col("loaded_at").cast("date") - self._closes_after.days)
         candidates = self._last_closed.read(previous).union(batch.select(closed_on_arrival))
-        self._last_closed.replace(candidates.agg(F.max("week_start").alias("week_start")), batch_id)
-        before, now = self._closed_through(previous), self._closed_through(batch_id)
+        self._last_closed.replace(candidates.agg(F.max("week_start").alias("week_start")), version)
+        before, now = self._closed_through(previous), self._closed_through(version)
 
         events = with_event_week(dated_events(batch))
         is_late = _is_closed(F.greatest(closed_on_arrival, date_literal(before)))
@@ -56,19 +56,19 @@ class ClosedWeeks:
 
         def keep_open_weeks() -> None:
             if now == before:
-                self._open_weeks.append(fresh, batch_id)
+                self._open_weeks.append(fresh, version)
             else:
-                self._open_weeks.replace(waiting.where(~is_closing), batch_id)
+                self._open_weeks.replace(waiting.where(~is_closing), version)
 
         run_together(
             batch.sparkSession,
             keep_open_weeks,
-            lambda: self.late_events.append(events.where(is_late), batch_id),
+            lambda: self.late_events.append(events.where(is_late), version),
         )
         if now != before:
             closed = waiting.where(is_closing).groupBy(*ADOPTION_KEY)
             users = F.count_distinct("member_id").alias("unique_users")
-            self.published.append(closed.agg(users, F.sum("n_events").alias("n_events")), batch_id)
+            self.published.append(closed.agg(users, F.sum("n_events").alias("n_events")), version)
 
     def _closed_through(self, version: int) -> date | None:
         row = self._last_closed.read(version).first()

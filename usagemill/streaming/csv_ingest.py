@@ -24,11 +24,11 @@ def csv_ingest_job(text: DataFrame, folder: str) -> StreamJob:
     table = VersionedTable(text.sparkSession, f"{folder}/csv_events", _SCHEMA)
     quarantine = quarantine_table(text.sparkSession, folder)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, version: int) -> None:
         lines = event_csv.number_lines(batch)
         records = materialize(event_csv.classify_records(lines), "csv-records")
-        quarantine.append(event_csv.rejected_records(records), batch_id)
+        quarantine.append(event_csv.rejected_records(records), version)
         valid = event_csv.valid_records(records)
-        table.append(valid.withColumn("event_day", utc_date("time")), batch_id)
+        table.append(valid.withColumn("event_day", utc_date("time")), version)
 
     return StreamJob(text, folder, apply, table)

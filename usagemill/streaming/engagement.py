@@ -28,11 +28,11 @@ def daily_users_job(sessions: DataFrame, folder: str) -> StreamJob:
         .withColumn("session_start", F.explode(F.array(start, F.lit(None))))
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, version: int) -> None:
         added = batch.groupBy(*key).agg(
             F.count_if(start.isNull()).alias("active_users"), F.count(start).alias("n_sessions")
         )
-        table.upsert(table.plus(added), batch_id)
+        table.upsert(table.plus(added), version)
 
     return StreamJob(first_sightings(sightings, [*key, "member_id", start]), folder, apply, table)
 

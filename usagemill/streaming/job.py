@@ -24,18 +24,22 @@ STATE_SETTINGS = {
 class StreamJob:
     """A stream, what to do with each of its micro-batches, and the `table` that results.
 
-    `apply` gets a micro-batch and its id. It uses the id as the version of whatever it writes and
-    writes `table` last, so a micro-batch that Spark repeats after a stop completes what is missing
-    and doubles nothing. Progress and state are kept in `folder`, which all executors must share.
+    `apply` gets a micro-batch and its version, counting from 1. It writes everything under that
+    version, `table` last, so a micro-batch that Spark repeats after a stop completes what is
+    missing and doubles nothing. `initial_rows` are version 0, the table before anything arrives.
+    Progress and state are kept in `folder`, which all executors must share.
     """
 
     updates: DataFrame
     folder: str
     apply: Callable[[DataFrame, int], None]
     table: VersionedTable | None = None
+    initial_rows: DataFrame | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch `every` so often, such as '1 minute', or else until caught up."""
+        if self.initial_rows is not None:
+            self.table.replace(self.initial_rows, version=0)
         spark = self.updates.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # State keeps its first partitioning for good, and each partition costs in every
@@ -55,11 +59,12 @@ class StreamJob:
         self.start().awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table and self.table.version() >= batch_id:
+        version = batch_id + 1
+        if self.table and self.table.version() >= version:
             # The tables have this micro-batch, but Spark still has to run it to advance its state.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            self.apply(batch, version)
 
 
 @contextmanager

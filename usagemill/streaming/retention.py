@@ -28,14 +28,18 @@ def retention_job(daily_metrics: DataFrame, members: DataFrame, folder: str) ->
     hits = VersionedTable(spark, f"{folder}/window_hits", _HITS_SCHEMA)
     everyone = with_cohort_week(members).select("member_id", *COHORT_KEY)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        flags = cohort_flags(members, activity_masks(batch))
-        hits.append(flags.where(F.greatest(*_FLAGS)), batch_id)
-        so_far = (
+    def counted() -> DataFrame:
+        flags = (
             everyone.unionByName(hits.read(), allowMissingColumns=True)
             .groupBy("member_id", *COHORT_KEY)
             .agg(*(F.bool_or(flag).alias(flag) for flag in _FLAGS))
         )
-        table.replace(with_rates(count_active(so_far)), batch_id)
+        return with_rates(count_active(flags))
+
+    def apply(batch: DataFrame, version: int) -> None:
+        flags = cohort_flags(members, activity_masks(batch))
+        hits.append(flags.where(F.greatest(*_FLAGS)), version)
+        table.replace(counted(), version)
 
-    return StreamJob(daily_metrics.select("member_id", "metric_date"), folder, apply, table)
+    activity = daily_metrics.select("member_id", "metric_date")
+    return StreamJob(activity, folder, apply, table, initial_rows=counted())
