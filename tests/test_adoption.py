@@ -54,10 +54,10 @@ def test_every_pair_is_new_exactly_once_however_rows_repeat(spark, small_source)
     events = read_raw(spark, small_source, FEATURE_EVENTS)
     rows = rows_of(weekly_adoption(events))
     dated = [row for row in rows if row[0]]
-    pairs_used = events.dropna(subset=["member_id", "feature", "event_date"])
+    pairs_used = events.where("event_date IS NOT NULL").select("member_id", "feature").dropna()
 
     assert all(unique == new + repeat for _, _, unique, new, repeat in dated)
-    assert sum(row[3] for row in dated) == pairs_used.select("member_id", "feature").distinct().count()
+    assert sum(row[3] for row in dated) == pairs_used.distinct().count()
     assert_same_rows(weekly_adoption(events.union(events).repartition(5)), rows)
 
 

@@ -73,8 +73,9 @@ def test_backfill_takes_its_weeks_as_dates(spark, source, store):
 
 
 def test_stream_catches_up_and_stops(spark, tmp_path, store):
-    frame(spark, FEATURE_EVENTS, EVENTS).write.parquet(f"{tmp_path}/landing/feature_events.parquet")
-    assert main(["stream", "adoption", "--source", f"{tmp_path}/landing", "--store", store]) == SUCCESS
+    landing = str(tmp_path / "landing")
+    frame(spark, FEATURE_EVENTS, EVENTS).write.parquet(f"{landing}/feature_events.parquet")
+    assert main(["stream", "adoption", "--source", landing, "--store", store]) == SUCCESS
     assert rows_of(adoption_table(spark, store).read()) == ADOPTION
 
 

@@ -35,9 +35,9 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
 
 def test_feature_reach(spark, source):
     exact = """
-        SELECT feature, grain, period_start, count(DISTINCT member_id)
+        SELECT feature, grain, period, count(DISTINCT member_id)
         FROM (SELECT *, unnest(['week', 'month', 'all']) AS grain,
-                     unnest([week_start, date_trunc('month', event_date)::DATE, NULL]) AS period_start
+                     unnest([week_start, date_trunc('month', event_date)::DATE, NULL]) AS period
               FROM ${dated_events})
         GROUP BY ALL
     """
@@ -100,7 +100,8 @@ def test_heavy_members(spark, source):
 
 def test_heavy_members_among_far_more_members_than_the_sketch_tracks(spark):
     turn = F.col("id") % 3000
-    member = F.when(turn < 1000, -1).when(turn < 1003, -2).when(turn < 1004, -3).otherwise(F.col("id"))
+    # A third of the events, exactly a thousandth, and too few; all other members come once.
+    member = F.coalesce(F.when(turn < 1000, -1).when(turn < 1003, -2).when(turn < 1004, -3), "id")
     events = spark.range(0, 900_000, numPartitions=4).select(member.alias("member_id"))
     counts = dict(rows_of(events.groupBy("member_id").count()))
     assert_heavy_members(distributions.heavy_members(events), counts)
@@ -123,7 +124,8 @@ def test_panel_estimates_come_from_the_stored_members(spark, source):
     """
     flags = by_key(sql_rows(source, expand(everyone)))
     estimated = rows_of(queries.sampled_retention_estimate(spark, source))
-    panel = rows_of(spark.table(f"analytics.{queries.PANEL_TABLE}").select("plan_type", "member_id"))
+    stored = spark.table(f"analytics.{queries.PANEL_TABLE}")
+    panel = rows_of(stored.select("plan_type", "member_id"))
 
     def shares(keys) -> list[float]:
         return [sum(flags[key][window] for key in keys) / len(keys) for window in range(3)]

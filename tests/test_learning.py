@@ -73,7 +73,8 @@ def test_a_bundle_needs_both_its_share_and_ten_members(spark, n_members, n_shari
 def test_lifetime_fits_have_the_highest_likelihood(spark, medium_source):
     lifetimes = """
         SELECT plan_type, list([lifetime_days, is_gone::INT])
-        FROM ${member_lifetimes} JOIN (SELECT DISTINCT member_id, plan_type FROM members) USING (member_id)
+        FROM ${member_lifetimes}
+        JOIN (SELECT DISTINCT member_id, plan_type FROM members) USING (member_id)
         GROUP BY plan_type
         HAVING count(DISTINCT lifetime_days) FILTER (is_gone) >= 10
     """
@@ -146,8 +147,9 @@ def test_churn_risk_sees_only_the_first_two_weeks(spark):
 
 
 def test_segments_are_a_good_k_means_split(spark, source):
-    usage = "SELECT member_id, feature, count(DISTINCT event_date) FROM ${dated_events} GROUP BY ALL"
-    days = pd.DataFrame(sql_rows(source, expand(usage))).pivot(index=0, columns=1, values=2).fillna(0)
+    usage = "SELECT DISTINCT member_id, feature, event_date FROM ${dated_events}"
+    member_ids, features, _ = zip(*sql_rows(source, expand(usage)))
+    days = pd.crosstab(pd.Series(member_ids), pd.Series(features))
     days = days[days.sum(axis=1) >= 10]
     result = queries.member_usage_segments(spark, source).toArrow().sort_by("member_id")
     segments = result["segment"].to_numpy()

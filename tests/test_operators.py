@@ -100,7 +100,8 @@ def test_as_of_lookup_respects_both_ends_of_a_period(spark):
     expected += [(1, None, None), (2, day(5), None), (None, day(5), None)]
     rows = frame(spark, DAILY_METRICS, [row[:2] for row in expected])
     lookups = rows.select("member_id", "metric_date")
-    assert_same_rows(with_value_as_of(lookups, periods, "member_id", "metric_date", "plan"), expected)
+    found = with_value_as_of(lookups, periods, "member_id", "metric_date", "plan")
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("max_cells", [1, 150, 1_000_000])

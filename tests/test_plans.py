@@ -64,7 +64,10 @@ def test_a_second_report_replaces_the_chart_files(spark, awkward_source, tmp_pat
         return list(csv.reader(path.read_text().splitlines()))[1:]
 
     assert {path.stem: points(path) for path in (tmp_path / "report").glob("*.csv")} == {
-        "top_feature_trend": [['a, "b"', "2024-01-01", "1", "1"], ['a, "b"', "2024-01-08", "1", "1"]],
+        "top_feature_trend": [
+            ['a, "b"', "2024-01-01", "1", "1"],
+            ['a, "b"', "2024-01-08", "1", "1"],
+        ],
         "new_vs_repeat": [["2024-01-01", "1", "0"], ["2024-01-08", "0", "1"]],
         "retention_heatmap": [
             ["2024-01-01", "7", "0.125", "2024-01-01", "12%"],
@@ -82,7 +85,8 @@ def test_a_second_report_replaces_the_chart_files(spark, awkward_source, tmp_pat
 
 def test_a_late_event_turns_a_stored_adopter_into_a_repeat_user(spark, tmp_path):
     store = AdoptionStore(spark, str(tmp_path))
-    store.merge(frame(spark, FEATURE_EVENTS, [(1, day(14), "a"), (2, day(14), "a"), (1, None, "a")]))
+    history = [(1, day(14), "a"), (2, day(14), "a"), (1, None, "a")]
+    store.merge(frame(spark, FEATURE_EVENTS, history))
     late = frame(spark, FEATURE_EVENTS, [(1, day(0), "a"), (1, None, "a")])
     expected = [(day(0), "a", 1, 1, 0), (day(14), "a", 2, 1, 1), (None, "a", 1, 0, 0)]
 

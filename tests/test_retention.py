@@ -7,6 +7,7 @@ from tests.tables import day, frame
 from usagemill.retention import rollups
 from usagemill.retention.cohorts import in_week_order, retention_cohorts, with_rounded_rates
 from usagemill.retention.curves import lifetime_counts, survival_curve
+from usagemill.retention.factors import mix_shift
 from usagemill.retention.windows import RetentionWindow
 from usagemill.sources.schemas import DAILY_METRICS, MEMBERS
 
@@ -103,3 +104,20 @@ def test_recently_active_members_are_censored_not_churned(spark):
             ("pro", 71, 1, 0, 1, 0.375),
         ],
     )
+
+
+def test_a_change_in_retention_is_split_into_mix_and_rate(spark):
+    # Per day of signup and plan: members and how many stay. Only the mix changes in the second
+    # month, and only the behaviour in the third.
+    groups = {(0, "pro"): (2, 2), (0, "free"): (2, 0), (31, "pro"): (1, 1), (31, "free"): (3, 0)}
+    groups |= {(60, "pro"): (1, 1), (60, "free"): (3, 3), (100, "pro"): (5, 0)}
+    listings, activity = [], []
+    for (signup, plan), (n_members, n_retained) in groups.items():
+        ids = range(len(listings), len(listings) + n_members)
+        listings += [(member, plan, None, day(signup)) for member in ids]
+        activity += [(member, day(signup + 30)) for member in ids[:n_retained]]
+
+    assert_same_rows(
+        mix_shift(frame(spark, MEMBERS, listings), frame(spark, DAILY_METRICS, activity), day(131)),
+        [(day(31), 0.25, 0.5, -0.25, 0.0), (day(60), 1.0, 0.25, 0.0, 0.75)],
+    )

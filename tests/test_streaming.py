@@ -28,13 +28,7 @@ from usagemill.streaming.export import export_job
 from usagemill.streaming.job import STATE_SETTINGS, StreamJob
 from usagemill.streaming.retention import retention_job
 
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", usual)
+PARTITIONS = 2
 
 
 @pytest.fixture
@@ -74,8 +68,8 @@ def run_with_a_crash(job: StreamJob) -> None:
             raise RuntimeError("the process died")
 
     with pytest.raises(StreamingQueryException, match="the process died"):
-        replace(job, apply=apply_then_die).catch_up()
-    job.catch_up()
+        replace(job, apply=apply_then_die).catch_up(PARTITIONS)
+    job.catch_up(PARTITIONS)
 
 
 def test_adoption_equals_the_batch_table(spark, awkward_source, stream_of, store):
@@ -86,6 +80,7 @@ def test_adoption_equals_the_batch_table(spark, awkward_source, stream_of, store
     assert job.table.version() == 3
     assert_matches_sql(job.table.read(), awkward_source, definition("fct_feature_adoption"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_retention_equals_the_batch_table(spark, awkward_source, stream_of, store):
@@ -98,7 +93,7 @@ def test_retention_equals_the_batch_table(spark, awkward_source, stream_of, stor
 def test_cohorts_exist_before_any_activity_arrives(spark, stream_of, store):
     members = frame(spark, MEMBERS, [(1, "pro", None, day(1))])
     job = retention_job(stream_of(DAILY_METRICS), members, store)
-    job.catch_up()
+    job.catch_up(PARTITIONS)
     assert rows_of(job.table.read()) == [("pro", None, day(0), 1, 0, 0, 0, 0.0, 0.0, 0.0)]
 
 
@@ -111,7 +106,8 @@ def test_first_use_counts_every_row_once(stream_of, store):
     )
     job = first_use_job(events, store)
     run_with_a_crash(job)
-    assert_same_rows(job.table.read(), [(1, "a", day(-900), day(9), 4), (2, "a", day(5), day(5), 1)])
+    expected = [(1, "a", day(-900), day(9), 4), (2, "a", day(5), day(5), 1)]
+    assert_same_rows(job.table.read(), expected)
 
 
 def test_daily_users_count_members_and_sessions_once(stream_of, store):
@@ -137,7 +133,11 @@ def test_a_late_day_joins_two_spells(stream_of, store):
     assert job.table.read(as_of=2).count() == 4
     assert_same_rows(
         job.table.read(),
-        [(1, day(0), day(28), 3, False), (1, day(43), day(43), 1, True), (2, day(0), day(0), 1, False)],
+        [
+            (1, day(0), day(28), 3, False),
+            (1, day(43), day(43), 1, True),
+            (2, day(0), day(0), 1, False),
+        ],
     )
 
 
@@ -166,7 +166,8 @@ def test_a_week_is_published_once_after_its_grace(spark, stream_of, store):
         [at_the_close, (2, day(7), "a", "open", day(14))],
         [out_of_order, (None, None, None, None, day(21))],
     )
-    job, weeks, append = closed_weeks_job(events, store), ClosedWeeks(spark, store), VersionedTable.append
+    job, weeks = closed_weeks_job(events, store), ClosedWeeks(spark, store)
+    append = VersionedTable.append
 
     def die_before_publishing(table, rows, version):
         if table == weeks.published:
@@ -175,8 +176,8 @@ def test_a_week_is_published_once_after_its_grace(spark, stream_of, store):
 
     with mock.patch.object(VersionedTable, "append", die_before_publishing):
         with pytest.raises(StreamingQueryException, match="the process died"):
-            job.catch_up()
-    job.catch_up()
+            job.catch_up(PARTITIONS)
+    job.catch_up(PARTITIONS)
 
     assert_same_rows(weeks.published.history(), [(day(0), "a", 1, 2, 3), (day(7), "a", 2, 2, 4)])
     assert_same_rows(weeks.late_events.read().select("member_id"), [(2,), (3,)])
@@ -186,7 +187,9 @@ def test_csv_files_are_ingested_once_each(spark, tmp_path, store):
     # The broken line is made up for this test.
     files = {
         "a.csv": "member_id,event_date,feature,event_name\n" + "01,2024-01-01,a,open\n" * 2,
-        "b.csv": 'event_name,feature,event_date,member_id\n"broken\nopen,b,2024-01-01T23:00:00-08:00,2',
+        "b.csv": (
+            'event_name,feature,event_date,member_id\n"broken\nopen,b,2024-01-01T23:00:00-08:00,2'
+        ),
         "c.csv": "member_id,event_date,feature,event_name\n",
     }
     inbox = Path(tmp_path, "inbox")
@@ -207,7 +210,7 @@ def test_each_id_is_sent_once_despite_a_refusal_and_a_crash(spark, awkward_sourc
     events = stream_of(FEATURE_EVENTS, *shuffled_thirds(awkward_source, FEATURE_EVENTS))
     rehearsal = Rehearsal(spark)
     with pytest.raises(StreamingQueryException, match="status 503"):
-        export_job(events, rehearsal.delivery(outage_after(2))).catch_up()
+        export_job(events, rehearsal.delivery(outage_after(2))).catch_up(PARTITIONS)
     assert not rehearsal.receiver.requests().isEmpty()
     run_with_a_crash(export_job(events, rehearsal.delivery()))
 

@@ -1,7 +1,8 @@
 WITH adoption AS (SELECT * FROM ${fct_feature_adoption} WHERE week_start IS NOT NULL),
 points AS (
     SELECT feature,
-           unnest((SELECT list(week_start ORDER BY week_start)[5:-2] FROM ${event_load_weeks})) AS week
+           unnest((SELECT list(week_start ORDER BY week_start)[5:-2] FROM ${event_load_weeks}))
+               AS week
     FROM (SELECT DISTINCT feature FROM adoption)
 ),
 compared AS (

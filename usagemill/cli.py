@@ -107,7 +107,8 @@ def _backfill(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     """Keep a table current from the files that land in a source folder."""
-    _stream_job(create_session(), options).start(options.every).awaitTermination()
+    job = _stream_job(create_session(), options)
+    job.start(options.every, options.partitions).awaitTermination()
     return SUCCESS
 
 
@@ -196,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=_STREAMS)
     add("--every", help="keep running at this interval, such as '5 minutes'")
     add("--max-files", type=int, help="most files per micro-batch")
+    add("--partitions", type=int, help="state partitions, fixed by the first run; one per core")
 
     add = command(_query, source)
     add("name", choices=all_queries(), metavar="name")

@@ -17,8 +17,12 @@ SPELL_SCHEMA = (
 )
 
 
-def growth_accounting(daily_metrics: DataFrame, today: date | None) -> DataFrame:
-    """Each week's active members as new, retained or resurrected, and those who lapsed in it."""
+def growth_accounting(rows: DataFrame, day: str, today: date | None, *by: str) -> DataFrame:
+    """Each week's active members as new, retained or resurrected, and those who lapsed in it.
+
+    A member is active in the weeks in which `rows` has a `day` of theirs, up to `today`. With `by`,
+    such as the feature, each of its values is accounted for separately.
+    """
     week, movement = F.col("day"), F.col("movement")
     arrival = (
         F.when(F.col("previous_day").isNull(), "new_members")
@@ -30,12 +34,12 @@ def growth_accounting(daily_metrics: DataFrame, today: date | None) -> DataFrame
         F.struct(week.alias("week_start"), arrival.alias("movement")),
         F.struct((week + 7).alias("week_start"), departure.alias("movement")),
     )
-    so_far = daily_metrics.where(F.col("metric_date") <= date_literal(today))
+    so_far = rows.where(F.col(day) <= date_literal(today))
     return (
-        with_neighbours(member_date_sets(so_far, week_start("metric_date")))
-        .select(F.inline(movements))
+        with_neighbours(member_date_sets(so_far, week_start(day), *by))
+        .select(*by, F.inline(movements))
         .where(movement.isNotNull() & (F.col("week_start") <= date_literal(today)))
-        .groupBy("week_start")
+        .groupBy(*by, "week_start")
         .agg(
             F.count_if(movement != "churned").alias("active_members"),
             *(

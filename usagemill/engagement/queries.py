@@ -11,7 +11,13 @@ from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS, SE
 def weekly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
     """Each week's new, retained, resurrected and lapsed members."""
     daily_metrics = read_raw(spark, source, DAILY_METRICS)
-    return activity.growth_accounting(daily_metrics, last_load_date(daily_metrics))
+    return activity.growth_accounting(daily_metrics, "metric_date", last_load_date(daily_metrics))
+
+
+def feature_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+    """Each feature's weekly users as new, retained or resurrected, and those who dropped it."""
+    events = read_raw(spark, source, FEATURE_EVENTS)
+    return activity.growth_accounting(events, "event_date", last_load_date(events), "feature")
 
 
 def active_days_histogram(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH numbered AS (
 ),
 streaks AS (
     SELECT member_id, min(metric_date) AS first_day, count(*)::INT AS length,
-           lag(max(metric_date)) OVER (PARTITION BY member_id ORDER BY min(metric_date)) AS last_seen
+           lag(max(metric_date)) OVER (PARTITION BY member_id ORDER BY min(metric_date))
+               AS last_seen
     FROM numbered
     GROUP BY member_id, metric_date - day_no
 )

@@ -7,7 +7,8 @@ activity AS (
     FROM ${active_days} WHERE metric_date <= ${today} GROUP BY ALL
 ),
 features AS (
-    SELECT member_id, count(*) AS n_used, first(feature ORDER BY n_days DESC, feature) AS top_feature
+    SELECT member_id, count(*) AS n_used,
+           first(feature ORDER BY n_days DESC, feature) AS top_feature
     FROM (SELECT member_id, feature, count(DISTINCT event_date) AS n_days
           FROM feature_events WHERE feature IS NOT NULL GROUP BY ALL)
     GROUP BY member_id

@@ -15,6 +15,7 @@ visits AS (
 )
 SELECT member_id, usage_date, greatest(began, usage_date::TIMESTAMP) AS piece_start,
        least(ended, (usage_date + 1)::TIMESTAMP) AS piece_end
-FROM (SELECT *, began::DATE + unnest(generate_series(0, ended::DATE - began::DATE))::INT AS usage_date
+FROM (SELECT *,
+             began::DATE + unnest(generate_series(0, ended::DATE - began::DATE))::INT AS usage_date
       FROM visits)
 WHERE piece_end > piece_start

@@ -1,7 +1,6 @@
 """Export queries over the raw tables at a source location. None contacts a real receiver."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from usagemill.export import payloads, rehearsals
 from usagemill.export.batching import file_batches

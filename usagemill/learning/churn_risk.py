@@ -87,7 +87,7 @@ def _early_history(
     )
     is_activity = F.col("feature").isNull()
     early = days_from("block", "days", signup, OBSERVED_DAYS)
-    is_known = signup + DAY_30.last <= date_literal(today)
+    is_retained = F.bool_or(is_activity & DAY_30.is_hit(signup))
     return (
         signups.join(masks, "member_id", "left")
         .groupBy(*LISTING)
@@ -95,6 +95,6 @@ def _early_history(
             or_zero(F.bit_or(F.when(is_activity, early))).alias("active"),
             or_zero(F.bit_or(F.when(~is_activity, early))).alias("used"),
             F.count_distinct(F.when(early != 0, F.col("feature"))).alias("n_features"),
-            F.when(is_known, ~F.bool_or(is_activity & DAY_30.is_hit(signup))).alias("churned"),
+            F.when(DAY_30.has_ended(today), ~is_retained).alias("churned"),
         )
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from usagemill.functions.columns import ColumnOrName, all_present
 
 
-def member_date_sets(rows: DataFrame, day: ColumnOrName) -> DataFrame:
-    """One row per `member_id` with `days`, the ascending distinct non-null values of `day`."""
+def member_date_sets(rows: DataFrame, day: ColumnOrName, *by: str) -> DataFrame:
+    """Per `member_id` and `by`, the ascending distinct values of `day` as `days`, without nulls."""
     return (
-        rows.where(all_present("member_id", day))
-        .groupBy("member_id")
+        rows.where(all_present("member_id", *by, day))
+        .groupBy("member_id", *by)
         .agg(F.sort_array(F.collect_set(day)).alias("days"))
     )
 

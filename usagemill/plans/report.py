@@ -42,13 +42,12 @@ def run_report(
 
 
 def chart_data(adoption: DataFrame, cohorts: DataFrame) -> dict[str, DataFrame]:
-    """The points of each chart in drawing order. None has more than five rows per week."""
-    by_week = F.asc_nulls_last("week_start")
+    """The points of each chart. None has more than five rows per week."""
     return {
-        "top_feature_trend": most_used_series(adoption).orderBy("feature_rank", by_week),
-        "new_vs_repeat": new_against_repeat(adoption).orderBy(by_week),
-        "retention_heatmap": heatmap_cells(cohorts).orderBy("cohort_week", "horizon_day"),
-        "retention_by_plan": plan_curves(cohorts).orderBy("plan_type", "horizon_day"),
+        "top_feature_trend": most_used_series(adoption),
+        "new_vs_repeat": new_against_repeat(adoption),
+        "retention_heatmap": heatmap_cells(cohorts),
+        "retention_by_plan": plan_curves(cohorts),
     }
 
 
@@ -93,6 +92,7 @@ def _item(number: Column, name: Column, value: Column, label: Column) -> Column:
 
 
 def _write_csv(chart: DataFrame, path: str) -> None:
-    content = io.BytesIO()
-    csv.write_csv(chart.toArrow(), content)
+    """Write a chart's points in drawing order, which is that of their leading columns."""
+    points, content = chart.toArrow(), io.BytesIO()
+    csv.write_csv(points.sort_by([(name, "ascending") for name in chart.columns]), content)
     files.write_file(chart.sparkSession, path, content.getvalue())

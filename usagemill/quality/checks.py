@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import all_present, joined_key
@@ -72,3 +72,20 @@ def table_checks(rows: DataFrame, not_null: Sequence[str], key: Sequence[str]) -
     )
     checks = stacked("check_name", {"not_null": nulls, "unique": repeats})
     return checks.withColumn("passed", F.col("failures") == 0)
+
+
+def stray_spellings(rows: DataFrame, column: str) -> DataFrame:
+    """The values that differ from a more frequent one only in case, outer spaces or Unicode form.
+
+    One row per stray `value`, with its `n_rows` and the `usual_value` that it splits off from.
+    """
+    trimmed = F.regexp_replace("value", r"(?U)\A\s+|\s+\z", "")
+    spellings = Window.partitionBy(F.collate(trimmed, "UNICODE_CI"))
+    usual = F.first("value").over(spellings.orderBy(F.desc("n_rows"), "value"))
+    return (
+        rows.where(all_present(column))
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("usual_value", usual)
+        .where(F.col("value") != F.col("usual_value"))
+    )

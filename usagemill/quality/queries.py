@@ -64,6 +64,11 @@ def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     return checks.stacked("source", found)
 
 
+def check_feature_spellings(spark: SparkSession, source: str) -> DataFrame:
+    """Stray spellings of feature names, each of which would be reported as a feature of its own."""
+    return checks.stray_spellings(read_raw(spark, source, FEATURE_EVENTS), "feature")
+
+
 def source_lateness(spark: SparkSession, source: str) -> DataFrame:
     """How late raw rows arrive, which tells how far back a refresh has to reach."""
     return audits.lateness(_read(spark, source, FEATURE_EVENTS, DAILY_METRICS, MEMBERS))

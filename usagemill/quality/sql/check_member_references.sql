@@ -3,7 +3,8 @@ WITH dated AS (
     UNION ALL SELECT 'daily_metrics', member_id, metric_date FROM daily_metrics
     UNION ALL SELECT 'sessions', member_id, session_start::DATE FROM sessions
     UNION ALL SELECT 'subscriptions', member_id, start_date FROM subscriptions
-    UNION ALL SELECT 'experiment_assignments', member_id, assignment_date FROM experiment_assignments
+    UNION ALL SELECT 'experiment_assignments', member_id, assignment_date
+              FROM experiment_assignments
 )
 SELECT source,
        CASE WHEN member_id IS NULL THEN 'no_member'

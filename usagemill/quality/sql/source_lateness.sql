@@ -4,7 +4,8 @@ WITH dated AS (
     UNION ALL SELECT 'members', loaded_at, signup_date FROM members
 ),
 lagged AS (
-    SELECT *, date_trunc('week', loaded_at)::DATE AS load_week, (loaded_at::DATE - day)::INT AS delay
+    SELECT *, date_trunc('week', loaded_at)::DATE AS load_week,
+           (loaded_at::DATE - day)::INT AS delay
     FROM dated
 )
 SELECT source, load_week, count(*) AS n_rows, count(*) - count(day) AS n_undated,

@@ -6,12 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.adoption.weekly import use_day_masks
 from usagemill.functions.columns import all_present
-from usagemill.functions.dates import date_literal
-from usagemill.functions.day_bits import any_day_between
 from usagemill.functions.ratios import ratio
-from usagemill.members import FIRST_WEEK_DAYS, SEGMENT, first_signups
+from usagemill.members import SEGMENT, first_signups
 from usagemill.retention.cohorts import count_active, retention_cohorts, with_rates
 from usagemill.retention.windows import (
     DAY_30,
@@ -20,7 +17,6 @@ from usagemill.retention.windows import (
     activity_masks,
     flag_windows,
 )
-from usagemill.storage.workspace import materialize
 from usagemill.subscriptions.timeline import with_plan_in_force
 
 CONTROL_VARIANT = "control"
@@ -65,7 +61,7 @@ def mature_retention(
     """Retention per segment and window among the members whose window has ended by `today`."""
 
     def horizon(window: RetentionWindow) -> Column:
-        has_ended = _has_ended(window, today)
+        has_ended = window.has_ended(today)
         return F.struct(
             F.lit(window.day).alias("horizon_day"),
             F.count_if(has_ended).alias("eligible"),
@@ -81,41 +77,3 @@ def mature_retention(
         .select(*segments, F.inline("horizons"))
         .withColumn("retention", ratio("active", "eligible"))
     )
-
-
-def early_use_lift(
-    members: DataFrame,
-    events: DataFrame,
-    daily_metrics: DataFrame,
-    today: date | None,
-    window: RetentionWindow = DAY_30,
-) -> DataFrame:
-    """Per feature, the retention of those who used it in their first week against all others.
-
-    Only members whose `window` has ended by `today` count.
-    """
-    mature = first_signups(members).where(_has_ended(window, today))
-    outcomes = materialize(
-        flag_windows(mature, activity_masks(daily_metrics), ["signup_date"], windows=[window]),
-        "outcomes",
-    )
-    n_members, n_retained = outcomes.agg(F.count("*"), F.count_if(window.flag)).first()
-
-    first_week = F.col("signup_date"), F.col("signup_date") + (FIRST_WEEK_DAYS - 1)
-    return (
-        outcomes.join(use_day_masks(events), "member_id")
-        .where(any_day_between("block", "days", *first_week))
-        .select("member_id", "feature", window.flag)
-        .distinct()
-        .groupBy("feature")
-        .agg(F.count("*").alias("users"), F.count_if(window.flag).alias("users_retained"))
-        .withColumn("non_users", n_members - F.col("users"))
-        .withColumn("non_users_retained", n_retained - F.col("users_retained"))
-        .withColumn("retention_users", ratio("users_retained", "users"))
-        .withColumn("retention_non_users", ratio("non_users_retained", "non_users"))
-        .withColumn("lift", ratio("retention_users", "retention_non_users"))
-    )
-
-
-def _has_ended(window: RetentionWindow, today: date | None) -> Column:
-    return F.col("signup_date") + window.last <= date_literal(today)

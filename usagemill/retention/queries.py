@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from usagemill.members import LISTING, with_cohort_week
-from usagemill.retention import cohorts, comparisons, curves, rollups
+from usagemill.retention import cohorts, comparisons, curves, factors, rollups
 from usagemill.sources.raw import last_load_date, read_raw
 from usagemill.sources.schemas import (
     DAILY_METRICS,
@@ -142,7 +142,19 @@ def early_use_retention_lift(spark: SparkSession, source: str) -> DataFrame:
     """The features whose use in the first week goes with higher day 30 retention."""
     members, activity = _members_and_activity(spark, source)
     events = read_raw(spark, source, FEATURE_EVENTS)
-    return comparisons.early_use_lift(members, events, activity, last_load_date(activity))
+    return factors.early_use_lift(members, events, activity, last_load_date(activity))
+
+
+def first_week_habit_thresholds(spark: SparkSession, source: str) -> DataFrame:
+    """How many active days in the first week best tell who will still be there at day 30."""
+    members, activity = _members_and_activity(spark, source)
+    return factors.habit_thresholds(members, activity, last_load_date(activity))
+
+
+def retention_mix_shift(spark: SparkSession, source: str) -> DataFrame:
+    """Whether day 30 retention moved each month because of who signed up or how they behaved."""
+    members, activity = _members_and_activity(spark, source)
+    return factors.mix_shift(members, activity, last_load_date(activity))
 
 
 def retention_daily_curve(spark: SparkSession, source: str) -> DataFrame:

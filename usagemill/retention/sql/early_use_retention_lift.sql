@@ -1,9 +1,4 @@
-WITH mature AS (
-    SELECT *, EXISTS (FROM daily_metrics d WHERE d.member_id = s.member_id
-                      AND metric_date - signup_date BETWEEN 28 AND 32) AS retained
-    FROM ${member_signups} s
-    WHERE signup_date + 32 <= ${today}
-),
+WITH mature AS ${mature_members},
 early AS (
     SELECT DISTINCT member_id, feature, retained
     FROM mature JOIN ${dated_events} USING (member_id)

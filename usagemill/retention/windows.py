@@ -6,11 +6,13 @@ Any row of `daily_metrics` is activity, whatever its readings.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import all_present
+from usagemill.functions.dates import date_literal
 from usagemill.functions.day_bits import any_day_between, day_bit, day_block
 
 
@@ -45,6 +47,10 @@ class RetentionWindow:
         """Whether a row's `block` and mask of `days` hold a date in the window after `start`."""
         return any_day_between("block", "days", start + self.first, start + self.last)
 
+    def has_ended(self, today: date | None, start: str = "signup_date") -> Column:
+        """Whether the window after `start` is over, so that its outcome is known."""
+        return F.col(start) + self.last <= date_literal(today)
+
 
 # The standard windows around day 7, 30 and 90, both ends included.
 DAY_7 = RetentionWindow(7, first=6, last=8)

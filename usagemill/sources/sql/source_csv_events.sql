@@ -25,7 +25,8 @@ named AS (
 SELECT file_name, line_no, member_id, event_date, feature, event_name,
        CASE WHEN is_malformed THEN 'malformed'
             WHEN (member_id || event_date || feature || event_name) IS NULL THEN 'missing_field'
-            WHEN regexp_full_match(event_date, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?')
+            WHEN regexp_full_match(
+                     event_date, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?')
                  AND event_date[1:4] > '0000' AND try_cast(event_date[1:10] AS DATE) IS NOT NULL
                  AND event_date[12:13] < '24' AND event_date[15:16] < '60'
                  AND event_date[18:19] < '60'

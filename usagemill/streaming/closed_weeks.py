@@ -1,6 +1,6 @@
 """Publish each week's feature users once and for good.
 
-A watermark would judge an event by when Spark happens to see it. Here lateness is decided by the
+Under a watermark, lateness depends on when Spark happens to see an event. Here it is decided by the
 event's own `loaded_at`, so the result does not depend on how the stream is cut.
 """
 

@@ -36,16 +36,19 @@ class StreamJob:
     table: VersionedTable | None = None
     initial_rows: DataFrame | None = None
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a micro-batch `every` so often, such as '1 minute', or else until caught up."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a micro-batch `every` so often, such as '1 minute', or else until caught up.
+
+        The first start fixes the number of state `partitions` for good. Each costs some time in
+        every micro-batch, so the default is one per core rather than that of batch jobs.
+        """
         if self.initial_rows is not None:
             self.table.replace(self.initial_rows, version=0)
         spark = self.updates.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # State keeps its first partitioning for good, and each partition costs in every
-        # micro-batch, so an unset partition count follows the cluster instead of being 200.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, STATE_SETTINGS | partitions):
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        partitions = partitions or spark.sparkContext.defaultParallelism
+        with _lent_settings(spark, settings | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (
                 self.updates.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/progress")
@@ -54,9 +57,9 @@ class StreamJob:
                 .start()
             )
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -68,13 +71,16 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session lacks while a starting query takes its own copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+def _lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings only while a starting query takes its own copy of them."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
