@@ -12,6 +12,7 @@ from usagemill.export.transport import API_KEY_VARIABLE, HttpTransport
 from usagemill.plans.adoption_store import adoption_table
 from usagemill.plans.cohort_store import cohort_table
 from usagemill.sources.schemas import FEATURE_EVENTS
+from usagemill.storage.workspace import claim_folder
 
 EVENTS = [(1, day(0), "goals", "open")]
 ADOPTION = [(day(0), "goals", 1, 1, 0)]
@@ -60,6 +61,12 @@ def test_export_fails_while_a_batch_is_undelivered(spark, source, store, monkeyp
     assert receiver.events().count() == 1
 
 
+def test_export_without_a_key_says_so(source, monkeypatch, caplog):
+    monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
+    assert main(["export", f"{source}/event_csv_lines.parquet"]) == FAILURE
+    assert API_KEY_VARIABLE in caplog.text
+
+
 def test_merge_updates_the_stored_tables(spark, source, store):
     assert main(["merge", "--source", source, "--store", store]) == SUCCESS
     assert rows_of(adoption_table(spark, store).read()) == ADOPTION
@@ -72,6 +79,13 @@ def test_backfill_takes_its_weeks_as_dates(spark, source, store):
     assert rows_of(adoption_table(spark, store).read()) == ADOPTION
 
 
+def test_a_job_refuses_the_store_of_another(spark, source, store, caplog):
+    claim_folder(spark, store, "backfill")
+    assert main(["merge", "--source", source, "--store", store]) == FAILURE
+    assert "belongs to the job backfill" in caplog.text
+    assert adoption_table(spark, store).read().isEmpty()
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path, store):
     landing = str(tmp_path / "landing")
     frame(spark, FEATURE_EVENTS, EVENTS).write.parquet(f"{landing}/feature_events.parquet")

@@ -25,7 +25,7 @@ def failing_halfway(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), "name string, n long", ["name"], max_deltas=2)
+    return VersionedTable(spark, str(tmp_path), "name string, n long", ["name"], min_deltas=2)
 
 
 def test_publishing_replaces_a_table_whole_or_not_at_all(spark):
@@ -71,6 +71,16 @@ def test_many_upserts_are_folded_into_one_snapshot(spark, table):
     assert table.history().count() == 4
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table):
+    table.replace(spark.range(10_000).select(F.md5(F.hex("id")), "id").toDF("name", "n"))
+    for version in (1, 99, 100, 1000):
+        table.upsert(counts(spark, ("a", version)), version)
+
+    assert table.version() == 1000
+    assert table.history(after=0).count() == 4
+    assert rows_of(table.read(as_of=999).where("name = 'a'")) == [("a", 100)]
+
+
 def test_failed_and_repeated_writes_leave_no_trace(spark, table):
     with pytest.raises(Exception, match="cut short"):
         table.append(failing_halfway(spark), version=0)

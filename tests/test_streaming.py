@@ -110,6 +110,13 @@ def test_first_use_counts_every_row_once(stream_of, store):
     assert_same_rows(job.table.read(), expected)
 
 
+def test_a_stream_without_its_progress_does_not_skip_rows_silently(stream_of, store):
+    job = first_use_job(stream_of(FEATURE_EVENTS, [(1, day(0), "a")]), store)
+    job.table.replace(job.table.read(), version=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the stream"):
+        job.catch_up(PARTITIONS)
+
+
 def test_daily_users_count_members_and_sessions_once(stream_of, store):
     morning, evening = "2024-01-01 08:00:00", "2024-01-01 23:59:59"
     sessions = stream_of(

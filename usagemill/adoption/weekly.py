@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.functions.columns import all_present, is_true
+from usagemill.functions.columns import all_present, is_true, or_zero
 from usagemill.functions.dates import date_range, week_start
 from usagemill.functions.day_bits import day_bit, day_block, week_block
 from usagemill.operators.skew import with_group_summary
@@ -75,7 +75,7 @@ def use_days(events: DataFrame) -> DataFrame:
 
 
 def use_day_masks(events: DataFrame) -> DataFrame:
-    """Per member, feature and calendar `block`, the dates of use as the mask `days`."""
+    """Per member, feature and calendar `block`, the mask of `days` used and the `first_day`."""
     return (
         attributed_events(events)
         .groupBy(*MEMBER_FEATURE, day_block("event_date").alias("block"))
@@ -88,7 +88,7 @@ def feature_usage(events: DataFrame) -> DataFrame:
 
     The result is partitioned by member, ready for grouping by member without another shuffle.
     """
-    n_days = F.coalesce(F.sum(F.bit_count("days")), F.lit(0))
+    n_days = or_zero(F.sum(F.bit_count("days")))
     return (
         use_day_masks(events)
         .repartition("member_id")

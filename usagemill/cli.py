@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemill.export.delivery import Delivery
+from usagemill.export.delivery import Delivery, DeliveryError
 from usagemill.export.job import export_csv
 from usagemill.export.sender import DeliveryOptions
-from usagemill.export.transport import HttpTransport, api_key_from_environment
+from usagemill.export.transport import HttpTransport, MissingSettingError, api_key_from_environment
 from usagemill.plans.adoption_store import AdoptionStore, adoption_table, backfill_weeks
 from usagemill.plans.build import run_build
 from usagemill.plans.cohort_store import CohortStore
@@ -22,8 +22,16 @@ from usagemill.registry import all_queries
 from usagemill.session import create_session
 from usagemill.sources.event_csv import read_text_stream
 from usagemill.sources.raw import parquet_path, read_raw, read_raw_stream, resolve_source
-from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS, SESSIONS, RawTable
+from usagemill.sources.schemas import (
+    DAILY_METRICS,
+    FEATURE_EVENTS,
+    MEMBERS,
+    SESSIONS,
+    MissingColumnError,
+    RawTable,
+)
 from usagemill.storage.catalog import DEFAULT_SCHEMA
+from usagemill.storage.workspace import FolderInUseError, claim_folder
 from usagemill.streaming.adoption import activation_job, adoption_job, first_use_job
 from usagemill.streaming.closed_weeks import closed_weeks_job
 from usagemill.streaming.csv_ingest import csv_ingest_job
@@ -46,12 +54,18 @@ _ONE_TABLE_STREAMS = {
 }
 _STREAMS = (*_ONE_TABLE_STREAMS, "retention", "activation", "csv-ingest", "export")
 
+logger = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (DeliveryError, FolderInUseError, MissingColumnError, MissingSettingError) as error:
+        logger.error("%s", error)
+        return FAILURE
 
 
 def _build(options: argparse.Namespace) -> int:
@@ -90,16 +104,17 @@ def _merge(options: argparse.Namespace) -> int:
     members, activity, events = (
         read_raw(spark, options.source, table) for table in (MEMBERS, DAILY_METRICS, FEATURE_EVENTS)
     )
-    AdoptionStore(spark, options.store).merge(events)
-    CohortStore(spark, options.store).merge(members, activity)
-    MemberStore(spark, options.store).upsert(members)
+    store = claim_folder(spark, options.store, "merge")
+    AdoptionStore(spark, store).merge(events)
+    CohortStore(spark, store).merge(members, activity)
+    MemberStore(spark, store).upsert(members)
     return SUCCESS
 
 
 def _backfill(options: argparse.Namespace) -> int:
     """Rebuild a range of weeks in a stored adoption table."""
     spark = create_session()
-    table = adoption_table(spark, options.store)
+    table = adoption_table(spark, claim_folder(spark, options.store, "backfill"))
     events = read_raw(spark, options.source, FEATURE_EVENTS)
     backfill_weeks(table, events, options.first_week, options.last_week)
     return SUCCESS
@@ -130,7 +145,8 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
-    source, store = options.source, options.store
+    source = resolve_source(options.source)
+    store = claim_folder(spark, options.store, f"stream-{options.job}")
 
     def stream(table: RawTable) -> DataFrame:
         return read_raw_stream(spark, parquet_path(source, table), table, options.max_files)
@@ -209,9 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _source_arguments() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument(
-        "--source", default=resolve_source(), help="a folder, catalog:<schema> or a jdbc: URL"
-    )
+    shared.add_argument("--source", help="a folder, catalog:<schema> or a jdbc: URL")
     return shared
 
 

@@ -10,8 +10,8 @@ from usagemill.sources.event_csv import classify_records, valid_records
 from usagemill.sources.raw import parquet_path, read_raw
 from usagemill.sources.schemas import EVENT_CSV_LINES, FEATURE_EVENTS
 
-# The limit that the stand-in is given: 1,000 requests a second instead of a real receiver's five.
-STAND_IN_PAUSE_SECONDS = 0.001
+# The limit that the stand-in is given: 5,000 requests a second instead of a real receiver's five.
+STAND_IN_PAUSE_SECONDS = 0.0002
 
 
 def event_insert_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from usagemill.export.payloads import exportable_events
 from usagemill.sources.event_csv import valid_records
+from usagemill.storage.workspace import materialize
 
 
 def reconcile(records: DataFrame, events: DataFrame) -> DataFrame:
@@ -13,22 +14,23 @@ def reconcile(records: DataFrame, events: DataFrame) -> DataFrame:
     Ids are compared as text, as the receiver sees them, and a record's day is the one written in
     it, whatever its zone.
     """
-    event = ["member_id", "event_day", "feature", "event_name"]
-    from_files = valid_records(records).withColumns(
-        {"event_day": F.substring("event_date", 1, 10).try_cast("date"), "in_files": F.lit(True)}
-    )
-    from_table = exportable_events(events).withColumns(
-        {
-            "member_id": F.col("member_id").cast("string"),
-            "event_day": F.col("event_date"),
-            "in_files": F.lit(False),
-        }
+    day = F.col("event_day")
+    event = [F.col("member_id").cast("string").alias("member_id"), day, "feature", "event_name"]
+    written_day = F.substring("event_date", 1, 10).try_cast("date")
+    filed = valid_records(records).withColumn("event_day", written_day).select(*event)
+    filed = materialize(filed, "filed-events")
+    # The days are bounded by the calendar. They keep the rest of history out of the shuffle.
+    stored = (
+        exportable_events(events)
+        .withColumnRenamed("event_date", "event_day")
+        .join(F.broadcast(filed.select(day).distinct()), "event_day", "left_semi")
+        .select(*event)
     )
     in_files, in_table = F.col("in_files"), F.col("in_table")
     return (
-        from_files.select(*event, in_files)
-        .unionByName(from_table.select(*event, in_files))
-        .groupBy(*event)
+        filed.withColumn("in_files", F.lit(True))
+        .unionByName(stored.withColumn("in_files", F.lit(False)))
+        .groupBy(*filed.columns)
         .agg(F.bool_or(in_files).alias("in_files"), F.bool_or(~in_files).alias("in_table"))
         .groupBy("event_day")
         .agg(
@@ -36,5 +38,4 @@ def reconcile(records: DataFrame, events: DataFrame) -> DataFrame:
             F.count_if(~in_table).alias("only_files"),
             F.count_if(~in_files).alias("only_table"),
         )
-        .where(F.col("in_both") + F.col("only_files") > 0)
     )

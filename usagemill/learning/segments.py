@@ -1,5 +1,7 @@
 """Group members by the mix of features they use, with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.adoption.weekly import dated_events, feature_usage
+from usagemill.parallel import run_together
 from usagemill.storage.workspace import materialize
 
 N_SEGMENTS = 5
@@ -70,8 +73,8 @@ def _best_split(profiles: DataFrame, n_segments: int, n_tasks: int) -> KMeansMod
         tol=1e-3,
     )
     try:
-        models = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
-        return max(models, key=_quality)
+        fits = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in SEEDS)
+        return max(run_together(points.sparkSession, *fits), key=_quality)
     finally:
         points.unpersist()
 
@@ -81,6 +84,7 @@ def _quality(model: KMeansModel) -> tuple[int, float]:
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
+    """Add the distance to the true mean of the segment. There is one mean for each centre."""
     profile = F.col("profile")
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(profile)).alias("mean"))
     gaps = F.zip_with(vector_to_array(profile), "mean", lambda share, mean: share - mean)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 100_000
 
 # Bounds the broadcast. A key outside the largest 10,000 holds under 0.01% of the rows and is
 # joined without salt.

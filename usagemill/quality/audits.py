@@ -19,10 +19,7 @@ def member_links(members: DataFrame, tables: Mapping[RawTable, DataFrame]) -> Da
     A row's status is the first that fits of `no_member`, `unknown_member`, `undated` (the row or
     the member), `before_signup` and `ok`.
     """
-    dated = {
-        table.name: rows.select("member_id", F.col(table.own_date).cast("date").alias("day"))
-        for table, rows in tables.items()
-    }
+    signups = earliest_signups(members).withColumn("is_listed", F.lit(True))
     status = (
         F.when(F.col("member_id").isNull(), "no_member")
         .when(F.col("is_listed").isNull(), "unknown_member")
@@ -30,14 +27,17 @@ def member_links(members: DataFrame, tables: Mapping[RawTable, DataFrame]) -> Da
         .when(F.col("day") < F.col("signup_date"), "before_signup")
         .otherwise("ok")
     )
-    return (
-        stacked("source", dated)
-        .groupBy("source", "member_id", "day")
-        .count()
-        .join(earliest_signups(members).withColumn("is_listed", F.lit(True)), "member_id", "left")
-        .groupBy("source", status.alias("status"))
-        .agg(F.sum("count").alias("n_rows"), F.count_distinct("member_id").alias("n_members"))
-    )
+
+    def links(table: RawTable, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("member_id", F.col(table.own_date).cast("date").alias("day"))
+            .count()
+            .join(signups, "member_id", "left")
+            .groupBy(status.alias("status"))
+            .agg(F.sum("count").alias("n_rows"), F.count_distinct("member_id").alias("n_members"))
+        )
+
+    return stacked("source", {table.name: links(table, rows) for table, rows in tables.items()})
 
 
 def lateness(tables: Mapping[RawTable, DataFrame]) -> DataFrame:

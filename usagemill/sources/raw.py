@@ -33,8 +33,11 @@ def resolve_source(source: str | None = None) -> str:
     return source or os.environ.get(SOURCE_VARIABLE) or DEFAULT_SOURCE
 
 
-def parquet_path(folder: str, table: RawTable) -> str:
+def parquet_path(source: str | None, table: RawTable) -> str:
     """Where a source folder keeps a table."""
+    folder = resolve_source(source)
+    if folder.startswith(("jdbc:", "catalog:")):
+        raise ValueError(f"This job reads {table.name} from files, so its source must be a folder")
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 

@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Make `content` the content of one small file."""
     file_system, location = _resolve(spark, path)

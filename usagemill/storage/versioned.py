@@ -7,7 +7,7 @@ changed keys; readers take each key from its newest version.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,11 +22,15 @@ VERSION = "_version"
 # Version numbers start at 0.
 NO_VERSION = -1
 
+# Markers are filed in pages, so finding the latest stays quick for a stream that runs for years.
+_VERSIONS_PER_PAGE = 100
+
 
 class _Commit(NamedTuple):
     version: int
     is_snapshot: bool
     folder: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
@@ -34,15 +38,16 @@ class VersionedTable:
     """A table in `folder` with the columns in `schema`, for one writer at a time.
 
     With a `key`, newer rows replace all older rows of the same key, and null is a key value like
-    any other. Without one, rows only accumulate. After `max_deltas` upserts the next one writes
-    the whole table again, which keeps reading cheap.
+    any other. Without one, rows only accumulate. Once there are `min_deltas` upserts and they
+    outweigh the last whole copy, the next one writes the table whole again. That keeps reading
+    cheap, at a cost in proportion to the changes.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str] = ()
-    max_deltas: int = 16
+    min_deltas: int = 16
 
     @property
     def columns(self) -> list[str]:
@@ -51,7 +56,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The newest complete version, or `NO_VERSION`."""
-        return max((commit.version for commit in self._commits()), default=NO_VERSION)
+        return next((commit.version for commit in self._newest_commits()), NO_VERSION)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they were after version `as_of`."""
@@ -74,7 +79,9 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of the keys in `rows` and leave all other keys alone."""
         commits = self._commits()
-        if sum(not commit.is_snapshot for commit in commits) < self.max_deltas:
+        deltas = [commit.n_bytes for commit in commits if not commit.is_snapshot]
+        snapshot = sum(commit.n_bytes for commit in commits if commit.is_snapshot)
+        if len(deltas) < self.min_deltas or sum(deltas) < snapshot:
             self.append(rows, version)
         else:
             newer = self._stamped(rows, commits[-1].version + 1)
@@ -98,20 +105,27 @@ class VersionedTable:
         if version > newest:
             name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
             self._stamped(rows, version).write.parquet(f"{self.folder}/{name}")
-            files.write_file(self.spark, f"{self.folder}/_commits/{name}")
+            n_bytes = files.total_size(self.spark, f"{self.folder}/{name}")
+            page = f"{self.folder}/_commits/{version // _VERSIONS_PER_PAGE:010d}"
+            files.write_file(self.spark, f"{page}/{name}-{n_bytes}")
+
+    def _newest_commits(self) -> Iterator[_Commit]:
+        for page in reversed(files.list_names(self.spark, f"{self.folder}/_commits")):
+            for marker in reversed(files.list_names(self.spark, f"{self.folder}/_commits/{page}")):
+                name, n_bytes = marker.rsplit("-", 1)
+                version, kind, _ = name.split("-")
+                folder = f"{self.folder}/{name}"
+                yield _Commit(int(version), kind == "snapshot", folder, int(n_bytes))
 
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
         """The commits that make up the table: the last snapshot and all after it."""
-        live: list[_Commit] = []
-        for name in files.list_names(self.spark, f"{self.folder}/_commits"):
-            version, kind, _ = name.split("-")
-            commit = _Commit(int(version), kind == "snapshot", f"{self.folder}/{name}")
-            if as_of is not None and commit.version > as_of:
-                break
-            if commit.is_snapshot:
-                live.clear()
-            live.append(commit)
-        return live
+        live = []
+        for commit in self._newest_commits():
+            if as_of is None or commit.version <= as_of:
+                live.append(commit)
+                if commit.is_snapshot:
+                    break
+        return live[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {VERSION} long")

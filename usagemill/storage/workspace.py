@@ -5,9 +5,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from usagemill.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class FolderInUseError(RuntimeError):
+    """A job was given a folder in which another job keeps its state."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's corner of the folder named by `spark.checkpoint.dir`.
 
@@ -34,6 +40,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def claim_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """Mark `folder` as belonging to `job`. Two jobs in one folder would corrupt each other."""
+    others = set(files.list_names(spark, f"{folder}/_owner")) - {job}
+    if others:
+        raise FolderInUseError(f"{folder} belongs to the job {others.pop()}, not to {job}")
+    files.write_file(spark, f"{folder}/_owner/{job}")
+    return folder
+
+
 def _fallback_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

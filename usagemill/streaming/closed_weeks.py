@@ -4,7 +4,7 @@ Under a watermark, lateness depends on when Spark happens to see an event. Here
 event's own `loaded_at`, so the result does not depend on how the stream is cut.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from usagemill.sources.schemas import FEATURE_EVENTS
 from usagemill.storage.versioned import VersionedTable
 from usagemill.streaming.job import StreamJob
 
-# A week closes this long after it starts: the week itself and a week of grace.
-CLOSES_AFTER = timedelta(days=14)
+# A week closes this many days after it starts: the week itself and a week of grace.
+OPEN_DAYS = 14
 
 
 class ClosedWeeks:
@@ -28,7 +28,7 @@ class ClosedWeeks:
     already published is set aside as late too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, closes_after: timedelta = CLOSES_AFTER):
+    def __init__(self, spark: SparkSession, folder: str, open_days: int = OPEN_DAYS):
         def table(name: str, schema: str) -> VersionedTable:
             return VersionedTable(spark, f"{folder}/{name}", schema)
 
@@ -37,12 +37,12 @@ class ClosedWeeks:
         self.late_events = table("late_events", FEATURE_EVENTS.ddl)
         self._open_weeks = table("open_weeks", f"{week}, member_id long, n_events long")
         self._last_closed = table("last_closed_week", "week_start date")
-        self._closes_after = closes_after
+        self._open_days = open_days
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Take in one micro-batch and publish the weeks that it closes."""
         previous = version - 1
-        closed_on_arrival = week_start(F.col("loaded_at").cast("date") - self._closes_after.days)
+        closed_on_arrival = week_start(F.col("loaded_at").cast("date") - self._open_days)
         candidates = self._last_closed.read(previous).union(batch.select(closed_on_arrival))
         self._last_closed.replace(candidates.agg(F.max("week_start").alias("week_start")), version)
         before, now = self._closed_through(previous), self._closed_through(version)

@@ -1,5 +1,6 @@
 """Run a stream into stored tables, with each micro-batch taking effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from usagemill.storage.versioned import VersionedTable
+from usagemill.storage.versioned import NO_VERSION, VersionedTable
 
 # No row is ever too late, so state never expires. RocksDB keeps it off the heap, and checkpoints
 # only what changed. These apply unless the session sets them itself.
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,7 +51,8 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         partitions = partitions or spark.sparkContext.defaultParallelism
-        with _lent_settings(spark, settings | {"spark.sql.shuffle.partitions": str(partitions)}):
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _settings_lock, _lent_settings(spark, settings):
             return (
                 self.updates.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/progress")
@@ -63,7 +67,10 @@ class StreamJob:
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if self.table and self.table.version() >= version:
+        stored = self.table.version() if self.table else NO_VERSION
+        if stored > version:
+            raise RuntimeError(f"The table in {self.folder} is ahead of the stream's progress")
+        if stored == version:
             # The tables have this micro-batch, but Spark still has to run it to advance its state.
             batch.write.format("noop").mode("append").save()
         else:

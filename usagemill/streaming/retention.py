@@ -25,12 +25,13 @@ def retention_job(daily_metrics: DataFrame, members: DataFrame, folder: str) ->
     """
     spark = members.sparkSession
     table = cohort_table(spark, folder)
-    hits = VersionedTable(spark, f"{folder}/window_hits", _HITS_SCHEMA)
+    whole_row = ["member_id", *COHORT_KEY, *_FLAGS]
+    hits = VersionedTable(spark, f"{folder}/window_hits", _HITS_SCHEMA, key=whole_row)
     everyone = with_cohort_week(members).select("member_id", *COHORT_KEY)
 
     def counted() -> DataFrame:
         flags = (
-            everyone.unionByName(hits.read(), allowMissingColumns=True)
+            everyone.unionByName(hits.history(), allowMissingColumns=True)
             .groupBy("member_id", *COHORT_KEY)
             .agg(*(F.bool_or(flag).alias(flag) for flag in _FLAGS))
         )
@@ -38,7 +39,7 @@ def retention_job(daily_metrics: DataFrame, members: DataFrame, folder: str) ->
 
     def apply(batch: DataFrame, version: int) -> None:
         flags = cohort_flags(members, activity_masks(batch))
-        hits.append(flags.where(F.greatest(*_FLAGS)), version)
+        hits.upsert(flags.where(F.greatest(*_FLAGS)), version)
         table.replace(counted(), version)
 
     activity = daily_metrics.select("member_id", "metric_date")
