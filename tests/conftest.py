@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # No result may depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

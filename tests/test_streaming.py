@@ -110,6 +110,16 @@ def test_first_use_counts_every_row_once(stream_of, store):
     assert_same_rows(job.table.read(), expected)
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(stream_of, store, tmp_path):
+    job = first_use_job(stream_of(FEATURE_EVENTS, [(1, day(5), "a")]), store)
+    job.catch_up(PARTITIONS)
+    late = tmp_path / FEATURE_EVENTS.name / "late.parquet"
+    pq.write_table(arrow_table(FEATURE_EVENTS, [(1, day(0), "a")]), late)
+    os.utime(late, (1_000_000_000, 1_000_000_000))
+    job.catch_up(PARTITIONS)
+    assert rows_of(job.table.read()) == [(1, "a", day(0), day(5), 2)]
+
+
 def test_a_stream_without_its_progress_does_not_skip_rows_silently(stream_of, store):
     job = first_use_job(stream_of(FEATURE_EVENTS, [(1, day(0), "a")]), store)
     job.table.replace(job.table.read(), version=5)

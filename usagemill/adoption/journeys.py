@@ -1,6 +1,7 @@
 """How members get into a feature: how soon, how far, and whether they come back to it."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def funnel(
         raise ValueError(f"A funnel lasts from 1 to {BLOCK_DAYS - 1} days")
     masks = [f"step_{number}" for number in range(len(steps))]
     journeys = _step_days(events, dict(zip(masks, steps)), within_days)
-    for earlier, later in zip(masks, masks[1:]):
+    for earlier, later in pairwise(masks):
         # `x | -x` sets every bit from the lowest set one upward: the day reached and all after.
         days_allowed = F.col(earlier).bitwiseOR(-F.col(earlier))
         journeys = journeys.withColumn(later, F.col(later).bitwiseAND(days_allowed))

@@ -68,6 +68,7 @@ def _best_split(profiles: DataFrame, n_segments: int, n_tasks: int) -> KMeansMod
         featuresCol="profile",
         weightCol="weight",
         predictionCol="segment",
+        # Enough steps to find a different starting centre for every segment.
         initSteps=n_segments - 1,
         maxIter=100,
         tol=1e-3,

@@ -61,10 +61,11 @@ def _date_ranges(
         return None
     day = f"CAST({column} AS DATE)"
     counting = f"SELECT {day} AS own_day, COUNT(*) AS n_rows FROM {relation} GROUP BY {day}"
+    days = read_query(spark, url, counting).toDF("own_day", "n_rows")
     shares = [part / parts for part in range(1, parts)]
     cut_days = F.percentile(F.unix_date("own_day"), shares, F.col("n_rows").cast("long"))
     as_dates = F.transform(cut_days, lambda number: F.date_from_unix_date(number.cast("int")))
-    cuts = sorted(set(read_query(spark, url, counting).agg(as_dates).first()[0] or []))
+    cuts = sorted(set(days.agg(as_dates).first()[0] or []))
     if not cuts:
         return None
     bounds = [f"CAST('{cut.isoformat()}' AS DATE)" for cut in cuts]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemill.sources.database import read_database_table
+from usagemill.sources.landing import landing_reader
 from usagemill.sources.schemas import RawTable
 
 SOURCE_VARIABLE = "USAGEMILL_SOURCE"
@@ -55,10 +56,7 @@ def read_raw_stream(
     spark: SparkSession, folder: str, table: RawTable, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files of a raw table as they land in `folder`, oldest first."""
-    reader = spark.readStream.schema(table.ddl)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return landing_reader(spark, max_files).schema(table.ddl).parquet(folder)
 
 
 def load_span(rows: DataFrame) -> LoadSpan:

@@ -38,12 +38,12 @@ class RawTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows` in their declared types. Other columns are dropped."""
-        present = {name.lower() for name in rows.columns}
+        present = {name.lower(): F.col(name) for name in rows.columns}
         missing = [name for name in self.required if name not in present]
         if missing:
             raise MissingColumnError(f"{self.name} lacks required columns: {', '.join(missing)}")
         kept = {name: kind for name, kind in self.types.items() if name in present}
-        return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in kept.items()))
+        return rows.select(*(present[name].cast(kind).alias(name) for name, kind in kept.items()))
 
 
 MEMBERS = RawTable(

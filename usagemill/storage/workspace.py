@@ -52,7 +52,7 @@ def claim_folder(spark: SparkSession, folder: str, job: str) -> str:
 def _fallback_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="usagemill-"))
     return context.getCheckpointDir()
