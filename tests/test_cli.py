@@ -8,10 +8,10 @@ from tests.compare import rows_of
 from tests.tables import csv_lines, day, frame, write_source
 from usagemill.cli import FAILURE, SUCCESS, main
 from usagemill.export.rehearsals import Rehearsal, outage_after
-from usagemill.export.transport import API_KEY_VARIABLE, HttpTransport
+from usagemill.export.transport import API_KEY_VARIABLE, ENDPOINT_VARIABLE, HttpTransport
 from usagemill.plans.adoption_store import adoption_table
 from usagemill.plans.cohort_store import cohort_table
-from usagemill.sources.schemas import FEATURE_EVENTS
+from usagemill.sources.schemas import FEATURE_EVENTS, MEMBERS
 from usagemill.storage.workspace import claim_folder
 
 EVENTS = [(1, day(0), "goals", "open")]
@@ -93,6 +93,20 @@ def test_stream_catches_up_and_stops(spark, tmp_path, store):
     assert rows_of(adoption_table(spark, store).read()) == ADOPTION
 
 
+@pytest.mark.parametrize("job", ["spells", "retention", "activation", "csv-ingest", "export"])
+def test_every_kind_of_stream_starts_on_a_quiet_folder(spark, tmp_path, store, monkeypatch, job):
+    # The key and the endpoint are made up for this test, and nothing is sent.
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
+    monkeypatch.setenv(ENDPOINT_VARIABLE, "https://receiver.example")
+    landing = tmp_path / "landing"
+    for table in ("feature_events", "daily_metrics"):
+        (landing / f"{table}.parquet").mkdir(parents=True)
+    if job != "csv-ingest":
+        frame(spark, MEMBERS, []).write.parquet(f"{landing}/members.parquet")
+    command = ["stream", job, "--source", str(landing), "--store", store, "--partitions", "1"]
+    assert main(command) == SUCCESS
+
+
 def test_a_listed_query_can_be_run_by_name(spark, source, store, capsys):
     assert main(["list"]) == SUCCESS
     assert "top_features " in capsys.readouterr().out

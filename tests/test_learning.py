@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.tables import day, frame
+from tests.tables import day, frame, write_source
 from usagemill.definitions import expand
 from usagemill.learning import queries
 from usagemill.learning.bundles import frequent_bundles
@@ -70,7 +70,22 @@ def test_a_bundle_needs_both_its_share_and_ten_members(spark, n_members, n_shari
     assert frequent_bundles(frame(spark, FEATURE_EVENTS, rows)).count() == is_bundle
 
 
-def test_lifetime_fits_have_the_highest_likelihood(spark, medium_source):
+def test_lifetime_fits_on_sample_data(spark, medium_source):
+    assert_highest_likelihood(spark, medium_source)
+
+
+def test_a_lifetime_fit_needs_ten_different_lifetimes(spark, tmp_path):
+    last_days = {member: member**2 for member in range(10)} | {10: 299, 11: 9000}
+    listings = [(member, None, None, day(0)) for member in last_days] * 2
+    listings += [(member, "nine lifetimes", None, None) for member in range(9)]
+    listings += [(None, None, None, day(0)), (12, None, None, day(301))]
+    activity = [(member, day(n), None, None, day(300)) for member, n in last_days.items()]
+
+    source = write_source(tmp_path, members=listings, daily_metrics=activity)
+    assert [fit[:3] for fit in assert_highest_likelihood(spark, source)] == [(None, 12, 11)]
+
+
+def assert_highest_likelihood(spark, source: str) -> list[tuple]:
     lifetimes = """
         SELECT plan_type, list([lifetime_days, is_gone::INT])
         FROM ${member_lifetimes}
@@ -78,8 +93,8 @@ def test_lifetime_fits_have_the_highest_likelihood(spark, medium_source):
         GROUP BY plan_type
         HAVING count(DISTINCT lifetime_days) FILTER (is_gone) >= 10
     """
-    by_plan = dict(sql_rows(medium_source, expand(lifetimes)))
-    fits = rows_of(queries.member_lifetime_fit(spark, medium_source))
+    by_plan = dict(sql_rows(source, expand(lifetimes)))
+    fits = rows_of(queries.member_lifetime_fit(spark, source))
 
     def log_likelihood(plan: str, shape: float, scale: float) -> float:
         days, is_gone = np.array(by_plan[plan]).T
@@ -93,6 +108,7 @@ def test_lifetime_fits_have_the_highest_likelihood(spark, medium_source):
         for nudge in (0.9999, 1.0001):
             assert log_likelihood(plan, shape, scale) > log_likelihood(plan, shape * nudge, scale)
             assert log_likelihood(plan, shape, scale) > log_likelihood(plan, shape, scale * nudge)
+    return fits
 
 
 def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
