@@ -70,6 +70,11 @@ def test_a_bundle_needs_both_its_share_and_ten_members(spark, n_members, n_shari
     assert frequent_bundles(frame(spark, FEATURE_EVENTS, rows)).count() == is_bundle
 
 
+def test_features_that_always_go_together_give_all_their_subsets(spark):
+    rows = [(member, None, f"f{n}") for member in range(10) for n in range(18)]
+    assert frequent_bundles(frame(spark, FEATURE_EVENTS, rows)).count() == 2**18 - 18 - 1
+
+
 def test_lifetime_fits_on_sample_data(spark, medium_source):
     assert_highest_likelihood(spark, medium_source)
 
@@ -268,3 +273,9 @@ def test_the_forecast_cannot_see_its_own_weeks(spark):
     assert steady == [(day(0), 20, 3.0), (day(7), 0, 3.0), (day(14), 0, 3.0), (day(21), 0, 3.0)]
     assert {row.feature for row in forecasts} == {"steady", "retired"}
     assert all(row.forecast_users >= 0 for row in forecasts)
+
+
+def test_the_forecast_starts_from_a_features_first_week(spark):
+    rows = [(member, day(-7 * week), "young") for week in (1, 2) for member in range(8)]
+    forecasts = backtested_forecast(frame(spark, FEATURE_EVENTS, rows), today=day(30)).collect()
+    assert [row.forecast_users for row in forecasts] == [8.0] * 4

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.tables import frame
+from usagemill.estimates.audiences import feature_overlap
 from usagemill.plans.build import adoption_from_raw, cohorts_from_raw
 from usagemill.registry import all_queries
+from usagemill.sources.schemas import FEATURE_EVENTS
 
 pytestmark = pytest.mark.usefixtures("shuffled_joins")
 
@@ -40,10 +43,19 @@ def test_retention_shuffles_activity_only_as_masks(spark, small_source):
     assert "Broadcast" not in plan and "Expand" not in plan
 
 
+def test_sketches_are_made_once_and_paired_in_many_tasks(spark):
+    events = frame(spark, FEATURE_EVENTS, [(n % 7, None, f"feature {n}") for n in range(300)])
+    pairs = feature_overlap(events)
+    plan = final_plan(pairs)
+
+    assert pairs.count() == 300 * 299 // 2
+    assert scanned_columns(plan) == [["feature", "sketch"]] * 2
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|sketch_agg", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "n_scans"),
     [
-        ("approx_feature_overlap", 1),
         ("flag_new_or_repeat", 2),
         ("retention_segment_totals", 2),
         ("rolling_active_users", 1),

@@ -2,8 +2,10 @@
 
 import gzip
 import uuid
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -29,6 +31,8 @@ def database_url(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     listings = frame(spark, MEMBERS, LISTINGS).select(*LISTING).toDF(*map(str.upper, LISTING))
     listings.write.jdbc(f"{url};create=true", "raw.members")
+    moments = F.col("SIGNUP_DATE").cast("timestamp_ntz") + F.expr("INTERVAL 5 HOURS")
+    listings.select(moments.alias("MOMENT")).write.jdbc(url, "raw.moments")
     listings.select("MEMBER_ID").write.jdbc(url, "raw.daily_metrics")
     return url
 
@@ -80,6 +84,16 @@ def test_a_database_is_read_whole_in_even_parts(spark, database_url):
     assert max(part_sizes) <= 2 * len(LISTINGS) / database.CONNECTIONS
 
 
+def test_timestamps_are_split_on_the_bare_column(spark, database_url):
+    read = DataFrameReader.jdbc
+    with mock.patch.object(DataFrameReader, "jdbc", autospec=True, side_effect=read) as jdbc:
+        moments = database.read_query(spark, database_url, "SELECT * FROM raw.moments", "moment")
+
+    conditions = jdbc.call_args.kwargs["predicates"]
+    assert moments.count() == len(LISTINGS) and len(conditions) == database.CONNECTIONS
+    assert all(condition.startswith("moment ") for condition in conditions)
+
+
 def test_database_queries_take_their_url_from_the_environment(spark, database_url, monkeypatch):
     monkeypatch.setenv(database.URL_VARIABLE, database_url)
     weeks = [(*row, row[3] and day(-row[3].weekday(), row[3])) for row in LISTINGS]

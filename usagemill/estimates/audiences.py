@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from usagemill.adoption.weekly import attributed_events, dated_events
 from usagemill.functions.columns import all_present
 from usagemill.functions.dates import month_start, week_start
+from usagemill.storage.workspace import materialize
 
 # Base-2 logarithms of the sketch sizes. A HyperLogLog sketch takes at most 16 kB and errs by about
 # 0.8%; a theta sketch, which can also be intersected, takes at most 64 kB and errs by about 1.1%.
@@ -19,6 +20,8 @@ THETA_PRECISION = 13
 
 TRAILING_WINDOWS = (7, 30, 90)
 
+_FEATURES_PER_GROUP = 64
+
 
 def daily_feature_sketches(events: DataFrame) -> DataFrame:
     """One `sketch` of the members per feature and day."""
@@ -76,21 +79,21 @@ def feature_overlap(events: DataFrame) -> DataFrame:
     """For every two features, the members who used either and those who used both.
 
     The events are first reduced to one sketch per feature. The pairs of those are the result
-    itself: each feature is joined, by its place in name order, to the ones before it.
+    itself. The features are hashed into small groups, and every two groups meet in a tile of
+    their own, so a sketch is shuffled once per tile rather than once per pair.
     """
-    audiences = (
-        attributed_events(events)
-        .groupBy("feature")
-        .agg(F.theta_sketch_agg("member_id", THETA_PRECISION).alias("sketch"))
-        .withColumn("place", F.row_number().over(Window.orderBy("feature")))
-    )
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = audiences.where(F.col("place") > 1).select("feature", "sketch", earlier_places)
+    sketch = F.theta_sketch_agg("member_id", THETA_PRECISION).alias("sketch")
+    audiences = materialize(attributed_events(events).groupBy("feature").agg(sketch), "audiences")
+    n_groups = audiences.count() // _FEATURES_PER_GROUP + 1
+    own_group = F.pmod(F.hash("feature"), F.lit(n_groups))
+    tiled = audiences.select("*", own_group, F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    tile = ["group_a", "group_b"]
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        audiences.toDF("feature_a", "sketch_a", "place")
-        .join(later.toDF("feature_b", "sketch_b", "place"), "place")
+        tiled.toDF("feature_a", "sketch_a", *tile)
+        .join(tiled.toDF("feature_b", "sketch_b", *reversed(tile)).hint("merge"), tile)
+        .where("feature_a < feature_b")
         .select(
             "feature_a",
             "feature_b",

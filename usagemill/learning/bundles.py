@@ -3,17 +3,17 @@
 Sets grow one feature at a time, and only from sets that are frequent themselves. To count them,
 the members are packed once into blocks with one bit per member and feature. A task then counts a
 set by and-ing its features' bits, so the subsets of a basket are never listed, and the memory that
-a task needs does not depend on the number of members.
+a task needs depends on neither the number of members nor that of the sets.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,9 @@ from usagemill.storage.workspace import materialize
 MIN_SUPPORT = Fraction(5, 100)
 MIN_MEMBERS = 10
 
-# Bounds what is sent to the tasks. More sets of one size than this take several passes.
+# A task counts about this many sets over about this many blocks of members at a time.
 SETS_PER_PASS = 20_000
+_BLOCKS_PER_SHARE = 256
 
 
 def frequent_bundles(
@@ -52,13 +53,13 @@ def frequent_bundles(
     # There are at most as many of these as the mean basket size over `min_support`.
     features = sorted(row.features[0] for row in singles.collect())
     blocks = materialize(_pack(baskets, features), "basket-bits")
+    n_shares = blocks.count() // _BLOCKS_PER_SHARE + 1
 
     levels = [singles]
-    while parts := [
-        materialize(_count_extensions(blocks, features, sets).where(is_frequent), "bundles")
-        for sets in batched((row.features for row in levels[-1].toLocalIterator()), sets_per_pass)
-    ]:
-        levels.append(reduce(DataFrame.union, parts))
+    while n_sets := levels[-1].count():
+        grid = math.ceil(n_sets / sets_per_pass), n_shares
+        grown = _count_extensions(levels[-1], blocks, features, *grid)
+        levels.append(materialize(grown.where(is_frequent), "bundles"))
 
     size, support = F.size("features"), ratio("members", F.lit(n_baskets))
     bundles = reduce(DataFrame.union, levels).where(size >= 2)
@@ -78,27 +79,37 @@ def _pack(baskets: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _count_extensions(
-    blocks: DataFrame, features: list[str], sets: Sequence[list[str]]
+    sets: DataFrame, blocks: DataFrame, features: list[str], n_passes: int, n_shares: int
 ) -> DataFrame:
-    """The `members` of each of `sets` with any one feature added that sorts after its own."""
-    number_of = {feature: number for number, feature in enumerate(features)}
-    known = np.array([[number_of[feature] for feature in names] for names in sets])
+    """The `members` of each of `sets` with any one feature added that sorts after its own.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The sets are dealt into passes and the blocks into shares, and each pass meets every share.
+    """
+
+    def count(some_sets: pa.Table, some_blocks: pa.Table) -> pa.Table:
+        names, lists = pa.array(features), some_sets["features"].combine_chunks()
+        size = len(lists[0]) if len(lists) else 1
+        known = pc.index_in(lists.flatten(), names).to_numpy().reshape(-1, size)
         members = np.zeros((len(known), len(features)), np.int64)
-        for block in (value.as_py() for batch in batches for value in batch["bits"]):
-            bits = np.frombuffer(block, np.uint64).reshape(len(features), -1)
+        for block in some_blocks["bits"]:
+            bits = np.frombuffer(block.as_py(), np.uint64).reshape(len(features), -1)
             holders = reduce(np.bitwise_and, (bits[column] for column in known.T))
             for added, users in enumerate(bits):
                 open_to_it = known[:, -1] < added
                 shared = np.bitwise_count(holders[open_to_it] & users)
                 members[open_to_it, added] += shared.sum(axis=1, dtype=np.int64)
         at_set, at_added = np.nonzero(members)
-        names = pa.array(features).take(np.column_stack([known[at_set], at_added]).ravel())
-        grown = pa.FixedSizeListArray.from_arrays(names, known.shape[1] + 1)
-        yield pa.record_batch(
-            {"features": grown.cast(pa.list_(pa.string())), "members": members[at_set, at_added]}
-        )
-
-    counts = blocks.mapInArrow(count, "features array<string>, members long")
+        grown = names.take(np.column_stack([known[at_set], at_added]).ravel())
+        grown = pa.FixedSizeListArray.from_arrays(grown, size + 1).cast(pa.list_(pa.string()))
+        return pa.table({"features": grown, "members": members[at_set, at_added]})
+
+    def dealt(rows: DataFrame, column: str, n_own: int, n_other: int) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
+        return rows.select(column, F.pmod(F.hash(column), F.lit(n_own)), others)
+
+    tile = ["pass", "share"]
+    passes = dealt(sets, "features", n_passes, n_shares).toDF("features", *tile)
+    shares = dealt(blocks, "bits", n_shares, n_passes).toDF("bits", *reversed(tile))
+    tiles = passes.groupBy(*tile).cogroup(shares.groupBy(*tile))
+    counts = tiles.applyInArrow(count, "features array<string>, members long")
     return counts.groupBy("features").agg(F.sum("members").alias("members"))

@@ -17,9 +17,6 @@ LEVEL_WEIGHT = 0.5
 TREND_WEIGHT = 0.05
 TREND_DAMPING = 0.8
 
-# With these weights, nothing measurable is left of a week after a year.
-HISTORY_WEEKS = 52
-
 
 def backtested_forecast(
     events: DataFrame, today: date | None, horizon: int = HORIZON_WEEKS
@@ -33,26 +30,26 @@ def weekly_forecast(
 ) -> DataFrame:
     """`forecast_users` and `actual_users` for `horizon` weeks from `first_week`.
 
-    Only earlier events shape the forecast, and only features that have some get one.
+    All weeks since a feature's first use shape its forecast, and no later event does.
     """
     launched = F.min("week_start").over(Window.partitionBy("feature"))
     counts = (
         weekly_adoption(dated_events(events))
         .withColumn("launched", launched)
         .where(F.col("launched") < first_week)
-        .select("feature", "week_start", "unique_users")
+        .select("feature", "launched", "week_start", "unique_users")
     )
-    span = first_week - 7 * HISTORY_WEEKS, first_week + 7 * (horizon - 1)
+    span = F.col("launched"), first_week + 7 * (horizon - 1)
     series = F.sort_array(F.collect_list(F.struct("week_start", "unique_users")))
-    history = F.slice("series.unique_users", 1, HISTORY_WEEKS)
-    future = F.slice("series", HISTORY_WEEKS + 1, horizon)
+    history = F.slice("series.unique_users", 1, F.size("series") - horizon)
+    future = F.slice("series", -horizon, horizon)
 
     state = F.aggregate(history, _state(history[0].cast("double"), F.lit(0.0)), _smooth)
     weeks_ahead = F.col("position") + 1
     trend_weeks = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, weeks_ahead)) / (1 - TREND_DAMPING)
     forecast = F.col("state.level") + trend_weeks * F.col("state.trend")
     return (
-        fill_gaps(counts, ["feature"], "week_start", *span, step=7)
+        fill_gaps(counts, ["feature", "launched"], "week_start", *span, step=7)
         .groupBy("feature")
         .agg(series.alias("series"))
         .select("feature", state.alias("state"), F.posexplode(future).alias("position", "week"))

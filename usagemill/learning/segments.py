@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usagemill.adoption.weekly import dated_events, feature_usage
 from usagemill.parallel import run_together
@@ -19,7 +20,6 @@ MIN_USE_DAYS = 10
 # K-means can settle in a poor split, so it starts from several seeds and the best result is kept.
 SEEDS = (1, 2)
 
-_ALL_FEATURES = 2**31 - 1
 _MEMBERS_PER_TASK = 1_000_000
 
 
@@ -31,28 +31,36 @@ def usage_segments(
     A profile holds each feature's share of the member's `use_days`, their different pairs of
     feature and date. Members with fewer than `min_use_days` show no pattern yet and get no row.
     """
-    # One word per day of use, so that counting words gives a sparse vector of days per feature.
-    words = F.flatten(F.collect_list(F.array_repeat("feature", F.col("use_days").cast("int"))))
-    usage = materialize(
-        feature_usage(dated_events(events))
+    usage = materialize(feature_usage(dated_events(events)), "usage")
+    place = F.row_number().over(Window.orderBy("feature")) - 1
+    features = materialize(usage.select("feature").distinct().withColumn("place", place), "features")
+    entries = F.sort_array(F.collect_list(F.struct("place", "use_days")))
+    shares = F.transform("entries.use_days", lambda days: days / F.col("use_days"))
+    profile = _sparse_vector(features.count(), F.col("entries.place"), shares)
+    profiles = materialize(
+        usage.join(features, "feature")
         .groupBy("member_id")
-        .agg(words.alias("words"), F.sum("use_days").alias("use_days"))
-        .where(F.col("use_days") >= min_use_days),
-        "usage",
+        .agg(entries.alias("entries"), F.sum("use_days").alias("use_days"))
+        .where(F.col("use_days") >= min_use_days)
+        .select("member_id", "use_days", profile.alias("profile")),
+        "profiles",
     )
-    n_members = usage.count()
+    n_members = profiles.count()
     if not n_members:
-        return usage.drop("words").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+        return profiles.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    counter = CountVectorizer(inputCol="words", outputCol="days", vocabSize=_ALL_FEATURES)
-    to_shares = Normalizer(inputCol="days", outputCol="profile", p=1)
-    profiles = to_shares.transform(counter.fit(usage).transform(usage))
-    profiles = materialize(profiles.select("member_id", "use_days", "profile"), "profiles")
     cores = events.sparkSession.sparkContext.defaultParallelism
     model = _best_split(profiles, n_segments, max(cores, n_members // _MEMBERS_PER_TASK))
     return _with_distance(model.transform(profiles))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No SQL function builds a sparse one, but the JSON reader does."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _best_split(profiles: DataFrame, n_segments: int, n_tasks: int) -> KMeansModel:
     """The fit that fills the most segments and, among those, has the least cost."""
     # Equal profiles become one weighted point. A fixed layout makes the seeded fits repeatable.

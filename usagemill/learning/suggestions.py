@@ -22,6 +22,7 @@ from usagemill.adoption.weekly import feature_usage
 from usagemill.functions.dates import date_literal
 from usagemill.members import FIRST_WEEK_DAYS
 from usagemill.operators.pair_sums import MAX_MATRIX_CELLS, membership, pair_sums
+from usagemill.parallel import broadcast
 from usagemill.storage.workspace import materialize
 
 N_SUGGESTIONS = 3
@@ -40,23 +41,26 @@ def suggest_features(
 
     Tasks score their members against a broadcast matrix of lifts, so no row is made for a
     candidate that loses. If the matrix would exceed `max_cells`, the candidates are dealt into
-    several tiles that are scored one by one, and the best of all tiles win.
+    tiles. One at a time is fetched, scored and stored, and the best of all tiles win.
     """
     baskets = materialize(_baskets(events, before), "baskets")
     features = materialize(_momentum(baskets), "features")
-    lifts = _lifts(baskets)
+    lifts = materialize(_lifts(baskets), "lifts")
+    usage = baskets.select("member_id", "items.feature", "items.share")
 
     n_features = max(1, features.count())
     tile_width = max(1, max_cells // n_features)
-    tiles = (
-        features.where(F.col("place").between(first, first + tile_width - 1))
-        for first in range(1, n_features + 1, tile_width)
-    )
-    usage = baskets.select("member_id", "items.feature", "items.share")
-    best = [
-        usage.mapInArrow(_TileScorer(tile, lifts, k, max_cells).score_partition, _SCHEMA)
-        for tile in tiles
-    ]
+
+    def best_of_tile(first: int) -> DataFrame:
+        tile = features.where(F.col("place").between(first, first + tile_width - 1))
+        scorer = broadcast(events.sparkSession, _TileScorer(tile, lifts, k, max_cells))
+        scored = usage.mapInArrow(lambda batches: scorer.value.score_partition(batches), _SCHEMA)
+        try:
+            return materialize(scored, "suggestions")
+        finally:
+            scorer.destroy()
+
+    best = [best_of_tile(first) for first in range(1, n_features + 1, tile_width)]
     if len(best) == 1:
         return best[0]
     ranking = Window.partitionBy("member_id").orderBy(F.desc("score"), "feature")

@@ -1,10 +1,11 @@
-"""Run independent Spark actions at the same time, so that one's tail does not idle the cluster."""
+"""Run independent Spark actions at the same time, and share a model with all tasks."""
 
+import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -15,3 +16,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def broadcast[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast an object along with its class, which need not be installed on the executors."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())

@@ -68,9 +68,12 @@ def _date_ranges(
     cuts = sorted(set(days.agg(as_dates).first()[0] or []))
     if not cuts:
         return None
-    bounds = [f"CAST('{cut.isoformat()}' AS DATE)" for cut in cuts]
+    # The column is compared as it is, so that the database can use an index on it.
+    ((_, kind),) = read_query(spark, url, f"SELECT {column} FROM {relation}").dtypes
+    literal = "CAST('{}' AS DATE)" if kind == "date" else "CAST('{} 00:00:00' AS TIMESTAMP)"
+    bounds = [literal.format(cut.isoformat()) for cut in cuts]
     return [
-        f"{day} < {bounds[0]} OR {column} IS NULL",
-        *(f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(bounds)),
-        f"{day} >= {bounds[-1]}",
+        f"{column} < {bounds[0]} OR {column} IS NULL",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+        f"{column} >= {bounds[-1]}",
     ]

@@ -34,10 +34,8 @@ def database_member_cohorts(spark: SparkSession, url: str | None = None) -> Data
 
 
 def database_daily_signups(spark: SparkSession, url: str | None = None) -> DataFrame:
-    """The different members who signed up on each day, counted inside a relational database."""
-    query = (
-        "SELECT signup_date, COUNT(DISTINCT member_id) AS signups"
-        f" FROM {database.RAW_SCHEMA}.{MEMBERS.name} GROUP BY signup_date"
-    )
-    counts = database.read_query(spark, url, query).toDF("signup_date", "signups")
-    return counts.withColumn("signups", F.col("signups").cast("long"))
+    """The different members who signed up on each day, from a database read in parallel."""
+    query = f"SELECT member_id, signup_date FROM {database.RAW_SCHEMA}.{MEMBERS.name}"
+    rows = database.read_query(spark, url, query, split_on="signup_date")
+    by_day = rows.toDF("member_id", "signup_date").groupBy("signup_date")
+    return by_day.agg(F.count_distinct("member_id").alias("signups"))
