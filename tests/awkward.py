@@ -70,6 +70,7 @@ def write_awkward_source(folder: Path, seed: int) -> str:
         subscriptions=maker.rows(150, maker.subscription),
         experiment_assignments=maker.rows(90, maker.assignment),
         event_csv_lines=maker.csv_files(),
+        erasure_requests=[(member,) for member in (100, 100, 2**53 + 1, 107, 124, 999, None)],
     )
 
 

@@ -1,5 +1,8 @@
 """The command line, from arguments to stored tables and exit status."""
 
+import subprocess
+import sys
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -12,6 +15,7 @@ from usagemill.export.transport import API_KEY_VARIABLE, ENDPOINT_VARIABLE, Http
 from usagemill.plans.adoption_store import adoption_table
 from usagemill.plans.cohort_store import cohort_table
 from usagemill.sources.schemas import FEATURE_EVENTS, MEMBERS
+from usagemill.storage.warehouse import Warehouse
 from usagemill.storage.workspace import claim_folder
 
 EVENTS = [(1, day(0), "goals", "open")]
@@ -25,6 +29,7 @@ def source(spark, tmp_path):
         members=[(1, "pro", "paid", day(0))],
         daily_metrics=[(1, day(7))],
         feature_events=EVENTS,
+        erasure_requests=[(1,)],
         event_csv_lines=csv_lines(
             monday=["member_id,event_date,feature,event_name", "1,2024-01-01,goals,open"]
         ),
@@ -53,7 +58,8 @@ def test_export_fails_while_a_batch_is_undelivered(spark, source, store, monkeyp
     ways = [receiver.transport(outage_after(0)), receiver.transport()]
     command = ["export", f"{source}/event_csv_lines.parquet", "--store", store, "--pause", "0"]
 
-    assert main([*command, "--dry-run"]) == SUCCESS
+    assert main([*command, "--dry-run", "--output", f"{store}-report"]) == SUCCESS
+    assert rows_of(spark.read.parquet(f"{store}-report")) == [("monday.csv", 1, 0, 1, None)]
     assert "monday.csv" in capsys.readouterr().out
     with mock.patch.object(HttpTransport, "from_environment", side_effect=ways):
         assert main([*command, "--keep-going"]) == FAILURE
@@ -73,16 +79,50 @@ def test_merge_updates_the_stored_tables(spark, source, store):
     assert cohort_table(spark, store).read().first().active_d7 == 1
 
 
-def test_backfill_takes_its_weeks_as_dates(spark, source, store):
-    weeks = ["2024-01-01", "2024-01-08"]
-    assert main(["backfill", *weeks, "--source", source, "--store", store]) == SUCCESS
-    assert rows_of(adoption_table(spark, store).read()) == ADOPTION
+def test_erase_corrects_a_merged_store_and_lists_what_is_left(spark, source, store, capsys):
+    command = ["--source", source, "--store", store]
+    assert main(["erase", *command]) == FAILURE
+    assert main(["merge", *command]) == SUCCESS
+    assert main(["erase", *command]) == FAILURE
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert adoption_table(spark, store).read().isEmpty()
+
+
+def test_backfill_changes_the_built_table_and_needs_one(spark, source, store, tmp_path):
+    later = write_source(tmp_path / "later", feature_events=[(2, day(7), "goals")])
+    place = ["--schema", "refilled", "--warehouse", store]
+    backfill = ["backfill", "2024-01-08", "2024-01-15", "--source", later, *place]
+
+    assert main(backfill) == FAILURE
+    assert main(["build", "--source", source, *place]) == SUCCESS
+    assert main(backfill) == main([*backfill, "--table", "retention"]) == SUCCESS
+    adoption = rows_of(Warehouse(spark, store).read("fct_feature_adoption"))
+    assert sorted(adoption) == [*ADOPTION, (day(7), "goals", 1, 1, 0)]
+
+
+def test_another_process_finds_the_built_tables(source, store):
+    assert main(["build", "--source", source, "--schema", "lasting", "--warehouse", store]) == SUCCESS
+    command = [sys.executable, "-m", "usagemill", "summary", "--warehouse", store]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=300)
+    assert printed.splitlines()[-6:-2] == [
+        "  1 rows",
+        f"    {'goals':30}  {1:6}",
+        "  1 rows",
+        "    D7:  100.0%",
+    ]
+
+
+def test_a_build_from_staged_tables_has_no_nulls(spark, awkward_source, store):
+    assert main(["stage", store, "--source", awkward_source]) == SUCCESS
+    main(["build", "--source", f"warehouse:{store}", "--schema", "cleaned"])
+    checks = spark.table("cleaned.build_checks").where("check_name = 'not_null'")
+    assert rows_of(checks.select("passed")) == [(True,)] * 7
 
 
 def test_a_job_refuses_the_store_of_another(spark, source, store, caplog):
-    claim_folder(spark, store, "backfill")
+    claim_folder(spark, store, "stream-adoption")
     assert main(["merge", "--source", source, "--store", store]) == FAILURE
-    assert "belongs to the job backfill" in caplog.text
+    assert "belongs to the job stream-adoption" in caplog.text
     assert adoption_table(spark, store).read().isEmpty()
 
 

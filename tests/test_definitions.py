@@ -27,16 +27,20 @@ def test_main_jobs_match_definition_on_sample_data(spark, medium_source, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "activity_around_adoption",
         "adoption_cumulative_curve",
         "adoption_incremental_merge",
         "build_and_check_models",
         "check_not_null",
         "export_with_retry",
         "lifecycle_forecast",
+        "member_erasure",
         "members_latest_upsert",
         "retention_segment_totals",
         "rolling_active_users",
+        "stage_clean_sources",
         "usage_summary_report",
+        "warehouse_publish_and_report",
     ],
 )
 def test_query_matches_definition_without_rows(spark, empty_source, name):

@@ -4,22 +4,27 @@ import csv
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import day, frame, write_source
 from usagemill.adoption.weekly import weekly_adoption
 from usagemill.definitions import definition
-from usagemill.plans.adoption_store import AdoptionStore, adoption_table, backfill_weeks
-from usagemill.plans.build import check_fact_tables, run_build
+from usagemill.plans import history
+from usagemill.plans.adoption_store import AdoptionStore
+from usagemill.plans.backfill import backfill_adoption, backfill_cohorts
+from usagemill.plans.build import ADOPTION_TABLE, COHORT_TABLE, check_fact_tables, run_build
 from usagemill.plans.cohort_store import CohortStore
+from usagemill.plans.erasure import erase_members
 from usagemill.plans.loads import quarterly_loads
 from usagemill.plans.member_store import MemberStore
 from usagemill.plans.report import run_report
 from usagemill.retention.cohorts import retention_cohorts
 from usagemill.sources.raw import SOURCE_VARIABLE, read_raw
-from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS
+from usagemill.sources.schemas import DAILY_METRICS, ERASURE_REQUESTS, FEATURE_EVENTS, MEMBERS
 from usagemill.storage.versioned import VersionedTable
+from usagemill.storage.warehouse import Warehouse
 
 
 def stopping_before_the_table_is_written():
@@ -85,14 +90,26 @@ def test_a_second_report_replaces_the_chart_files(spark, awkward_source, tmp_pat
 
 def test_a_late_event_turns_a_stored_adopter_into_a_repeat_user(spark, tmp_path):
     store = AdoptionStore(spark, str(tmp_path))
-    history = [(1, day(14), "a"), (2, day(14), "a"), (1, None, "a")]
-    store.merge(frame(spark, FEATURE_EVENTS, history))
+    earlier = [(1, day(14), "a"), (2, day(14), "a"), (1, None, "a")]
+    store.merge(frame(spark, FEATURE_EVENTS, earlier))
     late = frame(spark, FEATURE_EVENTS, [(1, day(0), "a"), (1, None, "a")])
     expected = [(day(0), "a", 1, 1, 0), (day(14), "a", 2, 1, 1), (None, "a", 1, 0, 0)]
 
     for _ in range(2):
         store.merge(late)
         assert_same_rows(store.table.read(), expected)
+        assert store.history.read().count() == 4
+
+
+def test_the_history_is_folded_and_the_table_still_equals_a_build(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MAX_FOLDERS", 2)
+    loads = [[(1, day(-300 * n), "a"), (1, day(500 * n), "a"), (n, day(0), "a")] for n in range(4)]
+    store = AdoptionStore(spark, str(tmp_path))
+    for load in loads:
+        store.merge(frame(spark, FEATURE_EVENTS, load))
+        assert len(store.history.folders()) <= 2
+    built = weekly_adoption(frame(spark, FEATURE_EVENTS, sum(loads, [])))
+    assert_same_rows(store.table.read(), rows_of(built))
 
 
 def test_the_next_merge_completes_one_that_stopped(spark, tmp_path):
@@ -120,6 +137,37 @@ def test_activity_loaded_before_its_member_counts_once(spark, tmp_path):
     for _ in range(2):
         store.merge(*load)
         assert rows_of(store.table.read()) == [("pro", None, day(0), 2, 2, 1, 0, 1.0, 0.5, 0.0)]
+        assert store.history.read().count() == 5
+
+
+def test_an_erased_member_is_in_no_file_and_merges_go_on(spark, tmp_path):
+    adoption, cohorts = AdoptionStore(spark, str(tmp_path)), CohortStore(spark, str(tmp_path))
+    events = [(1, day(0), "a"), (1, day(0), "only theirs"), (2, day(0), "a")]
+    listings = [(member, "pro", None, day(0)) for member in (1, 2)]
+    adoption.merge(frame(spark, FEATURE_EVENTS, events))
+    cohorts.merge(frame(spark, MEMBERS, listings), frame(spark, DAILY_METRICS, [(1, day(7))]))
+    requests = frame(spark, ERASURE_REQUESTS, [(1,), (None,)])
+    with mock.patch.object(AdoptionStore, "_counted", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            erase_members(adoption, cohorts, requests)
+
+    assert erase_members(adoption, cohorts, requests).folders_to_delete == []
+    adoption.merge(frame(spark, FEATURE_EVENTS, [(2, day(-7), "a")]))
+
+    stored = (pq.read_table(path).to_pydict() for path in tmp_path.rglob("*.parquet"))
+    assert {member for columns in stored for member in columns.get("member_id", [])} == {2}
+    assert_same_rows(adoption.table.read(), [(day(-7), "a", 1, 1, 0), (day(0), "a", 1, 0, 1)])
+    assert rows_of(cohorts.table.read().select("cohort_size", "active_d7")) == [(1, 0)]
+
+
+def test_erasure_names_the_folders_of_earlier_runs_and_leaves_them(spark, tmp_path):
+    earlier_run = AdoptionStore(spark, str(tmp_path))
+    earlier_run.merge(frame(spark, FEATURE_EVENTS, [(1, day(0), "a")]))
+    (folder,) = earlier_run.history.folders()
+
+    later_run = AdoptionStore(spark, str(tmp_path))
+    assert later_run.erase(frame(spark, ERASURE_REQUESTS, [(1,)])) == [folder]
+    assert Path(folder).exists() and later_run.table.read().isEmpty()
 
 
 def test_member_loads_may_repeat_and_come_in_any_order(spark, awkward_source, tmp_path):
@@ -133,17 +181,31 @@ def test_member_loads_may_repeat_and_come_in_any_order(spark, awkward_source, tm
 def test_a_backfill_changes_only_its_weeks_and_can_be_repeated(spark, tmp_path):
     stale = [(1, day(7), "a"), (1, day(7), "withdrawn"), (1, day(21), "a"), (1, None, "a")]
     corrected = [(1, day(0), "a"), (1, day(7), "a"), (2, day(20), "a"), (2, day(21), "a")]
-    table = adoption_table(spark, str(tmp_path))
-    table.replace(weekly_adoption(frame(spark, FEATURE_EVENTS, stale)))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish(weekly_adoption(frame(spark, FEATURE_EVENTS, stale)), ADOPTION_TABLE)
     rebuilt = [(day(7), "a", 1, 0, 1), (day(14), "a", 1, 1, 0)]
+    expected = [*rebuilt, (day(21), "a", 1, 0, 1), (None, "a", 1, 0, 0)]
 
     for _ in range(2):
-        backfill_weeks(table, frame(spark, FEATURE_EVENTS, corrected), day(7), day(14))
-        assert_same_rows(table.read(), [*rebuilt, (day(21), "a", 1, 0, 1), (None, "a", 1, 0, 0)])
+        backfill_adoption(warehouse, frame(spark, FEATURE_EVENTS, corrected), day(7), day(14))
+        assert_same_rows(warehouse.read(ADOPTION_TABLE), expected)
+
+
+def test_a_cohort_backfill_removes_cohorts_that_are_gone(spark, tmp_path):
+    stale = frame(spark, MEMBERS, [(1, "typo", None, day(6)), (2, "pro", None, day(7))])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish(retention_cohorts(stale, frame(spark, DAILY_METRICS, [])), COHORT_TABLE)
+    corrected = frame(spark, MEMBERS, [(1, "free", None, day(6))])
+    activity = frame(spark, DAILY_METRICS, [(1, day(98)), (2, day(98))])
+
+    backfill_cohorts(warehouse, corrected, activity, day(0), day(0))
+
+    cohorts = warehouse.read(COHORT_TABLE).select("plan_type", "active_d90")
+    assert_same_rows(cohorts, [("free", 1), ("pro", 0)])
 
 
 @pytest.mark.parametrize(("first", "last"), [(1, 7), (0, 8), (7, 0)])
 def test_a_backfill_takes_two_mondays_in_order(spark, tmp_path, first, last):
-    table, events = adoption_table(spark, str(tmp_path)), frame(spark, FEATURE_EVENTS, [])
+    warehouse, events = Warehouse(spark, str(tmp_path)), frame(spark, FEATURE_EVENTS, [])
     with pytest.raises(ValueError, match="Mondays"):
-        backfill_weeks(table, events, day(first), day(last))
+        backfill_adoption(warehouse, events, day(first), day(last))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from usagemill.storage.catalog import publish_table
+from usagemill.storage.commit_log import NO_VERSION, ConcurrentWriteError
 from usagemill.storage.journal import Journal, read_journals
-from usagemill.storage.versioned import NO_VERSION, VersionedTable
+from usagemill.storage.versioned import VersionedTable
+from usagemill.storage.warehouse import NotPublishedError, Warehouse
 from usagemill.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -54,6 +56,30 @@ def test_publishing_leaves_a_managed_table_alone(spark):
     assert spark.table("default.owned_by_others").count() == 3
 
 
+def test_a_warehouse_table_outlasts_a_stopped_rebuild_with_other_columns(spark, tmp_path):
+    with pytest.raises(NotPublishedError):
+        Warehouse(spark, str(tmp_path)).read("totals")
+    Warehouse(spark, str(tmp_path)).publish(spark.range(1), "totals")
+    with pytest.raises(Exception, match="cut short"):
+        Warehouse(spark, str(tmp_path)).publish(failing_halfway(spark), "totals")
+
+    assert rows_of(Warehouse(spark.newSession(), str(tmp_path)).read("totals")) == [(0,)]
+
+
+def test_of_two_writers_of_one_version_the_later_fails(spark, table, tmp_path):
+    table.append(counts(spark, ("a", 1)))
+    with mock.patch.object(VersionedTable, "version", return_value=NO_VERSION):
+        with pytest.raises(ConcurrentWriteError):
+            table.append(counts(spark, ("a", 2)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        warehouse.publish(spark.range(1), "totals")
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.publish(spark.range(2), "totals", replacing=0)
+
+
 def test_upserts_replace_all_rows_of_their_keys(spark, table):
     assert (table.version(), rows_of(table.read())) == (NO_VERSION, [])
     table.upsert(counts(spark, ("a", 1), ("a", 2), (None, 3), ("b", 4)))

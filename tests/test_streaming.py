@@ -16,7 +16,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_row
 from tests.tables import arrow_table, day, frame
 from usagemill.definitions import definition
 from usagemill.export.rehearsals import Rehearsal, outage_after
-from usagemill.sources.event_csv import read_text_stream
+from usagemill.sources.event_csv import HiddenFileError
 from usagemill.sources.raw import parquet_path, read_raw, read_raw_stream
 from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS, SESSIONS, RawTable
 from usagemill.storage.versioned import VersionedTable
@@ -97,6 +97,19 @@ def test_cohorts_exist_before_any_activity_arrives(spark, stream_of, store):
     assert rows_of(job.table.read()) == [("pro", None, day(0), 1, 0, 0, 0, 0.0, 0.0, 0.0)]
 
 
+def test_a_run_with_other_members_counts_them_all_again(spark, stream_of, store, tmp_path):
+    activity = stream_of(DAILY_METRICS, [(1, day(7))])
+    listings = [(member, "pro", None, day(0)) for member in (1, 2, 3)]
+    retention_job(activity, frame(spark, MEMBERS, listings[:1]), store).catch_up(PARTITIONS)
+    later = arrow_table(DAILY_METRICS, [(2, day(7))])
+    pq.write_table(later, tmp_path / DAILY_METRICS.name / "later.parquet")
+
+    job = retention_job(activity, frame(spark, MEMBERS, listings), store)
+    job.catch_up(PARTITIONS)
+
+    assert rows_of(job.table.read().select("cohort_size", "active_d7")) == [(3, 2)]
+
+
 def test_first_use_counts_every_row_once(stream_of, store):
     events = stream_of(
         FEATURE_EVENTS,
@@ -213,7 +226,7 @@ def test_csv_files_are_ingested_once_each(spark, tmp_path, store):
     inbox.mkdir()
     for name, content in files.items():
         (inbox / name).write_text(content)
-    job = csv_ingest_job(read_text_stream(spark, str(inbox), max_files=1), store)
+    job = csv_ingest_job(spark, str(inbox), store, max_files=1)
     run_with_a_crash(job)
 
     assert_same_rows(
@@ -223,6 +236,36 @@ def test_csv_files_are_ingested_once_each(spark, tmp_path, store):
     assert rows_of(quarantine_table(spark, store).read()) == [("b.csv", 2, '"broken', "malformed")]
 
 
+def test_a_csv_file_that_spark_would_skip_stops_the_stream(spark, tmp_path, store):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = csv_ingest_job(spark, str(inbox), store)
+    for name in ("_catchup.csv", "monday.csv"):
+        (inbox / name).write_text("member_id,event_date,feature,event_name\n")
+
+    with pytest.raises(StreamingQueryException, match="rename: _catchup.csv"):
+        job.catch_up(PARTITIONS)
+    with pytest.raises(HiddenFileError):
+        csv_ingest_job(spark, str(inbox), store)
+
+
+def test_state_has_the_sessions_number_of_partitions(spark, stream_of, store):
+    job = first_use_job(stream_of(FEATURE_EVENTS, [(1, day(0), "a")]), store)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        job.catch_up()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(list(Path(store, "progress", "state", "0").glob("[0-9]*"))) == 3
+
+
+def test_a_streaming_export_cannot_go_on_after_a_refusal(spark, stream_of):
+    rehearsal = Rehearsal(spark)
+    going_on = replace(rehearsal.delivery(), options=rehearsal.receiver.options(stop_on_failure=False))
+    with pytest.raises(ValueError, match="must stop"):
+        export_job(stream_of(FEATURE_EVENTS), going_on)
+
+
 def test_each_id_is_sent_once_despite_a_refusal_and_a_crash(spark, awkward_source, stream_of):
     events = stream_of(FEATURE_EVENTS, *shuffled_thirds(awkward_source, FEATURE_EVENTS))
     rehearsal = Rehearsal(spark)

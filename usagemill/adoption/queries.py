@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagemill.adoption import journeys, pairs, rollups, segments, trends, weekly
+from usagemill.adoption import journeys, pairs, revisions, rollups, segments, trends, weekly
 from usagemill.functions.columns import joined_key
 from usagemill.sources.raw import load_span, read_raw
 from usagemill.sources.schemas import FEATURE_EVENTS, MEMBERS, SUBSCRIPTIONS
@@ -149,3 +149,8 @@ def adoption_order(spark: SparkSession, source: str) -> DataFrame:
 
 def _adoption(spark: SparkSession, source: str) -> DataFrame:
     return weekly.weekly_adoption(read_raw(spark, source, FEATURE_EVENTS))
+
+
+def adoption_revision_history(spark: SparkSession, source: str) -> DataFrame:
+    """What every past weekly build reported, which explains why a quoted figure has changed."""
+    return revisions.revision_history(read_raw(spark, source, FEATURE_EVENTS))

@@ -59,10 +59,15 @@ def use_week_masks(events: DataFrame) -> DataFrame:
 
 def expand_weeks(masks: DataFrame) -> DataFrame:
     """One row per `week_start` in `use_week_masks`, with the `first_week` of member and feature."""
+    first_week = F.min("earliest").over(Window.partitionBy(*MEMBER_FEATURE))
+    return masked_weeks(masks.withColumn("first_week", first_week))
+
+
+def masked_weeks(masks: DataFrame) -> DataFrame:
+    """One row per `week_start` in each mask."""
     week = F.col("week_start")
     return (
-        masks.withColumn("first_week", F.min("earliest").over(Window.partitionBy(*MEMBER_FEATURE)))
-        .withColumn("week_start", F.explode_outer(date_range("earliest", "latest", step=7)))
+        masks.withColumn("week_start", F.explode_outer(date_range("earliest", "latest", step=7)))
         .withColumn("week_start", F.date_from_unix_date(week))
         .where(week.isNull() | (F.col("weeks").bitwiseAND(day_bit(week)) != 0))
         .drop("weeks", "earliest", "latest")
@@ -112,32 +117,6 @@ def weekly_adoption(events: DataFrame) -> DataFrame:
     return count_users(expand_weeks(use_week_masks(events)))
 
 
-def adoption_changes(weeks: DataFrame) -> DataFrame:
-    """How newly learned weeks of use change the counts of the adoption table.
-
-    `weeks` has one row for every `week_start` of the members and features concerned, with
-    `is_fresh` true where the table does not reflect it yet. A fresh week before the known first one
-    moves the adoption back, which turns a new adopter of the later week into a repeat user.
-    """
-    week, is_known = F.col("week_start"), ~F.col("is_fresh")
-    history = Window.partitionBy(*MEMBER_FEATURE)
-    now, before = F.col("first_week"), F.when(is_known, F.col("known_first_week"))
-    return (
-        weeks.select(
-            "*",
-            F.min(week).over(history).alias("first_week"),
-            F.min(F.when(is_known, week)).over(history).alias("known_first_week"),
-        )
-        .groupBy(*ADOPTION_KEY)
-        .agg(
-            F.count_if("is_fresh").alias("unique_users"),
-            (F.count_if(now == week) - F.count_if(before == week)).alias("new_adopters"),
-            (F.count_if(now < week) - F.count_if(before < week)).alias("repeat_users"),
-        )
-        .where((F.col("unique_users") != 0) | (F.col("new_adopters") != 0))
-    )
-
-
 def first_use(events: DataFrame) -> DataFrame:
     """Each member's `first_event_date` and `first_week` per feature; null if never dated."""
     return (

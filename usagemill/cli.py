@@ -13,24 +13,30 @@ from usagemill.export.delivery import Delivery, DeliveryError
 from usagemill.export.job import export_csv
 from usagemill.export.sender import DeliveryOptions
 from usagemill.export.transport import HttpTransport, MissingSettingError, api_key_from_environment
-from usagemill.plans.adoption_store import AdoptionStore, adoption_table, backfill_weeks
+from usagemill.plans.adoption_store import AdoptionStore
+from usagemill.plans.backfill import backfill_adoption, backfill_cohorts
 from usagemill.plans.build import run_build
 from usagemill.plans.cohort_store import CohortStore
+from usagemill.plans.erasure import erase_members
 from usagemill.plans.member_store import MemberStore
-from usagemill.plans.report import run_report
+from usagemill.plans.report import published_summary, run_report
+from usagemill.quality.queries import stage_clean_sources
 from usagemill.registry import all_queries
 from usagemill.session import create_session
-from usagemill.sources.event_csv import read_text_stream
+from usagemill.sources.event_csv import HiddenFileError
 from usagemill.sources.raw import parquet_path, read_raw, read_raw_stream, resolve_source
 from usagemill.sources.schemas import (
     DAILY_METRICS,
+    ERASURE_REQUESTS,
     FEATURE_EVENTS,
     MEMBERS,
     SESSIONS,
     MissingColumnError,
     RawTable,
 )
-from usagemill.storage.catalog import DEFAULT_SCHEMA
+from usagemill.storage.catalog import DEFAULT_SCHEMA, schema_warehouse
+from usagemill.storage.commit_log import NO_VERSION, ConcurrentWriteError
+from usagemill.storage.warehouse import NotPublishedError
 from usagemill.storage.workspace import FolderInUseError, claim_folder
 from usagemill.streaming.adoption import activation_job, adoption_job, first_use_job
 from usagemill.streaming.closed_weeks import closed_weeks_job
@@ -54,6 +60,17 @@ _ONE_TABLE_STREAMS = {
 }
 _STREAMS = (*_ONE_TABLE_STREAMS, "retention", "activation", "csv-ingest", "export")
 
+# What a user can put right, and so is reported without a traceback.
+_EXPECTED_ERRORS = (
+    ConcurrentWriteError,
+    DeliveryError,
+    FolderInUseError,
+    HiddenFileError,
+    MissingColumnError,
+    MissingSettingError,
+    NotPublishedError,
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -63,18 +80,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options)
-    except (DeliveryError, FolderInUseError, MissingColumnError, MissingSettingError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return FAILURE
 
 
 def _build(options: argparse.Namespace) -> int:
     """Store both fact tables and check them."""
-    result = run_build(create_session(), options.source, options.schema)
+    result = run_build(create_session(), options.source, options.schema, options.warehouse)
     _print(result.checks)
     return SUCCESS if result.succeeded else FAILURE
 
 
+def _summary(options: argparse.Namespace) -> int:
+    """Print a summary of the published fact tables."""
+    warehouse = schema_warehouse(create_session(), options.schema, options.warehouse)
+    for row in published_summary(warehouse).dropna().orderBy("line_no").collect():
+        print(row.line)
+    return SUCCESS
+
+
+def _stage(options: argparse.Namespace) -> int:
+    """Publish clean copies of the raw tables, and a quarantine of the other rows."""
+    counts = stage_clean_sources(create_session(), options.source, options.location)
+    _print(counts.groupBy("source", "status").sum("n_rows").orderBy("source", "status"))
+    return SUCCESS
+
+
 def _report(options: argparse.Namespace) -> int:
     """Print the usage summary and write the data behind its charts."""
     _print(run_report(create_session(), options.source, options.folder))
@@ -88,8 +120,10 @@ def _export(options: argparse.Namespace) -> int:
         options.location,
         options.dry_run,
         state_folder=options.store,
-        options=_delivery_options(options),
+        options=_delivery_options(options, stop_on_failure=not options.keep_going),
     )
+    if options.output:
+        result.write.parquet(options.output)
     if options.dry_run:
         _print(result.orderBy(F.desc("n_invalid"), "file_name"))
         return SUCCESS
@@ -111,12 +145,31 @@ def _merge(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
-def _backfill(options: argparse.Namespace) -> int:
-    """Rebuild a range of weeks in a stored adoption table."""
+def _erase(options: argparse.Namespace) -> int:
+    """Take the members in the source's erasure requests out of a store of merged tables."""
     spark = create_session()
-    table = adoption_table(spark, claim_folder(spark, options.store, "backfill"))
-    events = read_raw(spark, options.source, FEATURE_EVENTS)
-    backfill_weeks(table, events, options.first_week, options.last_week)
+    requests = read_raw(spark, options.source, ERASURE_REQUESTS)
+    adoption, cohorts = AdoptionStore(spark, options.store), CohortStore(spark, options.store)
+    if adoption.history.version() == NO_VERSION:
+        raise NotPublishedError(f"Nothing has been merged into {options.store}")
+    members = MemberStore(spark, claim_folder(spark, options.store, "merge"))
+    leftovers = erase_members(adoption, cohorts, requests).folders_to_delete
+    leftovers += members.erase(requests)
+    if leftovers:
+        logger.error("The tables are corrected. To finish, delete the unused folders listed here.")
+        print(*leftovers, sep="\n")
+    return FAILURE if leftovers else SUCCESS
+
+
+def _backfill(options: argparse.Namespace) -> int:
+    """Rebuild a range of weeks in a published fact table."""
+    spark, weeks = create_session(), (options.first_week, options.last_week)
+    warehouse = schema_warehouse(spark, options.schema, options.warehouse)
+    if options.table == "adoption":
+        backfill_adoption(warehouse, read_raw(spark, options.source, FEATURE_EVENTS), *weeks)
+    else:
+        raw = (read_raw(spark, options.source, table) for table in (MEMBERS, DAILY_METRICS))
+        backfill_cohorts(warehouse, *raw, *weeks)
     return SUCCESS
 
 
@@ -157,7 +210,7 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
         case "activation":
             return activation_job(stream(MEMBERS), stream(FEATURE_EVENTS), store)
         case "csv-ingest":
-            return csv_ingest_job(read_text_stream(spark, source, options.max_files), store)
+            return csv_ingest_job(spark, source, store, options.max_files)
         case "export":
             receiver = HttpTransport.from_environment(), api_key_from_environment()
             delivery = Delivery(spark, store, *receiver, _delivery_options(options))
@@ -167,12 +220,12 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
             return job(stream(table), store)
 
 
-def _delivery_options(options: argparse.Namespace) -> DeliveryOptions:
+def _delivery_options(options: argparse.Namespace, stop_on_failure: bool = True) -> DeliveryOptions:
     return DeliveryOptions(
         senders=options.senders,
         pause_seconds=options.pause,
         max_attempts=options.attempts,
-        stop_on_failure=not options.keep_going,
+        stop_on_failure=stop_on_failure,
     )
 
 
@@ -191,9 +244,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     source, store, delivery = _source_arguments(), _store_arguments(), _delivery_arguments()
+    warehouse = _warehouse_arguments()
+
+    command(_build, source, warehouse)
+    command(_summary, warehouse)
 
-    add = command(_build, source)
-    add("--schema", default=DEFAULT_SCHEMA, help="catalog schema for the tables")
+    add = command(_stage, source)
+    add("location", help="folder for the tables; read them as the source warehouse:<location>")
 
     add = command(_report, source)
     add("--folder", help="folder for the chart data")
@@ -202,10 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     add("location", help="a CSV file, a folder of them, or a .parquet archive of their lines")
     add("--dry-run", action="store_true", help="validate the files and send nothing")
     add("--store", help="folder for receipts and rejected records; reuse it to resume")
+    add("--keep-going", action="store_true", help="keep refused batches for later and go on")
+    add("--output", help="write all receipts, or the whole dry-run report, into this new folder")
 
     command(_merge, source, store)
+    command(_erase, source, store)
 
-    add = command(_backfill, source, store)
+    add = command(_backfill, source, warehouse)
+    add("--table", choices=("adoption", "retention"), default="adoption")
     add("first_week", type=date.fromisoformat, help="Monday of the first week")
     add("last_week", type=date.fromisoformat, help="Monday of the last week")
 
@@ -213,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=_STREAMS)
     add("--every", help="keep running at this interval, such as '5 minutes'")
     add("--max-files", type=int, help="most files per micro-batch")
-    add("--partitions", type=int, help="state partitions, fixed by the first run; one per core")
+    add("--partitions", type=int, help="state partitions, fixed by the first run")
 
     add = command(_query, source)
     add("name", choices=all_queries(), metavar="name")
@@ -229,6 +290,13 @@ def _source_arguments() -> argparse.ArgumentParser:
     return shared
 
 
+def _warehouse_arguments() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the tables")
+    shared.add_argument("--warehouse", help="lasting folder of the tables; default: the schema's")
+    return shared
+
+
 def _store_arguments() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--store", required=True, help="this job's own folder for tables and state")
@@ -241,5 +309,4 @@ def _delivery_arguments() -> argparse.ArgumentParser:
     add("--senders", type=int, default=default.senders, help="parallel connections")
     add("--pause", type=float, default=default.pause_seconds, help="seconds between requests")
     add("--attempts", type=int, default=default.max_attempts, help="tries per batch")
-    add("--keep-going", action="store_true", help="keep refused batches for later and go on")
     return shared

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from usagemill.engagement import active_users, activity, sessions
+from usagemill.engagement.around_adoption import activity_around_first_use
 from usagemill.engagement.profile import engagement_profiles
 from usagemill.sources.raw import last_load_date, read_raw
 from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS, SESSIONS
@@ -65,3 +66,10 @@ def member_time_in_app(spark: SparkSession, source: str) -> DataFrame:
 def peak_concurrent_members(spark: SparkSession, source: str) -> DataFrame:
     """The most members in the app at the same moment on each day, and when."""
     return sessions.daily_peaks(read_raw(spark, source, SESSIONS))
+
+
+def activity_around_adoption(spark: SparkSession, source: str) -> DataFrame:
+    """How active members are in the four weeks before and after first using each feature."""
+    events, members = read_raw(spark, source, FEATURE_EVENTS), read_raw(spark, source, MEMBERS)
+    daily_metrics = read_raw(spark, source, DAILY_METRICS)
+    return activity_around_first_use(events, members, daily_metrics, last_load_date(daily_metrics))

@@ -34,6 +34,16 @@ def count_label(count: ColumnOrName) -> Column:
     return F.format_number(count, 0)
 
 
+def left_aligned(text: ColumnOrName, width: int) -> Column:
+    """The text with spaces after it up to `width` code points. A longer one is not cut."""
+    return F.rpad(text, F.greatest(F.length(text), F.lit(width)), " ")
+
+
+def right_aligned(text: ColumnOrName, width: int) -> Column:
+    """The text with spaces before it up to `width` code points. A longer one is not cut."""
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), " ")
+
+
 def _divide(part: ColumnOrName, whole: ColumnOrName, scale: int) -> tuple[Column, Column]:
     """The whole units in `part * scale / whole`, and a number that is 0 if half a unit is left.
 

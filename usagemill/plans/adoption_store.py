@@ -1,26 +1,28 @@
 """Keep a stored adoption table current without rebuilding it."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemill.adoption.weekly import (
     ADOPTION_KEY,
     ADOPTION_SCHEMA,
     MEMBER_FEATURE,
-    adoption_changes,
-    expand_weeks,
+    count_users,
+    masked_weeks,
     use_week_masks,
-    weekly_adoption,
 )
-from usagemill.functions.columns import is_true
-from usagemill.functions.dates import date_literal
+from usagemill.functions.columns import or_zero
+from usagemill.functions.day_bits import week_block
 from usagemill.plans.build import ADOPTION_TABLE
-from usagemill.storage.versioned import NO_VERSION, VERSION, VersionedTable
-from usagemill.storage.workspace import materialize
-
-_WEEKS_SCHEMA = "member_id long, feature string, weeks long, earliest date, latest date"
+from usagemill.plans.history import HistoryStore
+from usagemill.storage.versioned import VersionedTable
+
+# `first_week` is the first use as known when the row was written. If the row moved it back,
+# `displaced_week` is where it was before.
+_WEEKS_SCHEMA = (
+    "member_id long, feature string, weeks long, earliest date, latest date,"
+    " first_week date, displaced_week date"
+)
 
 
 def adoption_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -28,55 +30,59 @@ def adoption_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/{ADOPTION_TABLE}", ADOPTION_SCHEMA, ADOPTION_KEY)
 
 
-class AdoptionStore:
+class AdoptionStore(HistoryStore):
     """An adoption table that loads of events are merged into.
 
     Distinct counts cannot be added up, so the store also keeps every member's weeks of use. A
-    merge consults those, never earlier raw events, and only for the pairs that the load touches.
+    merge consults those, never earlier raw events.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = adoption_table(spark, folder)
-        self._weeks = VersionedTable(spark, f"{folder}/use_weeks", _WEEKS_SCHEMA)
-
-    def merge(self, events: DataFrame) -> None:
-        """Take in a load, late events included. Merging a load again changes no count.
-
-        The table catches up with all weeks stored since its own version, so a merge that stopped
-        between its two writes is completed by the next one.
-        """
-        self._weeks.append(use_week_masks(events))
-        applied = self.table.version()
-        masks = self._weeks.history()
-        if applied != NO_VERSION:
-            masks = masks.join(self._weeks.history(applied), list(MEMBER_FEATURE), "left_semi")
-        weeks = expand_weeks(masks.repartition(*MEMBER_FEATURE))
-        is_fresh = (F.min(VERSION) > applied).alias("is_fresh")
-        changes = adoption_changes(weeks.groupBy(*MEMBER_FEATURE, "week_start").agg(is_fresh))
-        self.table.upsert(self.table.plus(changes), self._weeks.version())
-
-
-def backfill_weeks(
-    table: VersionedTable, events: DataFrame, first_week: date, last_week: date
-) -> None:
-    """Rebuild a range of weeks from all events and leave the table's other weeks alone.
-
-    This is for a table that was built in one go; an `AdoptionStore` corrects its own weeks.
-    """
-    if first_week.weekday() or last_week.weekday() or first_week > last_week:
-        raise ValueError(f"Expected two Mondays in order, not {first_week} and {last_week}")
-    first, last = date_literal(first_week), date_literal(last_week)
-    in_range = is_true(F.col("week_start").between(first, last))
-
-    # Later events cannot matter, and earlier ones only as "before the range". Moving those to one
-    # date shrinks all history to a row per member and feature ahead of the shuffle.
-    relevant = events.where(F.col("event_date") < last + 7)
-    folded = relevant.withColumn("event_date", F.greatest("event_date", first - 1))
-    rebuilt = materialize(weekly_adoption(folded).where(in_range), "rebuilt-weeks")
-
-    stored = table.read()
-    vanished = stored.where(in_range).join(rebuilt, list(ADOPTION_KEY), "left_anti")
-    if vanished.isEmpty():
-        table.upsert(rebuilt)
-    else:
-        table.replace(stored.where(~in_range).unionByName(rebuilt))
+        weeks = VersionedTable(spark, f"{folder}/use_weeks", _WEEKS_SCHEMA)
+        super().__init__(adoption_table(spark, folder), weeks)
+
+    def merge(self, events: DataFrame, version: int | None = None) -> None:
+        """Take in a load, late events included. Merging a load again adds and changes nothing."""
+        # Undated use has no bit of its own, so it gets one here.
+        load = use_week_masks(events).fillna({"weeks": 1})
+        known = self._known(events).select(
+            *MEMBER_FEATURE, F.col("weeks").alias("known_weeks"), F.col("earliest").alias("since")
+        )
+        same_block = week_block("earliest").eqNullSafe(week_block("since"))
+        known_weeks = or_zero(F.bit_or(F.when(same_block, F.col("known_weeks"))))
+        compared = (
+            load.join(known, list(MEMBER_FEATURE), "left")
+            .repartition(*MEMBER_FEATURE)
+            .groupBy(*load.columns)
+            .agg(known_weeks.alias("known_weeks"), F.min("since").alias("known_first"))
+        )
+        new_weeks = F.col("weeks").bitwiseAND(F.bitwise_not("known_weeks"))
+        fresh = compared.withColumn("weeks", new_weeks).where("weeks != 0")
+        self._record(_with_first_week(fresh), version)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        blocks = rows.repartition(*MEMBER_FEATURE).groupBy(*MEMBER_FEATURE, week_block("earliest"))
+        masks = blocks.agg(
+            F.bit_or("weeks").alias("weeks"),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+        )
+        return _with_first_week(masks.withColumn("known_first", F.lit(None).cast("date")))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return count_users(masked_weeks(rows))
+
+    def _adjusted(self, fresh: DataFrame) -> DataFrame:
+        no_longer_new = fresh.where(F.col("displaced_week").isNotNull()).select(
+            "displaced_week", "feature", F.lit(0), F.lit(-1), F.lit(1)
+        )
+        return self.table.plus(self._counted(fresh).union(no_longer_new))
+
+
+def _with_first_week(masks: DataFrame) -> DataFrame:
+    earliest, known_first = F.col("earliest"), F.col("known_first")
+    first_week = F.least(F.min(earliest).over(Window.partitionBy(*MEMBER_FEATURE)), known_first)
+    moves_it_back = (earliest == F.col("first_week")) & (earliest < known_first)
+    return masks.withColumn("first_week", first_week).withColumn(
+        "displaced_week", F.when(moves_it_back, known_first)
+    )

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from usagemill.quality.checks import stacked, table_checks
 from usagemill.retention.cohorts import COHORT_KEY, retention_cohorts
 from usagemill.sources.raw import read_raw
 from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS
-from usagemill.storage.catalog import DEFAULT_SCHEMA, publish_table
+from usagemill.storage.catalog import DEFAULT_SCHEMA, publish_table, schema_warehouse
 
 ADOPTION_TABLE = "fct_feature_adoption"
 COHORT_TABLE = "fct_retention_cohorts"
@@ -41,18 +42,21 @@ def cohorts_from_raw(spark: SparkSession, source: str | None) -> DataFrame:
 
 
 def run_build(
-    spark: SparkSession, source: str | None = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    source: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
+    location: str | None = None,
 ) -> BuildResult:
-    """Replace both fact tables in `schema` and check what was stored.
+    """Replace both fact tables in `schema` and at `location`, and check what was stored.
 
     All sources are validated before anything is written. A failed check marks the build as failed,
     in the result and in table `build_checks`, but leaves the tables in place to be looked at.
     """
     adoption, cohorts = adoption_from_raw(spark, source), cohorts_from_raw(spark, source)
+    warehouse = schema_warehouse(spark, schema, location)
+    publish = partial(publish_table, schema=schema, warehouse=warehouse)
     stored_adoption, stored_cohorts = run_together(
-        spark,
-        lambda: publish_table(adoption, ADOPTION_TABLE, schema),
-        lambda: publish_table(cohorts, COHORT_TABLE, schema),
+        spark, partial(publish, adoption, ADOPTION_TABLE), partial(publish, cohorts, COHORT_TABLE)
     )
     checks = check_fact_tables(stored_adoption, stored_cohorts).toArrow()
     succeeded = all(checks["passed"].to_pylist())
@@ -61,7 +65,7 @@ def run_build(
 
     status = F.lit("succeeded" if succeeded else "failed")
     outcome = spark.createDataFrame(checks).withColumn("build_status", status).coalesce(1)
-    return BuildResult(publish_table(outcome, CHECKS_TABLE, schema).drop("build_status"), succeeded)
+    return BuildResult(publish(outcome, CHECKS_TABLE).drop("build_status"), succeeded)
 
 
 def check_fact_tables(adoption: DataFrame, cohorts: DataFrame) -> DataFrame:

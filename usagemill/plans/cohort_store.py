@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemill.members import LISTING
-from usagemill.parallel import run_together
 from usagemill.plans.build import COHORT_TABLE
+from usagemill.plans.history import HistoryStore, new_bits
 from usagemill.retention.cohorts import (
     COHORT_COUNTS,
     COHORT_KEY,
@@ -15,7 +15,14 @@ from usagemill.retention.cohorts import (
     with_rates,
 )
 from usagemill.retention.windows import activity_masks
-from usagemill.storage.versioned import NO_VERSION, VERSION, VersionedTable
+from usagemill.storage.versioned import VersionedTable
+
+# A row holds either a member's active `days` in a `block`, or a listing, with no block and one bit.
+_HISTORY_SCHEMA = (
+    "member_id long, plan_type string, acquisition_channel string, signup_date date,"
+    " block int, days long"
+)
+_HISTORY_KEY = (*LISTING, "block")
 
 
 def cohort_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -23,57 +30,38 @@ def cohort_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/{COHORT_TABLE}", COHORT_SCHEMA, COHORT_KEY)
 
 
-class CohortStore:
+class CohortStore(HistoryStore):
     """A cohort table that loads of members and activity are merged into.
 
     The store also keeps all listings and everyone's active days, listed or not, because a listing
-    may arrive after its member's activity. A merge recounts only the members that a load touches,
-    with and without the load, and adds the difference to their cohorts.
+    may arrive after its member's activity. A merge recounts only the members about whom a load
+    says something new, with and without it, and adds the difference to their cohorts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = cohort_table(spark, folder)
-        self._listings = VersionedTable(
-            spark,
-            f"{folder}/listings",
-            "member_id long, plan_type string, acquisition_channel string, signup_date date",
-        )
-        self._activity = VersionedTable(
-            spark, f"{folder}/activity", "member_id long, block int, days long"
-        )
+        history = VersionedTable(spark, f"{folder}/member_activity", _HISTORY_SCHEMA)
+        super().__init__(cohort_table(spark, folder), history)
 
     def merge(self, members: DataFrame, daily_metrics: DataFrame) -> None:
-        """Take in a load of each table. Merging a load again changes no count.
+        """Take in a load of each table. Merging a load again adds and changes nothing."""
+        listings = members.select(*LISTING, F.lit(1).alias("days"))
+        load = listings.unionByName(activity_masks(daily_metrics), allowMissingColumns=True)
+        known = self._known(daily_metrics.select("member_id").union(members.select("member_id")))
+        self._record(new_bits(load, known, _HISTORY_KEY, "days"))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_HISTORY_KEY).agg(F.bit_or("days").alias("days"))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return with_rates(_counts(rows))
 
-        The table catches up with everything stored since its own version, so a merge that stopped
-        between its writes is completed by running it again.
-        """
-        version = max(self._listings.version(), self._activity.version()) + 1
-        run_together(
-            self.table.spark,
-            lambda: self._listings.append(members.select(*LISTING).distinct(), version),
-            lambda: self._activity.append(activity_masks(daily_metrics), version),
-        )
-        changes = self._changes_after(self.table.version())
-        self.table.upsert(with_rates(self.table.plus(changes)), version)
+    def _adjusted(self, fresh: DataFrame) -> DataFrame:
+        known = self._known(fresh, self.table.version()).join(fresh, "member_id", "left_semi")
+        before = _counts(known).withColumns({name: -F.col(name) for name in COHORT_COUNTS})
+        after = _counts(known.unionByName(fresh.select(known.columns)))
+        return with_rates(self.table.plus(after.unionByName(before)))
 
-    def _changes_after(self, applied: int) -> DataFrame:
-        listings, activity = self._listings.history(), self._activity.history()
-        if applied == NO_VERSION:
-            return count_active(cohort_flags(listings, activity))
 
-        fresh_listings = self._listings.history(applied)
-        fresh_activity = self._activity.history(applied)
-        touched = fresh_listings.select("member_id").union(fresh_activity.select("member_id"))
-        known_listings, known_activity = (
-            rows.where(F.col(VERSION) <= applied).join(touched, "member_id", "left_semi")
-            for rows in (listings, activity)
-        )
-        before = count_active(cohort_flags(known_listings, known_activity))
-        after = count_active(
-            cohort_flags(
-                known_listings.unionByName(fresh_listings),
-                known_activity.unionByName(fresh_activity),
-            )
-        )
-        return after.unionByName(before.withColumns({name: -F.col(name) for name in COHORT_COUNTS}))
+def _counts(history: DataFrame) -> DataFrame:
+    activity = history.where("block IS NOT NULL").select("member_id", "block", "days")
+    return count_active(cohort_flags(history.where("block IS NULL"), activity))

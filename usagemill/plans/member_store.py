@@ -31,6 +31,11 @@ class MemberStore:
         stored = self.table.history().select(*self.table.columns)
         self.table.upsert(_latest(stored.join(load, "member_id", "left_semi").unionByName(load)))
 
+    def erase(self, members: DataFrame) -> list[str]:
+        """Forget these members, and return the folders of earlier runs that may still hold them."""
+        self.table.replace(self.table.read().join(members, "member_id", "left_anti"))
+        return self.table.remove_own_superseded()
+
 
 def _latest(listings: DataFrame) -> DataFrame:
     return (

@@ -3,20 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from usagemill.adoption.rollups import with_stickiness
 from usagemill.adoption.weekly import ADOPTION_COUNTS, weekly_adoption
-from usagemill.functions.columns import is_true
-from usagemill.functions.dates import date_literal
+from usagemill.parallel import run_together
 from usagemill.plans import build, loads, report
-from usagemill.plans.adoption_store import AdoptionStore, adoption_table, backfill_weeks
+from usagemill.plans.adoption_store import AdoptionStore
+from usagemill.plans.backfill import backfill_adoption, backfill_cohorts, in_weeks
 from usagemill.plans.cohort_store import CohortStore
+from usagemill.plans.erasure import erase_members
 from usagemill.plans.member_store import MemberStore
-from usagemill.retention.cohorts import COHORT_COUNTS
+from usagemill.retention.cohorts import COHORT_COUNTS, retention_cohorts
 from usagemill.sources.raw import last_load_date, read_raw
-from usagemill.sources.schemas import DAILY_METRICS, FEATURE_EVENTS, MEMBERS
-from usagemill.storage.catalog import DEFAULT_SCHEMA, publish_table
+from usagemill.sources.schemas import DAILY_METRICS, ERASURE_REQUESTS, FEATURE_EVENTS, MEMBERS
+from usagemill.storage.catalog import DEFAULT_SCHEMA, publish_table, schema_warehouse
+from usagemill.storage.warehouse import Warehouse
 from usagemill.storage.workspace import new_folder
 
 
@@ -96,11 +97,48 @@ def adoption_backfill_weeks(
     """Store the adoption table as it stood before `stale_from`, then rebuild a range of weeks."""
     events = read_raw(spark, source, FEATURE_EVENTS)
     loaded_in_time, _ = loads.split_at(events, stale_from)
-    table = adoption_table(spark, new_folder(spark, "backfill"))
-    table.replace(weekly_adoption(loaded_in_time))
-    backfill_weeks(table, events, first_week, last_week)
-    in_range = F.col("week_start").between(date_literal(first_week), date_literal(last_week))
-    return table.read().withColumn("rebuilt", is_true(in_range))
+    warehouse = Warehouse(spark, new_folder(spark, "backfill"))
+    warehouse.publish(weekly_adoption(loaded_in_time), build.ADOPTION_TABLE)
+    backfill_adoption(warehouse, events, first_week, last_week)
+    rebuilt = in_weeks("week_start", first_week, last_week)
+    return warehouse.read(build.ADOPTION_TABLE).withColumn("rebuilt", rebuilt)
+
+
+def retention_backfill_cohorts(
+    spark: SparkSession,
+    source: str,
+    first_week: date = date(2024, 11, 4),
+    last_week: date = date(2025, 1, 27),
+    stale_from: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Store the cohort table as it stood before `stale_from`, then rebuild some signup weeks."""
+    raw = read_raw(spark, source, MEMBERS), read_raw(spark, source, DAILY_METRICS)
+    loaded_in_time = (loads.split_at(rows, stale_from)[0] for rows in raw)
+    warehouse = Warehouse(spark, new_folder(spark, "backfill"))
+    warehouse.publish(retention_cohorts(*loaded_in_time), build.COHORT_TABLE)
+    backfill_cohorts(warehouse, *raw, first_week, last_week)
+    rebuilt = in_weeks("cohort_week", first_week, last_week)
+    return warehouse.read(build.COHORT_TABLE).withColumn("rebuilt", rebuilt)
+
+
+def warehouse_publish_and_report(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
+    """Publish both fact tables at a lasting location, and summarise them as a later reader would."""
+    build.run_build(spark, source, location=location)
+    return report.published_summary(schema_warehouse(spark, location=location))
+
+
+def member_erasure(spark: SparkSession, source: str) -> DataFrame:
+    """Store both fact tables from all rows, then erase the members who asked for it."""
+    folder = new_folder(spark, "erasure")
+    adoption, cohorts = AdoptionStore(spark, folder), CohortStore(spark, folder)
+    events, members, activity, requests = (
+        read_raw(spark, source, table)
+        for table in (FEATURE_EVENTS, MEMBERS, DAILY_METRICS, ERASURE_REQUESTS)
+    )
+    run_together(spark, lambda: adoption.merge(events), lambda: cohorts.merge(members, activity))
+    return erase_members(adoption, cohorts, requests).tables
 
 
 def members_latest_upsert(spark: SparkSession, source: str) -> DataFrame:

@@ -4,18 +4,19 @@ import io
 from functools import partial
 
 from pyarrow import csv
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagemill.adoption.rollups import most_used_features, most_used_series, new_against_repeat
-from usagemill.functions.ratios import count_label, percent_label
+from usagemill.functions.ratios import count_label, left_aligned, percent_label, right_aligned
 from usagemill.parallel import run_together
 from usagemill.plans.build import ADOPTION_TABLE, COHORT_TABLE, adoption_from_raw, cohorts_from_raw
 from usagemill.quality.checks import stacked
 from usagemill.retention.rollups import heatmap_cells, plan_curves, pooled
 from usagemill.retention.windows import WINDOWS
 from usagemill.storage import files
-from usagemill.storage.workspace import materialize, shared_folder
+from usagemill.storage.warehouse import Warehouse
+from usagemill.storage.workspace import materialize
 
 
 def run_report(
@@ -25,9 +26,9 @@ def run_report(
 
     Both fact tables are computed afresh from the raw tables, once, and everything else is derived
     from them. A rerun replaces the files. Without `source`, the environment's or the default one is
-    read; without `folder`, the files go to `report` in the shared folder.
+    read; without `folder`, the files go to `report` in `spark.sql.warehouse.dir`.
     """
-    folder = folder or f"{shared_folder(spark)}/report"
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/report"
     adoption, cohorts = run_together(
         spark,
         partial(materialize, adoption_from_raw(spark, source), ADOPTION_TABLE),
@@ -82,6 +83,22 @@ def summary(adoption: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
+def published_summary(warehouse: Warehouse) -> DataFrame:
+    """The summary of the published fact tables as at most ten aligned lines of text."""
+    section, item, label = F.col("section"), F.col("item"), F.col("label")
+    indent, gap = F.lit(" " * 4), F.lit(" " * 2)
+    is_size, is_feature = section == "rows", section == "top_feature"
+    line = (
+        F.when(is_size, F.concat(gap, label, F.lit(" rows")))
+        .when(is_feature, F.concat(indent, left_aligned(item, 30), gap, right_aligned(label, 6)))
+        .otherwise(F.concat(indent, left_aligned(F.concat(item, F.lit(":")), 5), label))
+    )
+    is_on_cohorts = ~is_feature & (item != ADOPTION_TABLE)
+    line_no = F.row_number().over(Window.orderBy(is_on_cohorts, ~is_size, "item_no"))
+    items = summary(warehouse.read(ADOPTION_TABLE), warehouse.read(COHORT_TABLE))
+    return items.select(line_no.alias("line_no"), line.alias("line"))
+
+
 def _item(number: Column, name: Column, value: Column, label: Column) -> Column:
     return F.struct(
         number.alias("item_no"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemill.quality import audits, checks
+from usagemill.quality import audits, checks, staging
 from usagemill.sources.raw import read_raw
 from usagemill.sources.schemas import (
     CHANNELS,
@@ -16,6 +16,9 @@ from usagemill.sources.schemas import (
     SUBSCRIPTIONS,
     RawTable,
 )
+from usagemill.storage.catalog import schema_warehouse
+
+STAGED_SCHEMA = "staged"
 
 # Each table should hold one row per member and, where one is named, per value of this date.
 _KEY_DATES = {MEMBERS: None, DAILY_METRICS: "metric_date", SUBSCRIPTIONS: "start_date"}
@@ -74,5 +77,11 @@ def source_lateness(spark: SparkSession, source: str) -> DataFrame:
     return audits.lateness(_read(spark, source, FEATURE_EVENTS, DAILY_METRICS, MEMBERS))
 
 
+def stage_clean_sources(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Publish clean copies of the three main raw tables, and count what was kept and set aside."""
+    raw = _read(spark, source, *staging.NEEDED)
+    return staging.stage_sources(raw, schema_warehouse(spark, STAGED_SCHEMA, location))
+
+
 def _read(spark: SparkSession, source: str, *tables: RawTable) -> dict[RawTable, DataFrame]:
     return {table: read_raw(spark, source, table) for table in tables}

@@ -1,21 +1,30 @@
-"""Find the queries of all packages by name."""
+"""Find the usage queries by name."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import usagemill
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "adoption",
+    "engagement",
+    "estimates",
+    "export",
+    "learning",
+    "plans",
+    "quality",
+    "retention",
+    "sources",
+    "subscriptions",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every `queries` module. Each takes a session and a source."""
-    found = pkgutil.walk_packages(usagemill.__path__, f"{usagemill.__name__}.")
-    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
+    """The public functions of each package's `queries`. Each takes a session and a source."""
+    modules = [import_module(f"usagemill.{package}.queries") for package in _PACKAGES]
     return {
         name: function
         for module in modules

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import all_present, or_zero
-from usagemill.functions.ratios import count_label, percent_label
+from usagemill.functions.ratios import count_label, left_aligned, percent_label, right_aligned
 from usagemill.members import SEGMENT
 from usagemill.retention.cohorts import COHORT_COUNTS, with_rates
 from usagemill.retention.windows import WINDOWS
@@ -83,12 +83,12 @@ def plan_curves(cohorts: DataFrame, plans: Sequence[str] = PLANS) -> DataFrame:
 
 
 def cohort_labels(cohorts: DataFrame) -> DataFrame:
-    """Every cohort's figures as the text that a report prints."""
+    """Every cohort's figures as the text that a report prints, padded to line up."""
     return cohorts.select(
         *SEGMENT,
         F.col("cohort_week").cast("string").alias("week_label"),
-        F.initcap("plan_type").alias("plan_label"),
-        count_label("cohort_size").alias("size_label"),
+        left_aligned(F.initcap("plan_type"), 10).alias("plan_label"),
+        right_aligned(count_label("cohort_size"), 6).alias("size_label"),
         *(
             percent_label(window.active, "cohort_size", places=1).alias(f"d{window.day}_label")
             for window in WINDOWS

@@ -4,6 +4,7 @@ A source is one of:
 
 - a folder that holds `<table>.parquet` for each table,
 - `catalog:<schema>`, for tables in Spark's catalog,
+- `warehouse:<location>`, for published tables such as the staged ones,
 - a `jdbc:` URL, for tables in the `raw` schema of a relational database.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from usagemill.sources.database import read_database_table
 from usagemill.sources.landing import landing_reader
 from usagemill.sources.schemas import RawTable
+from usagemill.storage.warehouse import Warehouse
 
 SOURCE_VARIABLE = "USAGEMILL_SOURCE"
 DEFAULT_SOURCE = "catalog:raw"
@@ -37,7 +39,7 @@ def resolve_source(source: str | None = None) -> str:
 def parquet_path(source: str | None, table: RawTable) -> str:
     """Where a source folder keeps a table."""
     folder = resolve_source(source)
-    if folder.startswith(("jdbc:", "catalog:")):
+    if folder.startswith(("jdbc:", "catalog:", "warehouse:")):
         raise ValueError(f"This job reads {table.name} from files, so its source must be a folder")
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
@@ -49,6 +51,8 @@ def read_raw(spark: SparkSession, source: str | None, table: RawTable) -> DataFr
         return read_database_table(spark, source, table)
     if source.startswith("catalog:"):
         return table.conform(spark.table(f"{source.removeprefix('catalog:')}.{table.name}"))
+    if source.startswith("warehouse:"):
+        return table.conform(Warehouse(spark, source.removeprefix("warehouse:")).read(table.name))
     return table.conform(spark.read.parquet(parquet_path(source, table)))
 
 

@@ -109,6 +109,9 @@ EVENT_CSV_LINES = RawTable(
     "event_csv_lines",
     required={"file_name": "string", "line_no": "bigint", "line_text": "string"},
 )
+ERASURE_REQUESTS = RawTable(
+    "erasure_requests", required={"member_id": "bigint"}, optional={"requested_at": "timestamp_ntz"}
+)
 
 RAW_TABLES = (
     MEMBERS,
@@ -118,4 +121,5 @@ RAW_TABLES = (
     SUBSCRIPTIONS,
     EXPERIMENT_ASSIGNMENTS,
     EVENT_CSV_LINES,
+    ERASURE_REQUESTS,
 )

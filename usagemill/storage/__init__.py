@@ -1 +1 @@
-"""Where jobs keep results and progress. Nothing here ever deletes a file."""
+"""Where jobs keep results and progress. No file of an earlier run is ever deleted."""

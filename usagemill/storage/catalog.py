@@ -1,48 +1,56 @@
 """Publish a result as a catalog table that readers never see half-written."""
 
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagemill.storage.workspace import shared_folder
+from usagemill.storage.files import qualified_uri
+from usagemill.storage.warehouse import Warehouse
 
 DEFAULT_SCHEMA = "analytics"
 
 
-def publish_table(rows: DataFrame, name: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+def schema_warehouse(
+    spark: SparkSession, schema: str = DEFAULT_SCHEMA, location: str | None = None
+) -> Warehouse:
+    """The warehouse at `location`, or else at that of `schema`.
+
+    A schema that does not exist yet is created there, or in `spark.sql.warehouse.dir`.
+    """
+    name, location = _identifier(schema), location and unquote(qualified_uri(spark, location))
+    if not spark.catalog.databaseExists(name):
+        placed = f"LOCATION {_text(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placed}")
+    return Warehouse(spark, location or unquote(spark.catalog.getDatabase(name).locationUri))
+
+
+def publish_table(
+    rows: DataFrame, name: str, schema: str = DEFAULT_SCHEMA, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace table `schema.name` with `rows` and return the stored rows.
 
-    The rows go to a fresh folder under the schema's location, and only then does the catalog
-    point the table at it. A run that stops earlier leaves the previous table as it was, and
-    queries under way keep their files. A schema that does not exist yet is created in the shared
-    folder; create it beforehand to choose its location.
+    The rows are published in `warehouse`, by default the schema's, and only then does the catalog
+    point the table at them. A run that stops earlier leaves the previous table as it was, and
+    queries under way keep their files. The table is never dropped, not even for new columns.
     """
     spark = rows.sparkSession
     table = f"{_identifier(schema)}.{_identifier(name)}"
-    folder = f"{_schema_location(spark, schema)}/{name}-versions/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a view or a managed table; drop it or use another schema")
-        if spark.table(table).dtypes != rows.dtypes:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-    location = f"LOCATION {_text(folder)}"
+    warehouse = warehouse or schema_warehouse(spark, schema)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is a view or a managed table; drop it or use another schema")
+
+    location = f"LOCATION {_text(warehouse.publish(rows, name))}"
     columns = rows.schema.toNullable().toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
     spark.sql(f"ALTER TABLE {table} SET {location}")
+    if spark.table(table).dtypes != rows.dtypes:
+        # SQL can add columns to a Parquet table, but not drop or retype them.
+        catalog = spark._jsparkSession.sharedState().externalCatalog()
+        catalog.alterTableDataSchema(schema.lower(), name.lower(), rows._jdf.schema().asNullable())
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def _schema_location(spark: SparkSession, schema: str) -> str:
-    name = _identifier(schema)
-    if not spark.catalog.databaseExists(name):
-        location = f"{shared_folder(spark)}/warehouse/{schema}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
-    return unquote(spark.catalog.getDatabase(name).locationUri)
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

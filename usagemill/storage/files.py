@@ -1,7 +1,10 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +28,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files below a folder, relative to it. A file stands for itself."""
+    file_system, location = _resolve(spark, folder)
+    waiting = [("", location)] if file_system.exists(location) else []
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                waiting.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName()
+
+
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files below a folder."""
     file_system, location = _resolve(spark, folder)
@@ -38,6 +55,53 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         file.write(content)
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Let a small file appear whole, unless it exists. Says whether this call created it.
+
+    Of two rivals exactly one succeeds where renaming is atomic, as on HDFS. Elsewhere a file that
+    appears in the same instant can go unnoticed.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_file(spark, draft, content)
+    file_system, target = _resolve(spark, path)
+    try:
+        if not file_system.exists(target) and file_system.rename(_resolve(spark, draft)[1], target):
+            return True
+    except Py4JJavaError:
+        if not file_system.exists(target):
+            raise
+    if not file_system.exists(target):
+        raise OSError(f"Could not create {path}")
+    return False
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
+class OwnFolders:
+    """Folders with fresh names. They are the only ones that the library ever removes."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        """A path that starts with `prefix` and that nothing has used yet."""
+        folder = prefix + uuid.uuid4().hex
+        self._made.add(folder)
+        return folder
+
+    def remove_all_but(self, spark: SparkSession, kept: set[str]) -> None:
+        """Remove the folders that this object named, except for `kept`."""
+        for folder in self._made - kept:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+        self._made &= kept
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,9 +6,8 @@ already there is skipped, which makes a replayed micro-batch harmless. An upsert
 changed keys; readers take each key from its newest version.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,15 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from usagemill.storage import files
+from usagemill.storage.commit_log import NO_VERSION, CommitLog
 
 VERSION = "_version"
 
-# Version numbers start at 0.
-NO_VERSION = -1
-
-# Markers are filed in pages, so finding the latest stays quick for a stream that runs for years.
-_VERSIONS_PER_PAGE = 100
-
 
 class _Commit(NamedTuple):
     version: int
@@ -40,7 +34,7 @@ class VersionedTable:
     With a `key`, newer rows replace all older rows of the same key, and null is a key value like
     any other. Without one, rows only accumulate. Once there are `min_deltas` upserts and they
     outweigh the last whole copy, the next one writes the table whole again. That keeps reading
-    cheap, at a cost in proportion to the changes.
+    cheap, at a cost in proportion to the changes. Of two writers of one version, the later fails.
     """
 
     spark: SparkSession
@@ -48,6 +42,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     min_deltas: int = 16
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -56,7 +51,18 @@ class VersionedTable:
 
     def version(self) -> int:
         """The newest complete version, or `NO_VERSION`."""
-        return next((commit.version for commit in self._newest_commits()), NO_VERSION)
+        return self._log.latest()
+
+    def folders(self) -> list[str]:
+        """The folders that the table is read from now."""
+        return [commit.folder for commit in self._commits()]
+
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return all other unused ones."""
+        live = set(self.folders())
+        self._own.remove_all_but(self.spark, live)
+        names = (name for name in files.list_names(self.spark, self.folder) if name[0].isdigit())
+        return sorted({f"{self.folder}/{name}" for name in names} - live)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they were after version `as_of`."""
@@ -99,38 +105,35 @@ class VersionedTable:
             .drop("_changed")
         )
 
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder)
+
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
         newest = self.version()
         version = newest + 1 if version is None else version
         if version > newest:
-            name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-            self._stamped(rows, version).write.parquet(f"{self.folder}/{name}")
-            n_bytes = files.total_size(self.spark, f"{self.folder}/{name}")
-            page = f"{self.folder}/_commits/{version // _VERSIONS_PER_PAGE:010d}"
-            files.write_file(self.spark, f"{page}/{name}-{n_bytes}")
-
-    def _newest_commits(self) -> Iterator[_Commit]:
-        for page in reversed(files.list_names(self.spark, f"{self.folder}/_commits")):
-            for marker in reversed(files.list_names(self.spark, f"{self.folder}/_commits/{page}")):
-                name, n_bytes = marker.rsplit("-", 1)
-                version, kind, _ = name.split("-")
-                folder = f"{self.folder}/{name}"
-                yield _Commit(int(version), kind == "snapshot", folder, int(n_bytes))
+            folder = self._own.new(f"{self.folder}/{version:012d}-{kind}-")
+            self._stamped(rows, version).write.parquet(folder)
+            name, n_bytes = folder.rpartition("/")[2], files.total_size(self.spark, folder)
+            self._log.commit(version, kind=kind, name=name, n_bytes=n_bytes)
 
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
         """The commits that make up the table: the last snapshot and all after it."""
         live = []
-        for commit in self._newest_commits():
-            if as_of is None or commit.version <= as_of:
-                live.append(commit)
-                if commit.is_snapshot:
+        for version in self._log.versions():
+            if as_of is None or version <= as_of:
+                entry = self._log.entry(version)
+                is_snapshot, folder = entry["kind"] == "snapshot", f"{self.folder}/{entry['name']}"
+                live.append(_Commit(version, is_snapshot, folder, entry["n_bytes"]))
+                if is_snapshot:
                     break
         return live[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, {VERSION} long")
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 

@@ -3,20 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagemill.adoption.weekly import (
-    MEMBER_FEATURE,
-    adoption_changes,
-    attributed_events,
-    dated_events,
-    with_event_week,
-)
+from usagemill.adoption.weekly import MEMBER_FEATURE, dated_events
 from usagemill.functions.columns import all_present
 from usagemill.functions.day_bits import blocks_between, day_block
 from usagemill.members import FIRST_WEEK_DAYS
-from usagemill.plans.adoption_store import adoption_table
+from usagemill.plans.adoption_store import AdoptionStore
 from usagemill.storage.versioned import VersionedTable
 from usagemill.streaming.job import StreamJob
-from usagemill.streaming.state import first_sightings
 
 _FIRST_USE_SCHEMA = (
     "member_id long, feature string, first_event_date date, last_event_date date, n_events long"
@@ -27,27 +20,10 @@ _ACTIVATION_SCHEMA = "member_id long, signup_date date, activated_on date, n_fea
 def adoption_job(events: DataFrame, folder: str) -> StreamJob:
     """Maintain the weekly adoption table, correcting earlier weeks as late events arrive.
 
-    A micro-batch yields the weeks of use that are new and, for the members and features it
-    touches, all their weeks. That is enough to adjust the stored counts, so its cost follows its
-    own size and not that of the history.
+    Each micro-batch is merged like a load, so the only state is the store's masks of weeks.
     """
-    table = adoption_table(events.sparkSession, folder)
-    use_week = [*MEMBER_FEATURE, "week_start"]
-    weeks = with_event_week(attributed_events(events))
-    fresh = first_sightings(weeks, use_week).withColumn("is_fresh", F.lit(True))
-    all_weeks = (
-        weeks.groupBy(*MEMBER_FEATURE)
-        .agg(F.collect_set("week_start").alias("weeks"))
-        .select(*MEMBER_FEATURE, F.explode("weeks").alias("week_start"))
-        .withColumn("is_fresh", F.lit(False))
-    )
-
-    def apply(batch: DataFrame, version: int) -> None:
-        by_week = batch.repartition(*MEMBER_FEATURE).groupBy(*use_week)
-        changes = adoption_changes(by_week.agg(F.bool_or("is_fresh").alias("is_fresh")))
-        table.upsert(table.plus(changes), version)
-
-    return StreamJob(fresh.unionByName(all_weeks), folder, apply, table)
+    store = AdoptionStore(events.sparkSession, folder)
+    return StreamJob(events.select(*MEMBER_FEATURE, "event_date"), folder, store.merge, store.table)
 
 
 def first_use_job(events: DataFrame, folder: str) -> StreamJob:

@@ -16,15 +16,20 @@ def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/quarantine", event_csv.REJECTED_SCHEMA)
 
 
-def csv_ingest_job(text: DataFrame, folder: str) -> StreamJob:
-    """Append the valid records of each file once, and quarantine the others.
+def csv_ingest_job(
+    spark: SparkSession, inbox: str, folder: str, max_files: int | None = None
+) -> StreamJob:
+    """Append the valid records of each file in `inbox` once, and quarantine the others.
 
-    `text` comes from `event_csv.read_text_stream`. Files must appear in its folder whole.
+    Files must appear whole. One that Spark would not read stops the job at its start or at its
+    next micro-batch, until it is renamed.
     """
-    table = VersionedTable(text.sparkSession, f"{folder}/csv_events", _SCHEMA)
-    quarantine = quarantine_table(text.sparkSession, folder)
+    text = event_csv.read_text_stream(spark, inbox, max_files)
+    table = VersionedTable(spark, f"{folder}/csv_events", _SCHEMA)
+    quarantine = quarantine_table(spark, folder)
 
     def apply(batch: DataFrame, version: int) -> None:
+        event_csv.readable_files(spark, inbox)
         lines = event_csv.number_lines(batch)
         records = materialize(event_csv.classify_records(lines), "csv-records")
         quarantine.append(event_csv.rejected_records(records), version)

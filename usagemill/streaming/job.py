@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from usagemill.storage.versioned import NO_VERSION, VersionedTable
+from usagemill.storage.commit_log import NO_VERSION
+from usagemill.storage.versioned import VersionedTable
 
 # No row is ever too late, so state never expires. RocksDB keeps it off the heap, and checkpoints
 # only what changed. These apply unless the session sets them itself.
@@ -42,16 +43,16 @@ class StreamJob:
     def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Run a micro-batch `every` so often, such as '1 minute', or else until caught up.
 
-        The first start fixes the number of state `partitions` for good. Each costs some time in
-        every micro-batch, so the default is one per core rather than that of batch jobs.
+        The first start fixes the number of state `partitions` for good. The default is the
+        session's `spark.sql.shuffle.partitions`.
         """
         if self.initial_rows is not None:
             self.table.replace(self.initial_rows, version=0)
         spark = self.updates.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        partitions = partitions or spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         with _settings_lock, _lent_settings(spark, settings):
             return (
                 self.updates.writeStream.outputMode("update")

@@ -1,46 +1,81 @@
 """The cohort table kept current from the activity stream."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagemill.members import with_cohort_week
+from usagemill.members import LISTING, with_cohort_week
 from usagemill.plans.cohort_store import cohort_table
-from usagemill.retention.cohorts import COHORT_KEY, cohort_flags, count_active, with_rates
+from usagemill.plans.history import HistoryStore, new_bits
+from usagemill.retention.cohorts import COHORT_KEY, count_active, with_rates
 from usagemill.retention.windows import WINDOWS, activity_masks
+from usagemill.storage.commit_log import NO_VERSION, CommitLog
 from usagemill.storage.versioned import VersionedTable
+from usagemill.storage.workspace import materialize
 from usagemill.streaming.job import StreamJob
 
-_FLAGS = [window.flag for window in WINDOWS]
+_HITS_KEY = ("member_id", *COHORT_KEY)
 _HITS_SCHEMA = (
-    "member_id long, plan_type string, acquisition_channel string, cohort_week date, "
-    + ", ".join(f"{flag} boolean" for flag in _FLAGS)
+    "member_id long, plan_type string, acquisition_channel string, cohort_week date, windows int"
 )
 
 
 def retention_job(daily_metrics: DataFrame, members: DataFrame, folder: str) -> StreamJob:
-    """Maintain the cohort table of the static `members` as their activity streams in.
+    """Maintain the cohort table of the static `members` as their activity streams in."""
+    hits = _WindowHits(members, folder)
+    activity = daily_metrics.select("member_id", "metric_date")
+    return StreamJob(activity, folder, hits.merge, hits.table, initial_rows=hits.without_activity())
+
+
+class _WindowHits(HistoryStore):
+    """Activity is not kept, only a bit for each window in which a member has been seen.
 
-    Activity is not kept. A micro-batch only leaves a note for each member that it shows active in
-    one of their windows, and the table is counted from those notes and the members.
+    A micro-batch shuffles just its own members and adds their new bits to the table. All members
+    are counted again only when the history is folded or a run finds that they have changed.
     """
-    spark = members.sparkSession
-    table = cohort_table(spark, folder)
-    whole_row = ["member_id", *COHORT_KEY, *_FLAGS]
-    hits = VersionedTable(spark, f"{folder}/window_hits", _HITS_SCHEMA, key=whole_row)
-    everyone = with_cohort_week(members).select("member_id", *COHORT_KEY)
-
-    def counted() -> DataFrame:
-        flags = (
-            everyone.unionByName(hits.history(), allowMissingColumns=True)
-            .groupBy("member_id", *COHORT_KEY)
-            .agg(*(F.bool_or(flag).alias(flag) for flag in _FLAGS))
-        )
-        return with_rates(count_active(flags))
-
-    def apply(batch: DataFrame, version: int) -> None:
-        flags = cohort_flags(members, activity_masks(batch))
-        hits.upsert(flags.where(F.greatest(*_FLAGS)), version)
-        table.replace(counted(), version)
 
-    activity = daily_metrics.select("member_id", "metric_date")
-    return StreamJob(activity, folder, apply, table, initial_rows=counted())
+    def __init__(self, members: DataFrame, folder: str):
+        spark = members.sparkSession
+        hits = VersionedTable(spark, f"{folder}/window_hits", _HITS_SCHEMA)
+        super().__init__(cohort_table(spark, folder), hits)
+        self._members = with_cohort_week(members)
+        self._counted_members = CommitLog(spark, f"{folder}/counted_members")
+
+    def without_activity(self) -> DataFrame:
+        """The table before anything has arrived."""
+        return self._counted(self.history.read(as_of=NO_VERSION))
+
+    def merge(self, activity: DataFrame, version: int) -> None:
+        """Take in one micro-batch."""
+        # Once stored, the masks have a known size, and Spark broadcasts those of a small batch.
+        masks = materialize(activity_masks(activity), "activity")
+        signup = F.col("signup_date")
+        bits = sum(w.is_hit(signup).cast("int") * (1 << bit) for bit, w in enumerate(WINDOWS))
+        seen = self._members.join(masks, "member_id").select(*_HITS_KEY, bits.alias("windows"))
+        known = self._known(masks).join(masks, "member_id", "left_semi")
+
+        log = self._counted_members
+        changed = log.latest() == NO_VERSION or log.entry(log.latest())["sum"] != self._checksum
+        self._record(new_bits(seen, known, _HITS_KEY, "windows"), version, recount=changed)
+        if changed and len(self.history.folders()) == 1:
+            log.commit(version, sum=self._checksum)
+
+    @cached_property
+    def _checksum(self) -> str:
+        return str(self._members.agg(F.sum(F.xxhash64(*LISTING).cast("decimal(38)"))).first()[0])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_HITS_KEY).agg(F.bit_or("windows").alias("windows"))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        everyone = self._members.select(*_HITS_KEY, F.lit(0).alias("windows"))
+        return with_rates(_count_hits(self._folded(everyone.unionByName(rows))))
+
+    def _adjusted(self, fresh: DataFrame) -> DataFrame:
+        return with_rates(self.table.plus(_count_hits(fresh).withColumn("cohort_size", F.lit(0))))
+
+
+def _count_hits(hits: DataFrame) -> DataFrame:
+    flags = {w.flag: F.bit_get("windows", F.lit(bit)) == 1 for bit, w in enumerate(WINDOWS)}
+    return count_active(hits.withColumns(flags))
