@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from usagemill.llm import arrays
 from usagemill.llm.arrays import Texts
-from usagemill.llm.documents import broadcast, stored, text_or_empty, with_measures
+from usagemill.llm.documents import stored, text_or_empty, with_measures
 from usagemill.llm.groups import hash_chunk, with_total_before
 from usagemill.llm.wu_manber import PatternSet
+from usagemill.parallel import broadcast
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5

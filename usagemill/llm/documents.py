@@ -1,11 +1,9 @@
 """What all corpus operators share: reading documents, measuring texts and storing steps."""
 
-import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,16 +80,6 @@ def with_measures(
     return docs.drop(*schema.names).select("*", results)
 
 
-def broadcast[T](spark: SparkSession, value: T) -> Broadcast[T]:
-    """Broadcast an object along with its class, which need not be installed on the executors."""
-
-    class WithCode:
-        def __reduce__(self):
-            return pickle.loads, (cloudpickle.dumps(value),)
-
-    return spark.sparkContext.broadcast(WithCode())
-
-
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
     settings = rows.sparkSession.conf

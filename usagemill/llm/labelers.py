@@ -67,6 +67,10 @@ def _any_of(words: list[str], before: str = "", after: str = "") -> str:
     return f"{before}(?:{'|'.join(map(re.escape, words))}){after}"
 
 
+def _whole_number(pattern: str) -> str:
+    return f"(?<![0-9])(?<![0-9][0-9][.-])({pattern})(?![.-]?[0-9])"
+
+
 @dataclass(frozen=True)
 class Detector:
     """A pattern whose first group may be personal data, and what the labelers know about it.
@@ -145,14 +149,14 @@ DETECTORS = (
     ),
     Detector(
         "phone",
-        r"(?<![0-9])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
+        _whole_number(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
         _PHONE_CUES,
         check=lambda value: _digits(value)[0] > "1" and _digits(value)[3] > "1",
         layout=r"\(\d+\) \d+-\d+|\d+([.-])\d+\1\d+",
     ),
     Detector(
         "national_id",
-        r"(?<![0-9])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
+        _whole_number("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
         "ssn|social|security|taxpayer",
         check=_is_issued_id,
     ),

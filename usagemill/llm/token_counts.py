@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from usagemill.llm import arrays
 from usagemill.llm.arrays import Texts
-from usagemill.llm.documents import broadcast, text_or_empty, with_measures
+from usagemill.llm.documents import text_or_empty, with_measures
+from usagemill.parallel import broadcast
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 CONTEXT_TOKENS = 2048
