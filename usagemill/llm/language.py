@@ -28,6 +28,9 @@ _NGRAM_BYTES = (2, 3, 4)
 _FEATURE_BITS = 14
 _ROWS_AT_ONCE = 64
 
+# Up to this rank, Spark cuts each language down in every task before it shuffles.
+_MAX_ROWS_PER_LANGUAGE = 1_000
+
 # Each training text is also learned from excerpts of these sizes, for the sake of short texts.
 _EXCERPT_CHARS = (12, 30, 100)
 _EPOCHS = 4
@@ -89,7 +92,7 @@ def codewords(n_languages: int) -> np.ndarray:
 def train_language_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`, and from nothing else.
 
-    The languages share `max_rows` different texts evenly, with at least one each. The texts are
+    The languages share `max_rows` different texts evenly, from 1 to 1,000 each. The texts are
     chosen by their hash, so the model depends on neither the order nor the ids of the rows.
     """
     sample = _training_texts(labelled, max_rows).mapInArrow(
@@ -163,7 +166,8 @@ def _training_texts(labelled: DataFrame, max_rows: int) -> DataFrame:
     n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = rows.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = chosen.where(F.col("place") <= max(max_rows // max(n_languages, 1), 1))
+    share = min(max_rows // max(n_languages, 1), _MAX_ROWS_PER_LANGUAGE)
+    chosen = chosen.where(F.col("place") <= max(share, 1))
     return rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 

@@ -53,9 +53,10 @@ class Buckets:
     ) -> DataFrame:
         """Shuffle packed records and hand each task's buckets to `work`, one at a time."""
         for settled in range(self.bits_per_shuffle, self.bits, self.bits_per_shuffle):
-            spread = F.pmod(F.xxhash64("block"), F.lit(1 << (self.bits - settled)))
+            # A task that is run again may cut its blocks differently, but it keeps its number.
+            blocks = blocks.withColumn("salt", F.spark_partition_id() % (1 << self.bits - settled))
             finer = partial(self._repack, bits=settled + self.bits_per_shuffle)
-            gathered = blocks.repartition("bucket", spread).sortWithinPartitions("bucket")
+            gathered = blocks.repartition("bucket", "salt").sortWithinPartitions("bucket")
             blocks = gathered.mapInArrow(finer, BLOCK_COLUMNS)
 
         def work_on_buckets(batches: Batches) -> Batches:

@@ -104,7 +104,8 @@ def _shared_segments(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFr
         found = (_segments(*part, min_bytes, hot.value) for part in text_slices(batches))
         return by_anchor.pack(map(_mark_copies, gather(found)))
 
-    blocks = texts.mapInArrow(scatter, BLOCK_COLUMNS)
+    # In a fixed order, a task that is run again folds and routes its segments as it did before.
+    blocks = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, BLOCK_COLUMNS)
     return by_anchor.process(blocks, _drop_lone_segments, f"{_RANGE_COLUMNS}, anchor long")
 
 

@@ -96,7 +96,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from every candidate span in `docs`, without labels.
 
     Spark counts the spans per combination of votes and traits. Only these counts are collected,
-    and there are at most 470,000 combinations however large the corpus is.
+    and there are fewer than 300,000 combinations however large the corpus is.
     """
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
