@@ -10,4 +10,5 @@ def rng() -> random.Random:
 
 @pytest.fixture
 def no_documents(spark):
-    return spark.createDataFrame([], "doc_id long, text string, lang string, source string").limit(0)
+    columns = "doc_id long, text string, lang string, source string"
+    return spark.createDataFrame([], columns).limit(0)

@@ -16,7 +16,7 @@ from usagemill.llm.language import (
 )
 from usagemill.llm.queries import document_languages
 
-ALPHABETS = ["abcdef", "defghi", "ghijkl", "mnopqr", "stuvwx", "абвгде", "αβγδεζ", "東京大阪語", "äöüßéa"]
+ALPHABETS = "abcdef defghi ghijkl mnopqr stuvwx абвгде αβγδεζ 東京大阪語 äöüßéa".split()
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 6, 7, 16, 40])

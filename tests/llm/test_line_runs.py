@@ -53,7 +53,8 @@ def test_runs_are_maximal_and_odd_rows_have_their_defined_result(spark):
 
     result = by_id(remove_repeated_lines(docs))
 
-    assert [(row.doc_id, row.text) for row in result] == [(None, text), (1, text), (2, ""), (3, None)]
+    assert [row.doc_id for row in result] == [None, 1, 2, 3]
+    assert [row.text for row in result] == [text, text, "", None]
     assert [row.removed_lines for row in result] == [[], [], [0, 2, 3], []]
     (run,) = result[2].repeated_runs
     assert run.asDict() == {"first_line": 0, "n_lines": 3, "copies": 2, "kept_in": 1}

@@ -14,7 +14,7 @@ def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     targets, budget = {}, 1.5 * sum(sizes.values())
     while True:
         level = (budget - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        full = {name: 2 * sizes[name] for name, w in weights.items() if level * w > 2 * sizes[name]}
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
         targets |= full
@@ -74,7 +74,8 @@ def test_mixed_documents_keep_their_columns_and_every_row_counts(spark):
 
 def test_the_query_takes_half_as_much_again_as_the_corpus_holds(spark, small_source):
     usage = source_mix(spark, small_source).collect()
-    assert sum(row.taken for row in usage) == pytest.approx(1.5 * sum(r.size for r in usage), abs=10)
+    budget = 1.5 * sum(row.size for row in usage)
+    assert sum(row.taken for row in usage) == pytest.approx(budget, abs=10)
 
 
 def test_no_documents_give_no_rows(no_documents):

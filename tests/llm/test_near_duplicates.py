@@ -46,7 +46,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     shingles = mix(np.arange(600, dtype=np.uint64))
     a, b = np.random.default_rng(1).lognormal(0, 0.6, (2, 600))
 
-    agreement = np.mean(weighted_samples(shingles, a, 4_000) == weighted_samples(shingles, b, 4_000))
+    of_a, of_b = (weighted_samples(shingles, weights, 4_000) for weights in (a, b))
+    agreement = np.mean(of_a == of_b)
 
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
@@ -92,7 +93,8 @@ def test_repeated_ids_count_once_and_rows_without_one_stay(spark, rng):
     kept = drop_near_duplicates(docs)
 
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.class_id) for row in by_id(kept)] == [(i, "mine") for i in (None, 1, 3)]
+    expected = [(None, "mine"), (1, "mine"), (3, "mine")]
+    assert [(row.doc_id, row.class_id) for row in by_id(kept)] == expected
 
 
 def test_no_documents_give_no_rows(no_documents):

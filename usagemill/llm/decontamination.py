@@ -96,11 +96,11 @@ def find_contamination(
         found = _searched(docs, next(indexes))
     else:
         found = _searched_in_turn(docs, indexes)
-    n_hit = F.col("n_hit")
+    is_enough = 100 * F.col("n_hit") >= F.col("n_words") * min_hit_percent
     return (
         found.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
         .withColumn("n_hit", _covered(F.col("hits")))
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= F.col("n_words") * min_hit_percent))
+        .withColumn("contaminated", (F.col("n_hit") > 0) & is_enough)
     )
 
 
@@ -148,8 +148,8 @@ def _searched_in_turn(docs: DataFrame, indexes: Iterator[BenchmarkIndex]) -> Dat
     rows = others.select("text", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
     first = _searched(rows, next(indexes)).drop("text")
     passes = (_searched(rows, index).where(F.size("hits") > 0) for index in indexes)
-    found = [stored(hits.select("digest", "hits", "item_ids").distinct(), "hits") for hits in passes]
     names = ("hits", "item_ids")
+    found = [stored(hits.select("digest", *names).distinct(), "hits") for hits in passes]
     gathered = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in names)
     more = stored(reduce(DataFrame.union, found).groupBy("digest").agg(*gathered), "hits")
     merged = (

@@ -39,3 +39,30 @@ SELECT
 FROM worded LEFT JOIN hits USING (doc_id)
 WHERE item_id IS NULL
 """
+
+REPETITION_COUNTS = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
+    FROM documents
+), triples AS (
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS i,
+        unnest([words[j : j + 2] FOR j IN range(1, len(words) - 1)]) AS triple
+    FROM worded
+), repeats AS (
+    SELECT doc_id, count(DISTINCT i + step) AS n
+    FROM (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1), range(3) AS s(step)
+    GROUP BY doc_id
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM worded LEFT JOIN repeats USING (doc_id)
+"""

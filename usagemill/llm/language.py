@@ -44,7 +44,7 @@ _Example = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Codewords of -1 and 1 by language, the `weights` of each bit's classifier, and its `trust`."""
+    """A codeword of -1 and 1 per language, and the `weights` and `trust` of the classifiers."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -143,7 +143,8 @@ def _features(column: pa.Array) -> Iterator[np.ndarray]:
         # Shifted by a space, every text has some on both sides and none sees its neighbours.
         letters = (b" " + texts.data.tobytes() + b"  ").translate(_LETTERS_ONLY)
         four_bytes = np.ndarray(len(texts.data), "<u4", letters, strides=(1,)).copy()
-        cells = np.repeat(np.arange(len(texts), dtype="u4") << _FEATURE_BITS, np.diff(texts.offsets))
+        first_cells = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
+        cells = np.repeat(first_cells, np.diff(texts.offsets))
         ngrams = np.empty((len(_NGRAM_BYTES), len(cells)), np.int64)
         for hashed, n in zip(ngrams, _NGRAM_BYTES):
             hashed[:] = cells + _hashed(four_bytes, n)

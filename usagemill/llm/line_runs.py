@@ -33,13 +33,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
     text = F.col("document.text").cast("string")
     is_cut = F.col("removed_lines").isNotNull()
+    new_text = F.when(is_cut, shortened).otherwise(text)
     return (
         docs.select(doc_id(), F.struct("*").alias("document"))
         .join(stored(copies, "line-runs"), "doc_id", "left")
         .withColumn("lines", F.when(is_cut, F.split(text, "\n")))
-        .withColumn(
-            "document", F.col("document").withField("text", F.when(is_cut, shortened).otherwise(text))
-        )
+        .withColumn("document", F.col("document").withField("text", new_text))
         .select("document.*", _or_empty("removed_lines"), _or_empty("repeated_runs"))
     )
 

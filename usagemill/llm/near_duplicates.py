@@ -154,7 +154,8 @@ def _link_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     typical = F.min_by("doc_id", F.struct("private", "doc_id")).alias("hub")
     spokes = stored(with_summary(members, ["bucket"], typical).where("doc_id != hub"), "spokes")
     roots = component_roots(_verified(spokes.select("doc_id", "hub"), vectors, similarity))
-    bridges = stored(_verified(_open_pairs(spokes, roots, similarity), vectors, similarity), "links")
+    undecided = _open_pairs(spokes, roots, similarity)
+    bridges = stored(_verified(undecided, vectors, similarity), "links")
     return roots if bridges.isEmpty() else component_roots(roots.union(bridges))
 
 

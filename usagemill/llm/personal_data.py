@@ -31,7 +31,9 @@ _RELIABILITY_RANGE = (0.55, 0.98)
 _TRAIT_VALUES = 8
 _N_TRAITS = 3
 
-_SPAN_COLUMN = "spans array<struct<kind: string, start: long, end: long, score: double, base: boolean>>"
+_SPAN_COLUMN = (
+    "spans array<struct<kind: string, start: long, end: long, score: double, base: boolean>>"
+)
 _SPAN_TYPE = pa.struct(
     {
         "kind": pa.string(),
@@ -55,7 +57,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic regression on the votes and traits of a span, and the `reliabilities` behind it."""
+    """A logistic regression on the votes and traits of a span, and the labelers' rates."""
 
     reliabilities: np.ndarray
     vote_weights: np.ndarray
@@ -113,7 +115,9 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     return fit_span_classifier(votes, traits, table["count"].to_numpy())
 
 
-def fit_span_classifier(votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) -> SpanClassifier:
+def fit_span_classifier(
+    votes: np.ndarray, traits: np.ndarray, counts: np.ndarray
+) -> SpanClassifier:
     """Fit the classifier to the soft labels of the spans that have votes, by gradient descent.
 
     The weights of votes are held near those of the label model and those of traits near 0. A
@@ -148,7 +152,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     def find(slices: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         for column in slices:
-            yield arrays.struct_column(spans=pa.array(classifier.find(column), pa.list_(_SPAN_TYPE)))
+            spans = pa.array(classifier.find(column), pa.list_(_SPAN_TYPE))
+            yield arrays.struct_column(spans=spans)
 
     return with_measures(docs, find, _SPAN_COLUMN)
 

@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings, over the `documents` of a folder.
 
-Long results, such as texts and lists, are reported by their SHA-256 so that runs are easy to compare.
+Some long results are reported by their SHA-256, so that two runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -39,7 +39,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 
 
 def lcp_array(suffixes: DataFrame) -> DataFrame:
-    """Per `rank`: its number of suffixes, the `first` of them, and the `lcp` with the one before."""
+    """Per `rank`: its `size` in suffixes, the `first` one, and the `lcp` with the rank before."""
     ranks = suffixes.groupBy("rank", "symbol", "length", "parted_at").agg(
         F.count("*").alias("size"), F.min(F.struct("doc_id", "pos")).alias("first")
     )
