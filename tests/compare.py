@@ -6,16 +6,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from usagemill.sources.schemas import RAW_TABLES
-
 
 def open_source(source: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each raw table in a source folder."""
+    """An in-memory DuckDB with a view for each table in a source folder."""
     database = duckdb.connect()
-    for table in RAW_TABLES:
-        path = Path(source, f"{table.name}.parquet")
-        if path.exists():
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{path}'")
+    for path in Path(source).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database
 
 

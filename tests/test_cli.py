@@ -101,9 +101,10 @@ def test_backfill_changes_the_built_table_and_needs_one(spark, source, store, tm
 
 
 def test_another_process_finds_the_built_tables(source, store):
-    assert main(["build", "--source", source, "--schema", "lasting", "--warehouse", store]) == SUCCESS
+    assert main(["build", "--source", source, "--schema", "kept", "--warehouse", store]) == SUCCESS
     command = [sys.executable, "-m", "usagemill", "summary", "--warehouse", store]
-    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=300)
+    project = Path(__file__).parents[1]
+    printed = subprocess.check_output(command, cwd=project, text=True, timeout=300)
     assert printed.splitlines()[-6:-2] == [
         "  1 rows",
         f"    {'goals':30}  {1:6}",

@@ -261,7 +261,8 @@ def test_state_has_the_sessions_number_of_partitions(spark, stream_of, store):
 
 def test_a_streaming_export_cannot_go_on_after_a_refusal(spark, stream_of):
     rehearsal = Rehearsal(spark)
-    going_on = replace(rehearsal.delivery(), options=rehearsal.receiver.options(stop_on_failure=False))
+    options = rehearsal.receiver.options(stop_on_failure=False)
+    going_on = replace(rehearsal.delivery(), options=options)
     with pytest.raises(ValueError, match="must stop"):
         export_job(stream_of(FEATURE_EVENTS), going_on)
 

@@ -28,13 +28,14 @@ def activity_around_first_use(
     masks = materialize(signups.join(activity_masks(daily_metrics), "member_id", "left"), "masks")
     adopted, n_days = F.col("first_event_date"), 2 * SPAN_DAYS + 1
     observed = adopted.between(F.col("signup_date") + SPAN_DAYS, date_literal(today) - SPAN_DAYS)
+    span = days_from("block", "days", adopted - SPAN_DAYS, n_days)
     pool = ["feature", "cohort_week", "first_event_date"]
     pools = (
         first_use(events)
         .join(masks, "member_id")
         .where(observed)
         .groupBy("member_id", *pool)
-        .agg(or_zero(F.bit_or(days_from("block", "days", adopted - SPAN_DAYS, n_days))).alias("days"))
+        .agg(or_zero(F.bit_or(span)).alias("days"))
         .groupBy(*pool)
         .agg(F.count("*").alias("adopters"), _bit_counts(n_days).alias("counts"))
     )

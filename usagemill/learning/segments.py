@@ -33,7 +33,8 @@ def usage_segments(
     """
     usage = materialize(feature_usage(dated_events(events)), "usage")
     place = F.row_number().over(Window.orderBy("feature")) - 1
-    features = materialize(usage.select("feature").distinct().withColumn("place", place), "features")
+    names = usage.select("feature").distinct()
+    features = materialize(names.withColumn("place", place), "features")
     entries = F.sort_array(F.collect_list(F.struct("place", "use_days")))
     shares = F.transform("entries.use_days", lambda days: days / F.col("use_days"))
     profile = _sparse_vector(features.count(), F.col("entries.place"), shares)
@@ -58,7 +59,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector. No SQL function builds a sparse one, but the JSON reader does."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 def _best_split(profiles: DataFrame, n_segments: int, n_tasks: int) -> KMeansModel:

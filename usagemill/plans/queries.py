@@ -124,7 +124,7 @@ def retention_backfill_cohorts(
 def warehouse_publish_and_report(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
-    """Publish both fact tables at a lasting location, and summarise them as a later reader would."""
+    """Publish both fact tables at a lasting location, and summarise them from there."""
     build.run_build(spark, source, location=location)
     return report.published_summary(schema_warehouse(spark, location=location))
 
