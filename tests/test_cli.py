@@ -98,6 +98,7 @@ def test_backfill_changes_the_built_table_and_needs_one(spark, source, store, tm
     assert main(backfill) == main([*backfill, "--table", "retention"]) == SUCCESS
     adoption = rows_of(Warehouse(spark, store).read("fct_feature_adoption"))
     assert sorted(adoption) == [*ADOPTION, (day(7), "goals", 1, 1, 0)]
+    assert spark.table("refilled.fct_feature_adoption").count() == 2
 
 
 def test_another_process_finds_the_built_tables(source, store):

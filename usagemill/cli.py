@@ -15,7 +15,7 @@ from usagemill.export.sender import DeliveryOptions
 from usagemill.export.transport import HttpTransport, MissingSettingError, api_key_from_environment
 from usagemill.plans.adoption_store import AdoptionStore
 from usagemill.plans.backfill import backfill_adoption, backfill_cohorts
-from usagemill.plans.build import run_build
+from usagemill.plans.build import ADOPTION_TABLE, COHORT_TABLE, run_build
 from usagemill.plans.cohort_store import CohortStore
 from usagemill.plans.erasure import erase_members
 from usagemill.plans.member_store import MemberStore
@@ -34,7 +34,7 @@ from usagemill.sources.schemas import (
     MissingColumnError,
     RawTable,
 )
-from usagemill.storage.catalog import DEFAULT_SCHEMA, schema_warehouse
+from usagemill.storage.catalog import DEFAULT_SCHEMA, register_table, schema_warehouse
 from usagemill.storage.commit_log import NO_VERSION, ConcurrentWriteError
 from usagemill.storage.warehouse import NotPublishedError
 from usagemill.storage.workspace import FolderInUseError, claim_folder
@@ -167,9 +167,11 @@ def _backfill(options: argparse.Namespace) -> int:
     warehouse = schema_warehouse(spark, options.schema, options.warehouse)
     if options.table == "adoption":
         backfill_adoption(warehouse, read_raw(spark, options.source, FEATURE_EVENTS), *weeks)
+        register_table(warehouse, ADOPTION_TABLE, options.schema)
     else:
         raw = (read_raw(spark, options.source, table) for table in (MEMBERS, DAILY_METRICS))
         backfill_cohorts(warehouse, *raw, *weeks)
+        register_table(warehouse, COHORT_TABLE, options.schema)
     return SUCCESS
 
 

@@ -33,24 +33,37 @@ def publish_table(
     point the table at them. A run that stops earlier leaves the previous table as it was, and
     queries under way keep their files. The table is never dropped, not even for new columns.
     """
-    spark = rows.sparkSession
-    table = f"{_identifier(schema)}.{_identifier(name)}"
-    warehouse = warehouse or schema_warehouse(spark, schema)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is a view or a managed table; drop it or use another schema")
+    warehouse = warehouse or schema_warehouse(rows.sparkSession, schema)
+    _own_table(warehouse.spark, schema, name)
+    return register_table(warehouse, name, schema, warehouse.publish(rows, name))
 
-    location = f"LOCATION {_text(warehouse.publish(rows, name))}"
-    columns = rows.schema.toNullable().toDDL()
+
+def register_table(
+    warehouse: Warehouse, name: str, schema: str = DEFAULT_SCHEMA, version: int | None = None
+) -> DataFrame:
+    """Point table `schema.name` at a published version, by default the current one."""
+    spark, table = warehouse.spark, _own_table(warehouse.spark, schema, name)
+    version = warehouse.version(name) if version is None else version
+    rows = warehouse.read(name, version)
+    location = f"LOCATION {_text(warehouse.folder(name, version))}"
+    columns = rows.schema.toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
     spark.sql(f"ALTER TABLE {table} SET {location}")
     if spark.table(table).dtypes != rows.dtypes:
         # SQL can add columns to a Parquet table, but not drop or retype them.
         catalog = spark._jsparkSession.sharedState().externalCatalog()
-        catalog.alterTableDataSchema(schema.lower(), name.lower(), rows._jdf.schema().asNullable())
+        catalog.alterTableDataSchema(schema.lower(), name.lower(), rows._jdf.schema())
         spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def _own_table(spark: SparkSession, schema: str, name: str) -> str:
+    table = f"{_identifier(schema)}.{_identifier(name)}"
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is a view or a managed table; drop it or use another schema")
+    return table
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -41,10 +41,11 @@ class CommitLog:
         """What was committed as `version`."""
         return json.loads(files.read_file(self.spark, self._marker(version)))
 
-    def commit(self, version: int, **entry: Any) -> None:
-        """Take `version`, or raise `ConcurrentWriteError`."""
+    def commit(self, version: int, **entry: Any) -> int:
+        """Take `version` and return it, or raise `ConcurrentWriteError`."""
         if not files.create_file(self.spark, self._marker(version), json.dumps(entry).encode()):
             raise ConcurrentWriteError(f"Another job wrote version {version} of {self.folder}")
+        return version
 
     def _marker(self, version: int) -> str:
         return f"{self.folder}/_commits/{version // _VERSIONS_PER_PAGE:010d}/{version:012d}"

@@ -25,22 +25,20 @@ class Warehouse:
     spark: SparkSession
     location: str
 
-    def publish(self, rows: DataFrame, name: str, replacing: int | None = None) -> str:
-        """Make `rows` the whole table and return their folder.
+    def publish(self, rows: DataFrame, name: str, replacing: int | None = None) -> int:
+        """Make `rows` the whole table and return the new version.
 
         Rows derived from the table itself give that version as `replacing`. They are refused if
         another has been published since; otherwise the last writer wins.
         """
+        log = self._log(name)
         entry = {"folder": uuid.uuid4().hex, "schema": rows.schema.jsonValue()}
-        folder, log = f"{self.location}/{name}/{entry['folder']}", self._log(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(f"{log.folder}/{entry['folder']}")
         if replacing is not None:
-            log.commit(replacing + 1, **entry)
-            return folder
+            return log.commit(replacing + 1, **entry)
         while True:
             with suppress(ConcurrentWriteError):
-                log.commit(log.latest() + 1, **entry)
-                return folder
+                return log.commit(log.latest() + 1, **entry)
 
     def version(self, name: str) -> int:
         """The current version of a table."""
@@ -50,9 +48,13 @@ class Warehouse:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a table, by default those of its current version."""
-        entry = self._log(name).entry(self.version(name) if version is None else version)
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(f"{self.location}/{name}/{entry['folder']}")
+        version = self.version(name) if version is None else version
+        schema = StructType.fromJson(self._log(name).entry(version)["schema"])
+        return self.spark.read.schema(schema).parquet(self.folder(name, version))
+
+    def folder(self, name: str, version: int) -> str:
+        """Where the Parquet files of a version lie."""
+        return f"{self.location}/{name}/{self._log(name).entry(version)['folder']}"
 
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.location}/{name}")
