@@ -80,6 +80,14 @@ def with_measures(
     return docs.drop(*schema.names).select("*", results)
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Mark per-document findings for a shuffled hash join, which need not sort the texts.
+
+    Findings grow with the corpus, and compress so well that Spark underrates their size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
     settings = rows.sparkSession.conf

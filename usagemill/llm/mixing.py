@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.llm.documents import WORD_PATTERN, doc_id, stored, text_or_empty
+from usagemill.llm.documents import WORD_PATTERN, doc_id, never_broadcast, stored, text_or_empty
 from usagemill.llm.groups import hash_chunk, index_chunk, with_total_before
 
 _POINTS_PER_CELL = 256
@@ -86,7 +86,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     counts = stored(usage.groupBy("fingerprint").agg(times).where("times > 0"), "mix")
     return (
         docs.select(F.struct("*").alias("document"), _fingerprint(docs).alias("fingerprint"))
-        .join(counts, "fingerprint")
+        .join(never_broadcast(counts), "fingerprint")
         .select(F.inline(F.array_repeat("document", "times")))
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from usagemill.llm import arrays
 from usagemill.llm.components import component_roots
-from usagemill.llm.documents import doc_id, named_texts, one_row_per_id, stored
+from usagemill.llm.documents import doc_id, named_texts, never_broadcast, one_row_per_id, stored
 from usagemill.llm.groups import with_summary
 from usagemill.llm.packing import Batches
 from usagemill.llm.shingles import VECTOR_COLUMNS, tf_idf_vectors
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     """The rows of `docs` that `duplicate_classes` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = _later_copies(named_texts(docs), similarity, hot_count)
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.join(never_broadcast(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
