@@ -23,6 +23,7 @@ from usagemill.plans.report import run_report
 from usagemill.retention.cohorts import retention_cohorts
 from usagemill.sources.raw import SOURCE_VARIABLE, read_raw
 from usagemill.sources.schemas import DAILY_METRICS, ERASURE_REQUESTS, FEATURE_EVENTS, MEMBERS
+from usagemill.storage.commit_log import ConcurrentWriteError
 from usagemill.storage.versioned import VersionedTable
 from usagemill.storage.warehouse import Warehouse
 
@@ -121,6 +122,19 @@ def test_the_next_merge_completes_one_that_stopped(spark, tmp_path):
     assert rows_of(store.table.read()) == [(day(0), "a", 3, 3, 0)]
 
 
+def test_a_merge_that_another_overtakes_fails_and_counts_nothing(spark, tmp_path):
+    slow, quick = AdoptionStore(spark, str(tmp_path)), AdoptionStore(spark, str(tmp_path))
+    load, look_up = frame(spark, FEATURE_EVENTS, [(1, day(0), "a")]), slow._known
+
+    def overtaken(*arguments):
+        quick.merge(load)
+        return look_up(*arguments)
+
+    with mock.patch.object(slow, "_known", overtaken), pytest.raises(ConcurrentWriteError):
+        slow.merge(load)
+    assert rows_of(slow.table.read()) == [(day(0), "a", 1, 1, 0)]
+
+
 def test_activity_loaded_before_its_member_counts_once(spark, tmp_path):
     store = CohortStore(spark, str(tmp_path))
     store.merge(

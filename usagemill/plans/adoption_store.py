@@ -1,5 +1,7 @@
 """Keep a stored adoption table current without rebuilding it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,22 +45,7 @@ class AdoptionStore(HistoryStore):
 
     def merge(self, events: DataFrame, version: int | None = None) -> None:
         """Take in a load, late events included. Merging a load again adds and changes nothing."""
-        # Undated use has no bit of its own, so it gets one here.
-        load = use_week_masks(events).fillna({"weeks": 1})
-        known = self._known(events).select(
-            *MEMBER_FEATURE, F.col("weeks").alias("known_weeks"), F.col("earliest").alias("since")
-        )
-        same_block = week_block("earliest").eqNullSafe(week_block("since"))
-        known_weeks = or_zero(F.bit_or(F.when(same_block, F.col("known_weeks"))))
-        compared = (
-            load.join(known, list(MEMBER_FEATURE), "left")
-            .repartition(*MEMBER_FEATURE)
-            .groupBy(*load.columns)
-            .agg(known_weeks.alias("known_weeks"), F.min("since").alias("known_first"))
-        )
-        new_weeks = F.col("weeks").bitwiseAND(F.bitwise_not("known_weeks"))
-        fresh = compared.withColumn("weeks", new_weeks).where("weeks != 0")
-        self._record(_with_first_week(fresh), version)
+        self._merge(events, partial(_new_weeks, events), version)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         blocks = rows.repartition(*MEMBER_FEATURE).groupBy(*MEMBER_FEATURE, week_block("earliest"))
@@ -79,6 +66,24 @@ class AdoptionStore(HistoryStore):
         return self.table.plus(self._counted(fresh).union(no_longer_new))
 
 
+def _new_weeks(events: DataFrame, known: DataFrame) -> DataFrame:
+    # Undated use has no bit of its own, so it gets one here.
+    load = use_week_masks(events).fillna({"weeks": 1})
+    known = known.select(
+        *MEMBER_FEATURE, F.col("weeks").alias("known_weeks"), F.col("earliest").alias("since")
+    )
+    same_block = week_block("earliest").eqNullSafe(week_block("since"))
+    known_weeks = or_zero(F.bit_or(F.when(same_block, F.col("known_weeks"))))
+    compared = (
+        load.repartition(*MEMBER_FEATURE)
+        .join(known, list(MEMBER_FEATURE), "left")
+        .groupBy(*load.columns)
+        .agg(known_weeks.alias("known_weeks"), F.min("since").alias("known_first"))
+    )
+    new_weeks = F.col("weeks").bitwiseAND(F.bitwise_not("known_weeks"))
+    return _with_first_week(compared.withColumn("weeks", new_weeks).where("weeks != 0"))
+
+
 def _with_first_week(masks: DataFrame) -> DataFrame:
     earliest, known_first = F.col("earliest"), F.col("known_first")
     first_week = F.least(F.min(earliest).over(Window.partitionBy(*MEMBER_FEATURE)), known_first)

@@ -46,8 +46,8 @@ class CohortStore(HistoryStore):
         """Take in a load of each table. Merging a load again adds and changes nothing."""
         listings = members.select(*LISTING, F.lit(1).alias("days"))
         load = listings.unionByName(activity_masks(daily_metrics), allowMissingColumns=True)
-        known = self._known(daily_metrics.select("member_id").union(members.select("member_id")))
-        self._record(new_bits(load, known, _HISTORY_KEY, "days"))
+        ids = daily_metrics.select("member_id").union(members.select("member_id"))
+        self._merge(ids, lambda known: new_bits(load, known, _HISTORY_KEY, "days"))
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_HISTORY_KEY).agg(F.bit_or("days").alias("days"))

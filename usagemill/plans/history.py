@@ -1,7 +1,7 @@
 """What a store remembers about each member, and the table that is counted from it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ class HistoryStore(ABC):
     A merge adds only bits that are new, and the table is adjusted by these. Now and then the
     history is folded and the table counted afresh. The history is written first and the table
     under the same version, so whatever was stopped in between is completed by the next call.
-    Run one merge or erasure at a time.
+    Of two runs that start from the same version, the later one fails and changes nothing.
     """
 
     def __init__(self, table: VersionedTable, history: VersionedTable):
@@ -34,9 +34,9 @@ class HistoryStore(ABC):
         Returns the superseded folders that may still hold those members. This object removes the
         ones that it wrote itself; those of earlier runs are left for their owner to delete.
         """
-        others = self.history.read().join(members.select("member_id"), "member_id", "left_anti")
-        self.history.replace(_by_member(self._folded(others)))
-        self._catch_up()
+        base = self.history.version()
+        others = self.history.read(base).join(members.select("member_id"), "member_id", "left_anti")
+        self._write(self._folded(others), base + 1, whole=True)
         return self.history.remove_own_superseded()
 
     @abstractmethod
@@ -51,28 +51,45 @@ class HistoryStore(ABC):
     def _adjusted(self, fresh: DataFrame) -> DataFrame:
         """The rows of the table that the latest rows of the history change."""
 
-    def _known(self, load: DataFrame, as_of: int | None = None) -> DataFrame:
+    def _known(self, load: DataFrame, as_of: int) -> DataFrame:
         """The history of at least the members in `load`.
 
-        It is stored in order of member, so a small load reads only the pages that hold its ids.
+        It is stored in order of member, and the ids of a small load are pushed into its scan.
         """
         known = self.history.read(as_of)
-        ids = load.select("member_id").limit(SMALL_LOAD_ROWS + 1).toArrow()["member_id"]
+        if as_of == NO_VERSION:
+            return known
+        ids = load.select("member_id").limit(SMALL_LOAD_ROWS + 1).collect()
         if len(ids) > SMALL_LOAD_ROWS:
             return known
-        listed = "".join(f"{member}L, " for member in ids.drop_null().unique().to_pylist())
-        return known.where(f"member_id IN ({listed}0L) OR member_id IS NULL")
-
-    def _record(self, fresh: DataFrame, version: int | None = None, recount: bool = False) -> None:
-        """Add folded rows that are new to the history, and bring the table up to date."""
+        listed = ", ".join(f"{member or 0}L" for (member,) in {*ids, (0,)})
+        return known.where(f"member_id IN ({listed}) OR member_id IS NULL")
+
+    def _merge(
+        self,
+        load: DataFrame,
+        news: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+        recount: bool = False,
+    ) -> None:
+        """Add the folded rows that `news` finds lacking in what is known of a load's members.
+
+        A `version` that is already there is skipped, so a replayed micro-batch is harmless.
+        """
         self._catch_up()
-        if self.history.version() == NO_VERSION:
-            self.history.replace(_by_member(fresh), version)
-        elif recount or len(self.history.folders()) >= MAX_FOLDERS:
-            everything = self.history.read().unionByName(fresh, allowMissingColumns=True)
-            self.history.replace(_by_member(self._folded(everything)), version)
+        base = self.history.version()
+        version = base + 1 if version is None else version
+        if version <= base:
+            return
+        fresh = news(self._known(load, base))
+        if base != NO_VERSION and (recount or len(self.history.folders()) >= MAX_FOLDERS):
+            everything = self.history.read(base).unionByName(fresh, allowMissingColumns=True)
+            self._write(self._folded(everything), version, whole=True)
         else:
-            self.history.append(_by_member(fresh), version)
+            self._write(fresh, version, whole=base == NO_VERSION)
+
+    def _write(self, rows: DataFrame, version: int, whole: bool) -> None:
+        self.history.commit(rows.sortWithinPartitions("member_id"), version, whole)
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -91,7 +108,3 @@ def new_bits(load: DataFrame, known: DataFrame, key: Sequence[str], mask: str) -
     lacking = F.bitwise_not(F.coalesce(F.bit_or(mask), F.lit(0)))
     fresh = both.groupBy(*key).agg(F.bit_or("_loaded").bitwiseAND(lacking).alias(mask))
     return fresh.where(F.col(mask) != 0)
-
-
-def _by_member(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("member_id")

@@ -76,11 +76,11 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. Here and below, `version` defaults to the next one."""
-        self._commit(rows, version, "delta")
+        self._commit_once(rows, version, whole=False)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, version, "snapshot")
+        self._commit_once(rows, version, whole=True)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of the keys in `rows` and leave all other keys alone."""
@@ -93,6 +93,14 @@ class VersionedTable:
             newer = self._stamped(rows, commits[-1].version + 1)
             self.replace(self._newest(self._scan(commits).unionByName(newer)), version)
 
+    def commit(self, rows: DataFrame, version: int, whole: bool) -> None:
+        """Write exactly `version`, as the `whole` table or as an addition. Fails if it exists."""
+        kind = "snapshot" if whole else "delta"
+        folder = self._own.new(f"{self.folder}/{version:012d}-{kind}-")
+        self._stamped(rows, version).write.parquet(folder)
+        name, n_bytes = folder.rpartition("/")[2], files.total_size(self.spark, folder)
+        self._log.commit(version, kind=kind, name=name, n_bytes=n_bytes)
+
     def plus(self, changes: DataFrame) -> DataFrame:
         """The keys in `changes`, with its other columns added to the stored ones."""
         counts = [name for name in changes.columns if name not in self.key]
@@ -109,14 +117,10 @@ class VersionedTable:
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, self.folder)
 
-    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _commit_once(self, rows: DataFrame, version: int | None, whole: bool) -> None:
         newest = self.version()
-        version = newest + 1 if version is None else version
-        if version > newest:
-            folder = self._own.new(f"{self.folder}/{version:012d}-{kind}-")
-            self._stamped(rows, version).write.parquet(folder)
-            name, n_bytes = folder.rpartition("/")[2], files.total_size(self.spark, folder)
-            self._log.commit(version, kind=kind, name=name, n_bytes=n_bytes)
+        if version is None or version > newest:
+            self.commit(rows, newest + 1 if version is None else version, whole)
 
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
         """The commits that make up the table: the last snapshot and all after it."""

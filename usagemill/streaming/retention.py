@@ -53,11 +53,13 @@ class _WindowHits(HistoryStore):
         signup = F.col("signup_date")
         bits = sum(w.is_hit(signup).cast("int") * (1 << bit) for bit, w in enumerate(WINDOWS))
         seen = self._members.join(masks, "member_id").select(*_HITS_KEY, bits.alias("windows"))
-        known = self._known(masks).join(masks, "member_id", "left_semi")
+
+        def news(known: DataFrame) -> DataFrame:
+            return new_bits(seen, known.join(masks, "member_id", "left_semi"), _HITS_KEY, "windows")
 
         log = self._counted_members
         changed = log.latest() == NO_VERSION or log.entry(log.latest())["sum"] != self._checksum
-        self._record(new_bits(seen, known, _HITS_KEY, "windows"), version, recount=changed)
+        self._merge(masks, news, version, recount=changed)
         if changed and len(self.history.folders()) == 1:
             log.commit(version, sum=self._checksum)
 
