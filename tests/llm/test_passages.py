@@ -52,7 +52,8 @@ def test_the_index_finds_exactly_the_later_windows(texts, length):
 @pytest.mark.parametrize("length, hot_count", [(100, 2_000), (100, 3), (7, 2_000), (1, 2_000)])
 def test_removal_matches_brute_force(spark, rng, length, hot_count):
     passage = prose(rng, 60, "abcdéf")
-    texts = [*ODD_TEXTS, prose(rng, 90_000), "é" * 49 + "x", "é" * 50, "é" * 50]
+    long_text = prose(rng, 75_000)
+    texts = [*ODD_TEXTS, long_text, long_text[100_000:300_000], "é" * 49 + "x", *["é" * 50] * 2]
     for _ in range(60):
         start = rng.randrange(150)
         quote = passage[start : start + rng.randrange(70, 200)]

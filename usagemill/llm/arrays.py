@@ -87,8 +87,9 @@ class Texts:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of each range, as an Arrow column."""
-        owners, steps = expand(ends - starts)
-        return binary_column(self.data[starts[owners] + steps], offsets_of(ends - starts))
+        data = self.data.tobytes()
+        ranges = zip(starts.tolist(), ends.tolist())
+        return pa.array((data[start:end] for start, end in ranges), pa.binary(), size=len(starts))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -39,9 +39,7 @@ class BenchmarkIndex:
         starts = np.where(steps == 0, words.offsets[rows], word_ends[bounds[rows] + steps - 1])
         ends = word_ends[bounds[rows] + steps + np.minimum(lengths[rows], window_words) - 1]
 
-        text = words.data.tobytes()
-        windows = pa.array((text[a:b] for a, b in zip(starts, ends)), pa.large_binary())
-        numbers = windows.dictionary_encode().indices.to_numpy()
+        numbers = words.cut(starts, ends).dictionary_encode().indices.to_numpy()
         order = np.argsort(numbers)
         self._first_holder, self._n_holders = arrays.equal_runs(numbers[order])
         self._holders, self._item_ids = rows[order], items["item_id"].combine_chunks()

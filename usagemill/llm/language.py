@@ -142,14 +142,16 @@ def _features(column: pa.Array) -> Iterator[np.ndarray]:
         texts = Texts.of(pc.utf8_lower(column[start : start + _ROWS_AT_ONCE]), b" " * 3)
         # Shifted by a space, every text has some on both sides and none sees its neighbours.
         letters = (b" " + texts.data.tobytes() + b"  ").translate(_LETTERS_ONLY)
-        four_bytes = np.ndarray(len(texts.data), "<u4", letters, strides=(1,)).copy()
+        four_bytes = np.ndarray(len(texts.data), "<u4", letters, strides=(1,))
         first_cells = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
         cells = np.repeat(first_cells, np.diff(texts.offsets))
-        ngrams = np.empty((len(_NGRAM_BYTES), len(cells)), np.int64)
-        for hashed, n in zip(ngrams, _NGRAM_BYTES):
-            hashed[:] = cells + _hashed(four_bytes, n)
-        counts = np.bincount(ngrams.ravel(), minlength=len(texts) << _FEATURE_BITS)
-        counts = counts.astype(np.float32).reshape(len(texts), -1)
+        counts = np.zeros(len(texts) << _FEATURE_BITS, np.float32)
+        for first in range(0, len(cells), arrays.SLICE_BYTES):
+            part = slice(first, first + arrays.SLICE_BYTES)
+            stretch = four_bytes[part].copy()
+            ngrams = np.concatenate([cells[part] + _hashed(stretch, n) for n in _NGRAM_BYTES])
+            counts += np.bincount(ngrams, minlength=len(counts))
+        counts = counts.reshape(len(texts), -1)
         counts[:, [_hashed(np.frombuffer(b"    ", "<u4"), n)[0] for n in _NGRAM_BYTES]] = 0
         counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
         yield np.sqrt(counts, out=counts)

@@ -12,6 +12,7 @@ that is then alone with its anchor has nothing to match.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from usagemill.llm.packing import BLOCK_COLUMNS, Batches, Buckets, bucket_bits,
 MIN_BYTES = 100
 SEGMENTS_PER_INDEX = 2_000
 
+_WINDOWS_AT_ONCE = 1 << 17
+
 _SEGMENT = np.dtype(
     [
         ("anchor", "u8"),
@@ -93,7 +96,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFr
     nothing_hot = np.empty(0, np.uint64)
 
     def anchored_contents(ids: np.ndarray, column: pa.Array) -> np.ndarray:
-        segments = _segments(ids, column, min_bytes, nothing_hot)
+        segments = np.concatenate([*_segments(ids, column, min_bytes, nothing_hot)])
         return np.stack([segments["anchor"], segments["content"]])
 
     hot = spark.sparkContext.broadcast(hot_keys(texts, anchored_contents, hot_count))
@@ -102,37 +105,43 @@ def _shared_segments(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFr
 
     def scatter(batches: Batches) -> Batches:
         found = (_segments(*part, min_bytes, hot.value) for part in text_slices(batches))
-        return by_anchor.pack(map(_mark_copies, gather(found)))
+        return by_anchor.pack(map(_mark_copies, gather(chain.from_iterable(found))))
 
     # In a fixed order, a task that is run again folds and routes its segments as it did before.
     blocks = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, BLOCK_COLUMNS)
     return by_anchor.process(blocks, _drop_lone_segments, f"{_RANGE_COLUMNS}, anchor long")
 
 
-def _segments(ids: np.ndarray, column: pa.Array, min_bytes: int, hot: np.ndarray) -> np.ndarray:
-    """Cut the windows of some texts into segments. One with a hot anchor is its own anchor."""
+def _segments(
+    ids: np.ndarray, column: pa.Array, min_bytes: int, hot: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Cut the windows of some texts into segments. A window with a hot anchor is its own anchor."""
     texts = Texts.of(column)
     anchor_bytes = 1 << max(min_bytes.bit_length() - 2, 0)
-    anchor_at = _anchor_positions(texts.data, anchor_bytes, min_bytes)
-    edges = np.union1d(arrays.equal_runs(anchor_at)[0], texts.offsets)
-    starts, rows = edges[:-1], texts.rows_at(edges[:-1])
-    ends = np.minimum(edges[1:] + min_bytes - 1, texts.offsets[rows + 1])
-    whole = ends - starts >= min_bytes
-    starts, ends, rows = starts[whole], ends[whole], rows[whole]
-
-    segments = np.zeros(len(starts), _SEGMENT)
-    segments["anchor"] = texts.hashes(anchor_at[starts], anchor_at[starts] + anchor_bytes)
-    segments["content"] = texts.hashes(starts, ends)
-    segments["doc_id"], segments["start"] = ids[rows], starts - texts.offsets[rows]
-    segments["size"] = ends - starts
-
-    is_hot = arrays.places_in(hot, segments["anchor"]) >= 0
-    owners, steps = arrays.expand(np.where(is_hot, ends - starts - min_bytes + 1, 0))
-    windows, at = segments[owners], starts[owners] + steps
-    windows["anchor"] = windows["content"] = texts.hashes(at, at + min_bytes)
-    windows["start"] += steps
-    windows["size"] = min_bytes
-    return np.concatenate([segments[~is_hot], windows])
+    for first in range(0, len(texts.data) + 1, _WINDOWS_AT_ONCE):
+        stretch = texts.data[first : first + _WINDOWS_AT_ONCE + min_bytes - 1]
+        anchor_at = first + _anchor_positions(stretch, anchor_bytes, min_bytes)
+        row_edges = np.clip(texts.offsets, first, first + len(anchor_at))
+        edges = np.union1d(first + arrays.equal_runs(anchor_at)[0], row_edges)
+        starts, rows = edges[:-1], texts.rows_at(edges[:-1])
+        ends = np.minimum(edges[1:] + min_bytes - 1, texts.offsets[rows + 1])
+        whole = ends - starts >= min_bytes
+        starts, ends, rows = starts[whole], ends[whole], rows[whole]
+
+        segments, anchors = np.zeros(len(starts), _SEGMENT), anchor_at[starts - first]
+        segments["anchor"] = texts.hashes(anchors, anchors + anchor_bytes)
+        segments["content"] = texts.hashes(starts, ends)
+        segments["doc_id"], segments["start"] = ids[rows], starts - texts.offsets[rows]
+        segments["size"] = ends - starts
+        is_hot = arrays.places_in(hot, segments["anchor"]) >= 0
+        yield segments.compress(~is_hot)
+
+        owners, steps = arrays.expand(np.where(is_hot, ends - starts - min_bytes + 1, 0))
+        windows, at = segments.take(owners), starts[owners] + steps
+        windows["anchor"] = windows["content"] = texts.hashes(at, at + min_bytes)
+        windows["start"] += steps
+        windows["size"] = min_bytes
+        yield windows
 
 
 def _anchor_positions(data: np.ndarray, anchor_bytes: int, min_bytes: int) -> np.ndarray:
@@ -198,7 +207,7 @@ def _segment_bytes(batches: Batches) -> Batches:
                     "anchor": ranges.flatten().field("anchor"),
                     "doc_id": batch["doc_id"][part].take(rows),
                     "start": starts - texts.offsets[rows],
-                    "bytes": texts.cut(starts, ends).cast(pa.binary()),
+                    "bytes": texts.cut(starts, ends),
                 }
             )
 

@@ -35,7 +35,7 @@ class Rules:
 
 
 def judge_repetition(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add to each row the measures of its text and the verdict of `rules`.
+    """Add to each row the measures of its text and whether `rules` keep it.
 
     Words are separated by ASCII white space, and characters are the code points in words.
 
