@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, unruly_documents
+from usagemill.llm import near_duplicates
 from usagemill.llm.arrays import mix
 from usagemill.llm.documents import read_table
 from usagemill.llm.near_duplicates import (
@@ -70,7 +71,8 @@ def test_classes_match_brute_force(spark, rng, hot_count):
     assert [row.doc_id for row in result if row.kept] == sorted(set(expected))
 
 
-def test_bucket_mates_are_linked_even_if_neither_matches_the_typical_one(spark, rng):
+def test_bucket_mates_are_linked_even_if_neither_matches_the_typical_one(spark, rng, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_WEIGHT", 12_000)
     base = prose(rng, 3_000)
     variants = [edited(rng, base, 5) for _ in range(6)]
     texts = [base, *(f"{text} end" for text in variants), *(f"start {text}" for text in variants)]

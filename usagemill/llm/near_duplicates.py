@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from usagemill.llm import arrays
+from usagemill.llm.arrays import Texts
 from usagemill.llm.components import component_roots
 from usagemill.llm.documents import doc_id, named_texts, never_broadcast, one_row_per_id, stored
 from usagemill.llm.groups import with_summary
@@ -22,7 +23,10 @@ from usagemill.llm.packing import Batches
 from usagemill.llm.shingles import VECTOR_COLUMNS, tf_idf_vectors
 
 _SHINGLES_AT_ONCE = 256
-_MEMBERS_PER_SALT = 256
+
+# One side of a tile holds vectors of about this weight, in which even the shortest counts a little.
+_TILE_WEIGHT = 400_000
+_ROW_WEIGHT = 500
 
 
 @dataclass(frozen=True)
@@ -147,50 +151,91 @@ def _link_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that similar bucket mates form, without listing the pairs of a bucket.
 
     Each document is first compared with the most typical one of each of its buckets, which joins
-    a group of copies of any size. Bucket mates that are still in different classes are compared
+    a group of copies of any size. Bucket mates that are still in different classes are searched
     afterwards, so no link that could join two classes is lost.
     """
     members = vectors.select(F.explode("buckets").alias("bucket"), "doc_id", "shared", "private")
     typical = F.min_by("doc_id", F.struct("private", "doc_id")).alias("hub")
     spokes = stored(with_summary(members, ["bucket"], typical).where("doc_id != hub"), "spokes")
     roots = component_roots(_verified(spokes.select("doc_id", "hub"), vectors, similarity))
-    undecided = _open_pairs(spokes, roots, similarity)
-    bridges = stored(_verified(undecided, vectors, similarity), "links")
+    undecided = stored(_neighbourhoods(spokes, roots, similarity).join(vectors, "doc_id"), "open")
+    bridges = stored(_bridges(undecided, similarity), "links")
     return roots if bridges.isEmpty() else component_roots(roots.union(bridges))
 
 
-def _open_pairs(spokes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bucket mates of different classes whose weights alone do not rule out that they match."""
-
-    def may_match(less: Column, more: Column, private: Column) -> Column:
-        return less >= similarity.floor * (more + private)
+def _neighbourhoods(spokes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several classes, pooled under each bucket's `largest` class.
 
+    Pooling lists a group of copies once instead of once per band. A member is left out if private
+    weight alone keeps it from matching any bucket mate.
+    """
     members = spokes.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "bucket", "doc_id", "shared", "private", F.coalesce("root", "doc_id").alias("root")
     )
     classes = members.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.min("private").alias("private")
     )
-    mixed = classes.groupBy("bucket").agg(
+    buckets = classes.groupBy("bucket").agg(
         F.count("*").alias("n_classes"),
         F.max_by("root", F.struct("size", "root")).alias("largest"),
         F.min("private").alias("least_private"),
-        F.ceil(F.sum("size") / _MEMBERS_PER_SALT).alias("n_salts"),
     )
-    members = members.join(stored(mixed.where("n_classes > 1"), "buckets"), "bucket").where(
-        may_match(F.col("shared"), F.col("shared"), F.col("private") + F.col("least_private"))
-    )
-    members = stored(members, "members")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    outsiders = members.where("root != largest").withColumn("salt", every_salt).alias("a")
-    mates = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "n_salts")).alias("b")
-    shared = ("a.shared", "b.shared")
-    is_open = (
-        F.expr("a.bucket = b.bucket AND a.salt = b.salt")
-        & F.expr("b.root = b.largest OR b.root < a.root")
-        & may_match(F.least(*shared), F.greatest(*shared), F.expr("a.private + b.private"))
+    return (
+        members.join(stored(buckets.where("n_classes > 1"), "buckets"), "bucket")
+        .where(F.col("shared") >= similarity.floor * F.expr("shared + private + least_private"))
+        .select("largest", "doc_id", "root")
+        .distinct()
     )
-    return outsiders.join(mates, is_open).select("a.doc_id", "b.doc_id")
+
+
+def _bridges(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of classes that have similar members in a neighbourhood.
+
+    Only the outsiders of its largest class are looked up, in an inverted index of all members.
+    Both sides are cut into tiles of limited size, and an outsider gives one link per class.
+    """
+
+    def search(outsiders: pa.Table, mates: pa.Table) -> pa.Table:
+        links = set(_matching_classes(outsiders, mates, similarity.floor)) if len(mates) else ()
+        return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a_id", "b_id"])
+
+    def n_tiles(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, F.col("shared") + _ROW_WEIGHT)) / _TILE_WEIGHT)
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        columns = ["largest", "root", "shingles", "weights", "shared", "private"]
+        own_tile = F.pmod(F.xxhash64("doc_id"), f"n_{own}s")
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
+        dealt = side.select(*columns, own_tile, every_other).toDF(*columns, own, other)
+        return dealt.groupBy("largest", "row", "column")
+
+    is_outsider = F.col("root") != F.col("largest")
+    shape = n_tiles(is_outsider).alias("n_rows"), n_tiles(F.lit(True)).alias("n_columns")
+    members = with_summary(members, ["largest"], *shape).where("n_rows > 0")
+    outsiders = tiled(members.where(is_outsider), "row", "column")
+    tiles = outsiders.cogroup(tiled(members, "column", "row"))
+    return tiles.applyInArrow(search, "a_id long, b_id long")
+
+
+def _matching_classes(
+    outsiders: pa.Table, mates: pa.Table, floor: float
+) -> Iterator[tuple[int, int]]:
+    packed = Texts.of(mates["shingles"].combine_chunks())
+    owners, _ = arrays.expand(np.diff(packed.offsets) // 8)
+    order = np.argsort(packed.data.view(np.uint64))
+    shingles, owners = packed.data.view(np.uint64)[order], owners[order]
+    weights = Texts.of(mates["weights"].combine_chunks()).data.view(float)[order]
+    totals = mates["shared"].to_numpy() + mates["private"].to_numpy()
+    roots = mates["root"].to_numpy()
+    for outsider in _rows(outsiders):
+        own_shingles, own_weights = _unpacked(outsider)
+        firsts = np.searchsorted(shingles, own_shingles)
+        own, steps = arrays.expand(np.searchsorted(shingles, own_shingles, "right") - firsts)
+        found = firsts[own] + steps
+        overlaps = np.minimum(own_weights[own], weights[found])
+        common = np.bincount(owners[found], overlaps, len(mates))
+        union = totals + outsider["shared"] + outsider["private"] - common
+        yield from ((outsider["root"], root) for root in np.unique(roots[common >= floor * union]))
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,6 +267,6 @@ def _unpacked(vector: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(vector["shingles"], np.uint64), np.frombuffer(vector["weights"])
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
     for start in range(0, len(batch), 64):
         yield from batch.slice(start, 64).to_pylist()
