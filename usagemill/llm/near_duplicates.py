@@ -22,7 +22,7 @@ from usagemill.llm.groups import with_summary
 from usagemill.llm.packing import Batches
 from usagemill.llm.shingles import VECTOR_COLUMNS, tf_idf_vectors
 
-_SHINGLES_AT_ONCE = 256
+_SHINGLES_AT_ONCE = 128
 
 # One side of a tile holds vectors of about this weight, in which even the shortest counts a little.
 _TILE_WEIGHT = 400_000
