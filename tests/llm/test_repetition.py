@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -13,11 +13,12 @@ def words_of(text: str) -> list[str]:
     return [word.decode() for word in text.encode().split()]
 
 
-def repeated_words(words: list[str], n: int) -> list[str]:
-    ngrams = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
-    counts = Counter(ngrams)
-    places = {i + j for i, ngram in enumerate(ngrams) if counts[ngram] > 1 for j in range(n)}
-    return [words[place] for place in places]
+def repeated_words(words: list[str], n: int, with_first: bool = False) -> list[str]:
+    starts = defaultdict(list)
+    for i in range(len(words) - n + 1):
+        starts[tuple(words[i : i + n])].append(i)
+    copies = (found if with_first else found[1:] for found in starts.values() if len(found) > 1)
+    return [words[place] for place in {i + j for found in copies for i in found for j in range(n)}]
 
 
 def brute_force(text: str) -> dict:
@@ -30,8 +31,7 @@ def brute_force(text: str) -> dict:
         "word_chars": n_chars,
         "n_symbols": sum(char in "#*$%&|<>" for char in text),
         "n_dup_lines": len(repeats),
-        "n_repeat_words": len(repeated_words(words, 3)),
-        "dup_line_share": len(repeats) / max(len(lines), 1),
+        "n_repeat_words": len(repeated_words(words, 3, with_first=True)),
         "dup_line_coverage": len("".join(words_of(" ".join(repeats)))) / max(n_chars, 1),
         **{
             f"dup_{n}gram_coverage": len("".join(repeated_words(words, n))) / max(n_chars, 1)
@@ -58,8 +58,8 @@ def test_clean_texts_stay_and_each_rule_rejects_its_own(spark, rng):
         prose(rng, 100_000),
         prose(rng, 49),
         f"{phrase} " * 10,
-        f"{phrase} {prose(rng, 100)} {phrase}",
-        "\n".join([line, line, prose(rng, 200), line]),
+        f"{phrase} {prose(rng, 50)} {phrase}",
+        f"\n{line}\n".join(prose(rng, 4) for _ in range(20)),
     ]
 
     rows = by_id(judge_repetition(documents(spark, texts)))
@@ -67,7 +67,7 @@ def test_clean_texts_stay_and_each_rule_rejects_its_own(spark, rng):
     assert [row.kept for row in rows] == [True, True, False, False, False, False]
     assert [row.base_failed for row in rows] == [False, False, True, True, False, False]
     assert "dup_10gram_coverage" in rows[4].broken_rules
-    assert rows[5].broken_rules == ["dup_line_share"]
+    assert rows[5].broken_rules == ["dup_line_coverage"]
 
 
 def test_every_row_is_judged_and_result_columns_replace_others(spark, rng):

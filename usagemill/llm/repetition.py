@@ -29,7 +29,6 @@ class Rules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_dup_line_share: float = 0.30
     max_dup_line_coverage: float = 0.20
     max_ngram_coverage: Mapping[int, float] = field(default_factory=NGRAM_LIMITS.copy)
 
@@ -40,10 +39,10 @@ def judge_repetition(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Words are separated by ASCII white space, and characters are the code points in words.
 
     - `n_words`, `word_chars` and `n_symbols` count words, their characters and `SYMBOLS`.
-    - `n_dup_lines` counts lines with a word that equal an earlier line, `dup_line_share` is their
-      share of such lines, and `dup_line_coverage` their share of the characters.
-    - `n_repeat_words` counts the words in 3-grams that occur twice or more, and
-      `dup_<n>gram_coverage` is the share of the characters in such n-grams, first ones included.
+    - `n_dup_lines` counts lines with a word that equal an earlier line, and `dup_line_coverage` is
+      their share of the characters.
+    - `n_repeat_words` counts the words in 3-grams that occur twice or more, first ones included.
+    - `dup_<n>gram_coverage` is the share of the characters in n-grams that equal an earlier one.
     - `base_failed` is true for too few words or too many repeated ones. `broken_rules` names the
       shares that are over their limit, and a document with neither is `kept`.
 
@@ -52,7 +51,6 @@ def judge_repetition(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     sizes = sorted(rules.max_ngram_coverage)
     limits = {
-        "dup_line_share": rules.max_dup_line_share,
         "dup_line_coverage": rules.max_dup_line_coverage,
         **{f"dup_{n}gram_coverage": rules.max_ngram_coverage[n] for n in sizes},
     }
@@ -84,18 +82,24 @@ def measure_repetition(column: pa.Array, ngram_sizes: Sequence[int]) -> pa.Struc
         covered = arrays.row_sums(words.rows[chosen], len(texts), chars[chosen])
         return covered / np.maximum(word_chars, 1)
 
+    def words_from(starts: np.ndarray, n: int) -> np.ndarray:
+        owners, steps = arrays.expand(np.minimum(np.diff(starts, append=len(chars)), n))
+        return starts[owners] + steps
+
+    def ngram_coverage(n: int) -> np.ndarray:
+        starts, hashes = repeated[n]
+        return coverage(words_from(starts[_came_before(hashes)], n))
+
     first_words, n_line_words, is_repeat = _lines(texts, words)
-    n_dup_lines = count(words.rows[first_words[is_repeat]])
     repeated = dict(_repeated_ngrams(texts, words, {_REPEAT_WORDS, *ngram_sizes}))
     return arrays.struct_column(
         n_words=count(words.rows),
         word_chars=word_chars,
         n_symbols=count(texts.rows_at(np.flatnonzero(texts.is_any_of(SYMBOLS)))),
-        n_dup_lines=n_dup_lines,
-        n_repeat_words=count(words.rows[repeated[_REPEAT_WORDS]]),
-        dup_line_share=n_dup_lines / np.maximum(count(words.rows[first_words]), 1),
+        n_dup_lines=count(words.rows[first_words[is_repeat]]),
+        n_repeat_words=count(words.rows[words_from(repeated[_REPEAT_WORDS][0], _REPEAT_WORDS)]),
         dup_line_coverage=coverage(np.repeat(is_repeat, n_line_words)),
-        **{f"dup_{n}gram_coverage": coverage(repeated[n]) for n in ngram_sizes},
+        **{f"dup_{n}gram_coverage": ngram_coverage(n) for n in ngram_sizes},
     )
 
 
@@ -105,16 +109,20 @@ def _lines(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarr
     first_words = np.searchsorted(words.starts, lines.starts)
     n_words = np.diff(first_words, append=len(words.starts))
     starts, ends, rows = (values[n_words > 0] for values in lines)
-    is_repeat = np.ones(len(rows), bool)
-    _, firsts = np.unique(texts.hashes(starts, ends) + rows.astype(np.uint64), return_index=True)
-    is_repeat[firsts] = False
+    is_repeat = _came_before(texts.hashes(starts, ends) + rows.astype(np.uint64))
     return first_words[n_words > 0], n_words[n_words > 0], is_repeat
 
 
+def _came_before(values: np.ndarray) -> np.ndarray:
+    is_repeat = np.ones(len(values), bool)
+    is_repeat[np.unique(values, return_index=True)[1]] = False
+    return is_repeat
+
+
 def _repeated_ngrams(
     texts: Texts, words: Spans, sizes: set[int]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size, the words inside an n-gram that their text holds twice or more.
+) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """For each size, the starts and hashes of the n-grams that their text holds twice or more.
 
     The hash of an n-gram is rolled on from that of its first n - 1 words. It can repeat only
     where these do, so longer n-grams are followed at ever fewer places.
@@ -129,5 +137,4 @@ def _repeated_ngrams(
             kept = np.flatnonzero(room[starts] >= n)
             kept = kept[arrays.occurrences(rolled[kept]) > 1]
             starts, rolled = starts[kept], rolled[kept]
-            owners, steps = arrays.expand(np.minimum(np.diff(starts, append=len(hashes)), n))
-            yield n, starts[owners] + steps
+            yield n, (starts, rolled)
