@@ -2,17 +2,17 @@
 
 No machine can index a whole corpus, so the index is cut by content. Every window of `min_bytes`
 has an anchor, the one of its short substrings with the smallest hash, and neighbouring windows
-with one anchor form a segment. Equal windows have equal anchors, so an index over the segments of
-some anchors finds every repeat of their windows.
+with one anchor form a segment. Equal windows have equal anchors, so a segment that is alone with
+its anchor repeats nothing. All other segments go to the index shard of the place where their
+anchor first occurs. There a passage meets its copies, whose segments join up again.
 
-Two kinds of segment are settled before their bytes are shuffled. Copies of a whole segment, told
-by 64-bit hashes of the segment and its anchor, are folded into the earliest one. And a segment
-that is then alone with its anchor has nothing to match.
+A passage in a third of all documents would swamp its shard. So of segments that are equal as a
+whole, by 64-bit hashes of segment and anchor, only the first few are indexed and the rest cut.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,11 @@ from usagemill.llm.documents import named_texts, one_row_per_id, stored, text_sl
 from usagemill.llm.packing import BLOCK_COLUMNS, Batches, Buckets, bucket_bits, gather, hot_keys
 
 MIN_BYTES = 100
-SEGMENTS_PER_INDEX = 2_000
+INDEXED_COPIES = 8
+
+# A shard covers this many bytes of first occurrences; small shards share an index of this size.
+_SHARD_BYTES = 512
+_INDEX_BYTES = 1 << 17
 
 _WINDOWS_AT_ONCE = 1 << 17
 
@@ -38,15 +42,16 @@ _SEGMENT = np.dtype(
         ("doc_id", "i8"),
         ("start", "i4"),
         ("size", "i4"),
-        ("is_copy", "?"),
+        ("is_surplus", "?"),
     ]
 )
 _RANGE_COLUMNS = "doc_id long, start long, end long"
+_EXCERPT_COLUMNS = "shard long, doc_id long, start long, bytes binary"
 _RESULT_COLUMNS = "removed array<struct<start: long, end: long>>, kept_bytes binary"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_count: int = SEGMENTS_PER_INDEX
+    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_count: int = 2_000
 ) -> DataFrame:
     """Cut every byte that lies in a string of `min_bytes` which also starts earlier.
 
@@ -74,15 +79,15 @@ def repeated_ranges(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFra
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     segments = stored(_shared_segments(texts, min_bytes, hot_count), "segments")
-    wanted = _ranges_per_document(segments.where("anchor IS NOT NULL"))
+    wanted = _ranges_per_document(segments.where("shard IS NOT NULL"))
     matches = (
         texts.join(wanted, "doc_id")
-        .mapInArrow(_segment_bytes, "anchor long, doc_id long, start long, bytes binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_excerpts, min_bytes=min_bytes), _EXCERPT_COLUMNS)
+        .repartition("shard")
+        .sortWithinPartitions("shard")
         .mapInArrow(partial(_search_indexes, min_bytes=min_bytes), _RANGE_COLUMNS)
     )
-    return stored(matches, "matches").union(segments.where("anchor IS NULL").drop("anchor"))
+    return stored(matches, "matches").union(segments.where("shard IS NULL").drop("shard"))
 
 
 def _ranges_per_document(ranges: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def _ranges_per_document(ranges: DataFrame) -> DataFrame:
 
 
 def _shared_segments(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFrame:
-    """The segments to index, with their `anchor`, and the folded copies, without one."""
+    """The segments to index, with their `shard`, and the surplus copies, without one."""
     spark = texts.sparkSession
     nothing_hot = np.empty(0, np.uint64)
 
@@ -105,11 +110,11 @@ def _shared_segments(texts: DataFrame, min_bytes: int, hot_count: int) -> DataFr
 
     def scatter(batches: Batches) -> Batches:
         found = (_segments(*part, min_bytes, hot.value) for part in text_slices(batches))
-        return by_anchor.pack(map(_mark_copies, gather(chain.from_iterable(found))))
+        return by_anchor.pack(map(_mark_surplus, gather(chain.from_iterable(found))))
 
-    # In a fixed order, a task that is run again folds and routes its segments as it did before.
+    # In a fixed order, a task that is run again marks and routes its segments as it did before.
     blocks = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, BLOCK_COLUMNS)
-    return by_anchor.process(blocks, _drop_lone_segments, f"{_RANGE_COLUMNS}, anchor long")
+    return by_anchor.process(blocks, _assign_shards, f"{_RANGE_COLUMNS}, shard long")
 
 
 def _segments(
@@ -160,34 +165,42 @@ def _anchor_positions(data: np.ndarray, anchor_bytes: int, min_bytes: int) -> np
     return least & (1 << 31) - 1
 
 
-def _mark_copies(segments: np.ndarray) -> np.ndarray:
-    """Mark all but the earliest of equal segments."""
-    repeated = np.flatnonzero(arrays.occurrences(segments["content"]) > 1)
-    keys = [segments[name][repeated] for name in ("start", "doc_id", "anchor", "content")]
-    repeated = repeated[np.lexsort(keys)]
-    anchors, contents = segments["anchor"][repeated], segments["content"][repeated]
-    same = (anchors[1:] == anchors[:-1]) & (contents[1:] == contents[:-1])
-    segments["is_copy"][repeated[1:][same]] = True
+def _in_corpus_order(segments: np.ndarray, key: np.ndarray, more_than: int) -> np.ndarray:
+    """The places of segments whose `key` occurs `more_than` times, by key and earliest first."""
+    places = np.flatnonzero(arrays.occurrences(key) > more_than)
+    return places[np.lexsort([segments["start"][places], segments["doc_id"][places], key[places]])]
+
+
+def _mark_surplus(segments: np.ndarray) -> np.ndarray:
+    """Mark the segments that have `INDEXED_COPIES` equal ones before them."""
+    places = _in_corpus_order(segments, segments["content"].copy(), INDEXED_COPIES)
+    _, n_copies = arrays.equal_runs(segments[["anchor", "content"]][places])
+    segments["is_surplus"][places[arrays.expand(n_copies)[1] >= INDEXED_COPIES]] = True
     return segments
 
 
 def _route(segments: np.ndarray) -> np.ndarray:
-    """Copies that a task has already folded need not meet, so they are spread by document."""
+    """Copies that one task already knows to be surplus need not meet, so they go by document."""
     by_document = arrays.mix(segments["doc_id"].astype(np.uint64))
-    return np.where(segments["is_copy"], by_document, segments["anchor"])
+    return np.where(segments["is_surplus"], by_document, segments["anchor"])
+
+
+def _assign_shards(buckets: Iterator[np.ndarray]) -> Batches:
+    def as_rows(segments: np.ndarray, shards: pa.Array | np.ndarray) -> pa.RecordBatch:
+        starts = segments["start"].astype(np.int64)
+        columns = [segments["doc_id"].copy(), starts, starts + segments["size"], shards]
+        return pa.record_batch(columns, ["doc_id", "start", "end", "shard"])
 
+    for bucket in buckets:
+        others = _mark_surplus(bucket.compress(~bucket["is_surplus"]))
+        surplus = np.concatenate([part.compress(part["is_surplus"]) for part in (bucket, others)])
+        yield as_rows(surplus, pa.nulls(len(surplus), pa.int64()))
 
-def _drop_lone_segments(buckets: Iterator[np.ndarray]) -> Batches:
-    for segments in buckets:
-        folded = segments[segments["is_copy"]]
-        others = _mark_copies(segments[~segments["is_copy"]])
-        distinct = others[~others["is_copy"]]
-        shared = distinct[arrays.occurrences(distinct["anchor"]) > 1]
-        kept = np.concatenate([folded, others[others["is_copy"]], shared])
-        starts = kept["start"].astype(np.int64)
-        anchors = pa.array(kept["anchor"].astype(np.int64), mask=kept["is_copy"].copy())
-        columns = [kept["doc_id"].copy(), starts, starts + kept["size"], anchors]
-        yield pa.record_batch(columns, ["doc_id", "start", "end", "anchor"])
+        others = others.compress(~others["is_surplus"])
+        shared = others.take(_in_corpus_order(others, others["anchor"].copy(), 1))
+        firsts = shared.take(np.repeat(*arrays.equal_runs(shared["anchor"])))
+        documents = arrays.mix(firsts["doc_id"].astype(np.uint64)).view(np.int64)
+        yield as_rows(shared, documents + firsts["start"] // _SHARD_BYTES)
 
 
 def _flat_ranges(texts: Texts, ranges: pa.ListArray) -> arrays.Spans:
@@ -197,14 +210,19 @@ def _flat_ranges(texts: Texts, ranges: pa.ListArray) -> arrays.Spans:
     return arrays.Spans(starts, ends, rows)
 
 
-def _segment_bytes(batches: Batches) -> Batches:
+def _excerpts(batches: Batches, min_bytes: int) -> Batches:
+    """The bytes of the wanted segments. Neighbours that go to one shard become one excerpt."""
     for batch in batches:
         for part in arrays.byte_slices(batch["text"]):
             texts, ranges = Texts.of(batch["text"][part]), batch["ranges"][part]
-            starts, ends, rows = _flat_ranges(texts, ranges)
+            segments = np.stack([*_flat_ranges(texts, ranges), ranges.flatten().field("shard")])
+            starts, ends, rows, shards = segments[:, np.argsort(segments[0])]
+            follows = (starts[1:] == ends[:-1] - min_bytes + 1) & (rows[1:] == rows[:-1])
+            apart = np.pad(~follows | (shards[1:] != shards[:-1]), 1, constant_values=True)
+            starts, rows, ends = starts[apart[:-1]], rows[apart[:-1]], ends[apart[1:]]
             yield pa.record_batch(
                 {
-                    "anchor": ranges.flatten().field("anchor"),
+                    "shard": shards[apart[:-1]],
                     "doc_id": batch["doc_id"][part].take(rows),
                     "start": starts - texts.offsets[rows],
                     "bytes": texts.cut(starts, ends),
@@ -212,35 +230,31 @@ def _segment_bytes(batches: Batches) -> Batches:
             )
 
 
-def _index_shards(batches: Batches) -> Iterator[pa.Table]:
-    """Regroup segments that are sorted by anchor into tables that split no anchor."""
+def _whole_shards(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup excerpts that are sorted by shard into tables that split no shard."""
     held = []
     for batch in batches:
-        segments = pa.Table.from_batches([*held, batch])
-        anchors, start = segments["anchor"].to_numpy(), 0
-        while start + SEGMENTS_PER_INDEX < len(anchors):
-            stop = np.searchsorted(anchors, anchors[start + SEGMENTS_PER_INDEX], side="right")
-            if stop == len(anchors):
-                break
-            yield segments[start:stop]
-            start = stop
-        held = segments[start:].to_batches()
+        excerpts = pa.Table.from_batches([*held, batch])
+        bytes_before = arrays.offsets_of(pc.binary_length(excerpts["bytes"]).to_numpy())
+        shard_starts, _ = arrays.equal_runs(excerpts["shard"].to_numpy())
+        cuts = shard_starts[arrays.equal_runs(bytes_before[shard_starts] // _INDEX_BYTES)[0]]
+        yield from (excerpts[start:stop] for start, stop in pairwise(cuts))
+        held = excerpts[cuts[-1] :].to_batches()
     if held:
         yield pa.Table.from_batches(held)
 
 
 def _search_indexes(batches: Batches, min_bytes: int) -> Batches:
-    for shard in _index_shards(batches):
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        rows, offsets = later_windows(Texts.of(shard["bytes"].combine_chunks()), min_bytes)
-        # All windows of a segment overlap in its anchor, so the later ones form one range.
-        firsts, sizes = arrays.equal_runs(rows)
-        starts = shard["start"].to_numpy()[rows[firsts]]
+    for excerpts in _whole_shards(batches):
+        excerpts = excerpts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        rows, offsets = later_windows(Texts.of(excerpts["bytes"].combine_chunks()), min_bytes)
+        firsts, n_windows = arrays.equal_runs((rows << 32) + offsets - np.arange(len(rows)))
+        starts = excerpts["start"].to_numpy()[rows[firsts]] + offsets[firsts]
         yield pa.record_batch(
             {
-                "doc_id": shard["doc_id"].to_numpy()[rows[firsts]],
-                "start": starts + offsets[firsts],
-                "end": starts + offsets[firsts + sizes - 1] + min_bytes,
+                "doc_id": excerpts["doc_id"].to_numpy()[rows[firsts]],
+                "start": starts,
+                "end": starts + n_windows - 1 + min_bytes,
             }
         )
 
