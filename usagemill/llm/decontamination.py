@@ -86,7 +86,9 @@ def find_contamination(
 
     A benchmark of up to `max_part_bytes` is broadcast and costs no shuffle. A larger one is
     searched part by part, and the hits are joined back. Null texts have no words, a null
-    `item_id` is the empty one, and each row is judged by its text alone.
+    `item_id` is the empty one, and each row, repeated or not, is judged by its whole text alone.
+    The new columns replace any of the same name. An empty table gives no rows, an empty benchmark
+    no hits.
     """
     parts, n_parts = _benchmark_parts(benchmark, max_part_bytes)
     indexes = (BenchmarkIndex(part, window_words) for part in parts)

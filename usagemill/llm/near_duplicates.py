@@ -61,7 +61,8 @@ def duplicate_classes(
     text with too few words for a shingle is one shingle, so null and blank texts form one class.
 
     Rows that share an id count as one document. Rows without an id are compared with nothing;
-    they are kept and have no class. A task's memory follows the longest text.
+    they are kept and have no class. A task's memory follows the longest text. Other columns are
+    ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     copies = _later_copies(named_texts(docs), similarity, hot_count)

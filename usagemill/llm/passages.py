@@ -61,7 +61,8 @@ def remove_repeated_passages(
     characters. An anchor with over `hot_count` different segments is split up by window.
 
     A null text is empty. Of rows that share an id only one is returned, and rows without an id
-    are returned whole and match nothing. A task's memory follows the longest text.
+    are returned whole and match nothing. A task's memory follows the longest text. The new columns
+    replace any of the same name, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     cuts = _ranges_per_document(repeated_ranges(named_texts(docs), min_bytes, hot_count))

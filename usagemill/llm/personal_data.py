@@ -148,6 +148,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     Email addresses, IPv4 addresses, card numbers that pass the Luhn check and international phone
     numbers are `base` spans and always stay. The classifier adds others, unless they lie inside a
     span that is already there. A null text has none, and each row is judged by its text alone.
+    `spans` replaces a column of that name, and an empty table gives no rows.
     """
 
     def find(slices: Iterator[pa.Array]) -> Iterator[pa.StructArray]:

@@ -48,6 +48,7 @@ def judge_repetition(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A null or blank text has measures of 0 and fails. Each row is judged by its text alone, and
     n-grams and lines are told apart by 64-bit hashes. A task's memory follows the longest text.
+    The new columns replace any of the same name, and an empty table gives no rows.
     """
     sizes = sorted(rules.max_ngram_coverage)
     limits = {

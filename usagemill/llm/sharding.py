@@ -57,6 +57,8 @@ def assign_shards(
     Rows with the same value of `group`, by default the text, stay in one shard, so two shards
     differ by at most the largest group. Slots follow a fixed shuffle. A null text or group is the
     empty one. Every row gets a slot of its own, also if its id is null or the whole row repeats.
+    Groups of equal size take their turns in the order of a hash. The new columns replace any of the
+    same name, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -133,7 +133,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = CONTEXT_T
 
     The count is the tokenizer's own for the whole text, with special strings inside it handled as
     is its default. A tokenizer whose ids change when a probe is cut at spaces gets whole texts. A
-    null text is empty, and each row is counted by its text alone.
+    null text is empty, and each row, repeated or not, is counted by its text alone. The new columns
+    replace any of the same name, and an empty table gives no rows.
     """
     # A Python worker keeps a broadcast value, and with it the known pieces, from task to task.
     counter = broadcast(docs.sparkSession, TokenCounter(vocabulary))
