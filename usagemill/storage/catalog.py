@@ -43,17 +43,17 @@ def register_table(
 ) -> DataFrame:
     """Point table `schema.name` at a published version, by default the current one."""
     spark, table = warehouse.spark, _own_table(warehouse.spark, schema, name)
-    version = warehouse.version(name) if version is None else version
-    rows = warehouse.read(name, version)
-    location = f"LOCATION {_text(warehouse.folder(name, version))}"
-    columns = rows.schema.toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
+    folder, columns = warehouse.describe(name, version)
+    location = f"LOCATION {_text(folder)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) USING parquet {location}")
     spark.sql(f"ALTER TABLE {table} SET {location}")
-    if spark.table(table).dtypes != rows.dtypes:
-        # SQL can add columns to a Parquet table, but not drop or retype them.
-        catalog = spark._jsparkSession.sharedState().externalCatalog()
-        catalog.alterTableDataSchema(schema.lower(), name.lower(), rows._jdf.schema())
-        spark.catalog.refreshTable(table)
+    if (rows := spark.table(table)).schema.simpleString() == columns.simpleString():
+        return rows
+    # SQL can add columns to a Parquet table, but not drop or retype them.
+    catalog = spark._jsparkSession.sharedState().externalCatalog()
+    new_columns = warehouse.read(name, version)._jdf.schema()
+    catalog.alterTableDataSchema(schema.lower(), name.lower(), new_columns)
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -32,7 +32,7 @@ class Warehouse:
         another has been published since; otherwise the last writer wins.
         """
         log = self._log(name)
-        entry = {"folder": uuid.uuid4().hex, "schema": rows.schema.jsonValue()}
+        entry = {"folder": uuid.uuid4().hex, "schema": rows.schema.toNullable().jsonValue()}
         rows.write.parquet(f"{log.folder}/{entry['folder']}")
         if replacing is not None:
             return log.commit(replacing + 1, **entry)
@@ -48,13 +48,13 @@ class Warehouse:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a table, by default those of its current version."""
-        version = self.version(name) if version is None else version
-        schema = StructType.fromJson(self._log(name).entry(version)["schema"])
-        return self.spark.read.schema(schema).parquet(self.folder(name, version))
+        folder, schema = self.describe(name, version)
+        return self.spark.read.schema(schema).parquet(folder)
 
-    def folder(self, name: str, version: int) -> str:
-        """Where the Parquet files of a version lie."""
-        return f"{self.location}/{name}/{self._log(name).entry(version)['folder']}"
+    def describe(self, name: str, version: int | None = None) -> tuple[str, StructType]:
+        """The folder and the columns of a version, by default the current one."""
+        entry = self._log(name).entry(self.version(name) if version is None else version)
+        return f"{self.location}/{name}/{entry['folder']}", StructType.fromJson(entry["schema"])
 
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.location}/{name}")
