@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagemill.llm.documents import WORD_PATTERN, doc_id, named_texts, one_row_per_id, stored
+from usagemill.llm.documents import (
+    WORD_PATTERN,
+    doc_id,
+    named_texts,
+    never_broadcast,
+    one_row_per_id,
+    stored,
+)
 from usagemill.llm.suffixes import lcp_array, lcp_intervals, suffix_array
 
 MIN_LINES = 2
@@ -21,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     corpus and the document that it is `kept_in`.
 
     A null text stays null. Of rows that share an id only one is returned, and rows without an id
-    are returned whole and match nothing.
+    are returned whole and match nothing. The new columns replace any of the same name, and an empty
+    table gives no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -36,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     new_text = F.when(is_cut, shortened).otherwise(text)
     return (
         docs.select(doc_id(), F.struct("*").alias("document"))
-        .join(stored(copies, "line-runs"), "doc_id", "left")
+        .join(never_broadcast(stored(copies, "line-runs")), "doc_id", "left")
         .withColumn("lines", F.when(is_cut, F.split(text, "\n")))
         .withColumn("document", F.col("document").withField("text", new_text))
         .select("document.*", _or_empty("removed_lines"), _or_empty("repeated_runs"))
