@@ -51,6 +51,6 @@ def hash_chunk(hashed: str) -> Column:
     return F.shiftright(hashed, 52)
 
 
-def index_chunk(index: str) -> Column:
-    """The chunk of 65,536 consecutive whole numbers that `index` lies in."""
-    return F.shiftright(index, 16)
+def index_chunk(index: str, n: int) -> Column:
+    """One of about sqrt(n) chunks of about sqrt(n) consecutive numbers, for an index below `n`."""
+    return F.shiftright(index, n.bit_length() // 2)

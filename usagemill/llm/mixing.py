@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 
     Null is a source like any other. A null or blank text has size 0 and is not taken. Every row
     counts as a document, also if its id is null or repeats. The plan depends on the rows and the
-    recipe alone. Only the list of sources, one narrow row each, is sorted in one task.
+    recipe alone. Only the list of sources, one narrow row each, is sorted in one task. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
     sizes = docs.select(
         doc_id(),
@@ -159,7 +160,8 @@ def _slots(sources: DataFrame) -> DataFrame:
         .where(F.col("point").between(F.col("first_point"), last_point))
         .select("slot", "source_no")
     )
-    return with_total_before(dealt, "block", F.lit(1), ["source_no"], index_chunk("slot"), ["slot"])
+    chunk = index_chunk("slot", 1 << bits)
+    return with_total_before(dealt, "block", F.lit(1), ["source_no"], chunk, ["slot"])
 
 
 def _cell(point: Column) -> Column:

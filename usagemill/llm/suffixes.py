@@ -23,11 +23,13 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """
     columns = [*symbols.columns, "rank", "parted_at"]
     state, depth, settled = _looking_ahead(_first_ranks(symbols), 1), 1, []
+    n_suffixes = state.count()
     while True:
         depth *= 2
         # A settled suffix is carried along only while a tied one may still look ahead to it.
         waiting = state.where("awaited AND NOT tied").select(*columns, "depth", "tied")
-        state = _looking_ahead(_refined(state, depth).select(waiting.columns).union(waiting), depth)
+        refined = _refined(state, depth, n_suffixes).select(waiting.columns)
+        state = _looking_ahead(refined.union(waiting), depth)
         settled.append(state.where((F.col("depth") == depth) & ~F.col("tied")).select(columns))
         if state.where("tied").isEmpty():
             break
@@ -61,7 +63,8 @@ def lcp_intervals(lcp: DataFrame, min_length: int) -> DataFrame:
     the number of its `copies` and the `earliest` of them.
     """
     opens = F.col("lcp") < min_length
-    numbered = with_total_before(lcp, "opened", opens, ["symbol"], index_chunk("rank"), ["rank"])
+    chunk = index_chunk("rank", lcp.agg(F.sum("size")).first()[0] or 0)
+    numbered = with_total_before(lcp, "opened", opens, ["symbol"], chunk, ["rank"])
     numbered = numbered.withColumn("interval", F.col("opened") + opens.cast("long"))
     intervals = with_summary(
         stored(numbered, "intervals"),
@@ -96,12 +99,12 @@ def _looking_ahead(state: DataFrame, depth: int) -> DataFrame:
     return stored(state.withColumns(known), "doubling")
 
 
-def _refined(state: DataFrame, depth: int) -> DataFrame:
+def _refined(state: DataFrame, depth: int, n_suffixes: int) -> DataFrame:
     """Split every group of tied suffixes by the rank of their second halves."""
     tied = state.where("tied")
     parts = tied.groupBy("rank", "onward").count()
     parts = with_total_before(
-        parts, "smaller", F.col("count"), ["rank"], index_chunk("onward"), ["onward"]
+        parts, "smaller", F.col("count"), ["rank"], index_chunk("onward", n_suffixes), ["onward"]
     )
     return tied.join(parts, ["rank", "onward"]).withColumns(
         {
