@@ -13,7 +13,11 @@ from usagemill.storage.workspace import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small batches keep the memory of Python workers and Arrow buffers low next to the JVM's heap.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -91,9 +95,11 @@ def never_broadcast(findings: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
