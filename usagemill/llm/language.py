@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from usagemill.llm import arrays
 from usagemill.llm.arrays import Texts
-from usagemill.llm.documents import with_measures
+from usagemill.llm.documents import stored, with_measures
 from usagemill.parallel import broadcast
 
 UNDETERMINED = "und"
@@ -28,9 +28,6 @@ _NGRAM_BYTES = (2, 3, 4)
 _FEATURE_BITS = 14
 _ROWS_AT_ONCE = 64
 
-# Up to this rank, Spark cuts each language down in every task before it shuffles.
-_MAX_ROWS_PER_LANGUAGE = 1_000
-
 # Each training text is also learned from excerpts of these sizes, for the sake of short texts.
 _EXCERPT_CHARS = (12, 30, 100)
 _EPOCHS = 4
@@ -92,7 +89,7 @@ def codewords(n_languages: int) -> np.ndarray:
 def train_language_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`, and from nothing else.
 
-    The languages share `max_rows` different texts evenly, from 1 to 1,000 each. The texts are
+    The languages share `max_rows` different texts evenly, with at least one each. The texts are
     chosen by their hash, so the model depends on neither the order nor the ids of the rows.
     """
     sample = _training_texts(labelled, max_rows).mapInArrow(
@@ -119,6 +116,8 @@ def identify_languages(
     It is `ambiguous` if the next language comes within `min_margin` of that score. A text that is
     null or has no letter is `und` with score 0, as is every text if the model knows no language.
     Each row is judged by its text alone. The model takes under 128 kB per language beyond six.
+    The new columns replace any of the same name, and an empty table gives no rows. Of languages
+    that tie, the first by name wins.
     """
     shared = broadcast(docs.sparkSession, model)
 
@@ -167,10 +166,16 @@ def _training_texts(labelled: DataFrame, max_rows: int) -> DataFrame:
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = rows.select("lang", "draw").distinct().withColumn("place", place)
-    share = min(max_rows // max(n_languages, 1), _MAX_ROWS_PER_LANGUAGE)
-    chosen = chosen.where(F.col("place") <= max(share, 1))
+    share = max(max_rows // max(n_languages, 1), 1)
+    draws = stored(rows.select("lang", "draw").distinct(), "draws")
+    # Hashes are even, so only a language's lowest few need to be ranked, however many it has.
+    is_low = F.col("draw") / 2.0**63 * F.col("count") < 1.5 * share + 20
+    chosen = (
+        draws.join(F.broadcast(draws.groupBy("lang").count()), "lang")
+        .where(is_low)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= share)
+    )
     return rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
