@@ -65,6 +65,16 @@ def test_many_languages_are_learned_from_a_bounded_sample(spark, rng):
     assert any(flags) and not flags[0] and not flags[-1]
 
 
+def test_stray_labels_cannot_push_the_sample_over_its_bound(spark, rng):
+    labels = ["zz"] * 3 + [f"stray {number:02}" for number in range(40)]
+    rows = [(label, prose(rng, 10)) for label in labels]
+    labelled = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+
+    model = train_language_model(labelled, max_rows=3)
+
+    assert model.languages == ["stray 00", "stray 01", "zz"]
+
+
 @pytest.mark.parametrize("labelled", ["true", "false"])
 def test_one_language_or_none_rejects_only_texts_without_letters(spark, labelled):
     docs = unruly_documents(spark, "some words", "score", "draw", "document")

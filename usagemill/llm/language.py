@@ -89,8 +89,9 @@ def codewords(n_languages: int) -> np.ndarray:
 def train_language_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`, and from nothing else.
 
-    The languages share `max_rows` different texts evenly, with at least one each. The texts are
-    chosen by their hash, so the model depends on neither the order nor the ids of the rows.
+    The languages share `max_rows` different texts evenly; if there are more languages than that,
+    those with the most texts get one each. The texts are chosen by their hash, so the model
+    depends on neither the order nor the ids of the rows.
     """
     sample = _training_texts(labelled, max_rows).mapInArrow(
         _examples, "lang string, draw long, excerpt int, features binary, values binary"
@@ -161,17 +162,17 @@ def _hashed(four_bytes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _training_texts(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """Per language, the different texts with the smallest hashes."""
+    """Per language, the different texts with the smallest hashes. `max_rows` bounds broadcasts."""
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    share = max(max_rows // max(n_languages, 1), 1)
     draws = stored(rows.select("lang", "draw").distinct(), "draws")
+    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows)
+    share = max_rows // max(languages.count(), 1)
     # Hashes are even, so only a language's lowest few need to be ranked, however many it has.
     is_low = F.col("draw") / 2.0**63 * F.col("count") < 1.5 * share + 20
     chosen = (
-        draws.join(F.broadcast(draws.groupBy("lang").count()), "lang")
+        draws.join(F.broadcast(languages), "lang")
         .where(is_low)
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= share)
