@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unruly_documents
+from usagemill.llm import sharding
 from usagemill.llm.sharding import ShardLoads, assign_shards, write_shards
 
 
@@ -56,5 +57,16 @@ def test_odd_rows_get_slots_of_their_own_and_are_written_in_order(spark, tmp_pat
     assert set(written["entry"] + written["count"] + written["odd.name"]) == {"mine"}
 
 
+def test_a_much_repeated_row_is_numbered_by_many_tasks(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(sharding, "_MAX_REPEATS", 20)
+    docs = spark.range(900, numPartitions=2).selectExpr("bigint(NULL) doc_id", "'same' text", "id")
+
+    rows = assign_shards(docs).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.shard, row.slot) for row in rows) == [(0, slot) for slot in range(900)]
+    assert sorted(row.id for row in rows) == list(range(900))
+    assert max(Counter(row.task for row in rows).values()) < 300
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert assign_shards(no_documents).collect() == []

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagemill.functions.columns import quotient
 from usagemill.llm.documents import doc_id, stored, text_or_empty
 from usagemill.llm.groups import hash_chunk, with_total_before
 
@@ -23,6 +24,9 @@ N_SHARDS = 24
 # What a row takes besides its text: its id.
 ROW_BYTES = 8
 
+# One task numbers at most this many rows that agree in id, group and size.
+_MAX_REPEATS = 10_000
+
 
 class ShardLoads:
     """A heap of shards by load. Ties go to the smaller shard number."""
@@ -59,6 +63,9 @@ def assign_shards(
     empty one. Every row gets a slot of its own, also if its id is null or the whole row repeats.
     Groups of equal size take their turns in the order of a hash. The new columns replace any of the
     same name, and an empty table gives no rows.
+
+    If a row repeats too often for one task, rows are told apart by their place in the input. The
+    shards stay the same, but the order of the slots then depends on how the input is split.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -69,7 +76,13 @@ def assign_shards(
         (F.octet_length(text_or_empty()).cast("long") + ROW_BYTES).alias("size"),
         *(docs[f"`{name}`"].alias(f"other_{i}") for i, name in enumerate(others)),
     )
-    entries = stored(rows.groupBy("entry", "size").count(), "entries").select("*", "entry.group")
+    entries = _counted_entries(rows)
+    if not entries.where(F.col("count") > _MAX_REPEATS).isEmpty():
+        # Once stored, these parts stay the same whatever is computed again.
+        rows = stored(rows.withColumn("place", F.monotonically_increasing_id()), "rows")
+        part = quotient("place", _MAX_REPEATS)
+        rows = rows.withColumn("entry", F.col("entry").withField("part", part))
+        entries = _counted_entries(rows)
     groups = entries.groupBy("group").agg(F.sum(F.col("size") * F.col("count")).alias("load"))
     placed = entries.join(_group_shards(stored(groups, "groups"), n_shards), "group")
     placed = stored(placed.withColumn("draw", F.xxhash64("entry")).drop("group"), "placed")
@@ -90,6 +103,10 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _counted_entries(rows: DataFrame) -> DataFrame:
+    return stored(rows.groupBy("entry", "size").count(), "entries").select("*", "entry.group")
+
+
 def _group_shards(groups: DataFrame, n_shards: int) -> DataFrame:
     """The `shard` of each `group`. Those of one load take their turns in order of a hash."""
     histogram = groups.groupBy("load").count().repartition(1).sortWithinPartitions(F.desc("load"))
