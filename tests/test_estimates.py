@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from usagemill.definitions import expand
 from usagemill.estimates import audiences, distributions, queries
-from usagemill.estimates.panel import draw_panel
+from usagemill.estimates.panel import could_be_in_panel, draw_panel
 from usagemill.sources.raw import read_raw
 from usagemill.sources.schemas import DAILY_METRICS, MEMBERS
 
@@ -146,3 +146,15 @@ def test_the_panel_depends_on_the_seed_alone(spark, small_source):
 
     assert_same_rows(draw_panel(members.union(members.limit(50)).repartition(5)), panel)
     assert set(rows_of(draw_panel(members, seed=1))) != set(panel)
+
+
+def test_the_panel_filter_keeps_every_winner_and_few_others(spark):
+    plan = "if(id < 30, concat('tiny ', id), if(id % 3 = 0, 'pro', 'free')) plan_type"
+    members = spark.range(20_000).selectExpr("id member_id", plan, "DATE '2024-01-01' signup_date")
+    panel = draw_panel(members)
+
+    passed = members.where(could_be_in_panel(panel))
+
+    assert panel.join(passed, "member_id", "left_anti").isEmpty()
+    assert passed.count() < 1.1 * panel.count()
+    assert members.where(could_be_in_panel(panel.limit(0))).isEmpty()

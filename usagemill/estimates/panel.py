@@ -1,6 +1,6 @@
 """A repeatable random panel of members, and retention estimated from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.functions.columns import quotient
@@ -14,6 +14,9 @@ PANEL_SEED = 2024
 # The leading bits of the lottery number cut each plan into 4,096 even chunks.
 _CHUNK_BITS = 12
 
+# Members of tiny plans win with any number. So many are listed, lest they raise the bound for all.
+_LISTED_WINNERS = 200
+
 
 def draw_panel(members: DataFrame, one_in: int = PANEL_ONE_IN, seed: int = PANEL_SEED) -> DataFrame:
     """Exactly one in `one_in` of each plan's members, rounded up, with the plan's `population`.
@@ -21,7 +24,7 @@ def draw_panel(members: DataFrame, one_in: int = PANEL_ONE_IN, seed: int = PANEL
     Each member gets a lottery number from a seeded hash of their id, and the lowest numbers win.
     The draw therefore depends neither on repeated listings nor on how the table is split.
     """
-    lottery = F.xxhash64(F.lit(seed), "member_id")
+    lottery = _lottery(seed)
     entrants = first_signups(members, ["plan_type"]).withColumns(
         {
             "stratum": F.struct("plan_type"),
@@ -37,11 +40,29 @@ def draw_panel(members: DataFrame, one_in: int = PANEL_ONE_IN, seed: int = PANEL
     )
 
 
-def panel_retention(panel: DataFrame, daily_metrics: DataFrame) -> DataFrame:
+def could_be_in_panel(panel: DataFrame, seed: int = PANEL_SEED) -> Column:
+    """A test of `member_id` that all of the panel pass and, if `seed` drew it, few other members.
+
+    It needs no join, so other tables shrink to about the panel's share before they are shuffled.
+    """
+    lottery = _lottery(seed)
+    numbers = panel.select(lottery.alias("number")).orderBy(F.desc("number"))
+    highest = [row.number for row in numbers.take(_LISTED_WINNERS)]
+    return (lottery < highest[-1]) | lottery.isin(highest) if highest else F.lit(False)
+
+
+def panel_retention(
+    panel: DataFrame, daily_metrics: DataFrame, seed: int = PANEL_SEED
+) -> DataFrame:
     """Per plan, the share of the panel that was active in each retention window."""
     plan = ["plan_type", "population"]
     estimates = (
         F.avg(F.col(window.flag).cast("int")).alias(f"estimate_d{window.day}") for window in WINDOWS
     )
-    flags = flag_windows(panel, activity_masks(daily_metrics), plan)
+    masks = activity_masks(daily_metrics.where(could_be_in_panel(panel, seed)))
+    flags = flag_windows(panel, masks, plan)
     return flags.groupBy(*plan).agg(F.count("*").alias("sample_size"), *estimates)
+
+
+def _lottery(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("member_id").cast("long"))
