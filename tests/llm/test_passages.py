@@ -1,4 +1,6 @@
 import hashlib
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,29 @@ def test_the_index_finds_exactly_the_later_windows(texts, length):
     assert list(zip(*later_windows(Texts.of(pa.array(texts + texts[:1])), length))) == expected
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    st.lists(st.text("abc", min_size=1, max_size=45), min_size=3, max_size=3),
+    st.lists(st.lists(st.integers(0, 2), max_size=7), min_size=1, max_size=6),
+)
+def test_texts_of_shared_passages_are_sorted_like_plain_strings(passages, recipes):
+    texts = ["".join(passages[number] * 2 for number in recipe) for recipe in recipes]
+    tails = [text[start:] for text in texts for start in range(len(text) + 1)]
+    symbols = np.array([ord(tail[:1] or "\0") for tail in tails], np.uint16)
+
+    suffixes = suffix_array(symbols)
+
+    assert suffixes.tolist() == sorted(range(len(tails)), key=tails.__getitem__)
+    shared = [min(len(commonprefix(pair)), 60) for pair in pairwise(sorted(tails))]
+    assert common_prefixes(symbols[suffixes - 1], 60).tolist() == [0, *shared]
+
+
+def test_an_index_of_several_megabytes_finds_a_long_copy():
+    text = np.random.default_rng(0).bytes(1_200_000)
+    rows, offsets = later_windows(Texts.of(pa.array([text, text[5:]])), 100)
+    assert rows.all() and np.array_equal(offsets, np.arange(len(text) - 5 - 99))
+
+
 @pytest.mark.parametrize("length, hot_count", [(100, 2_000), (100, 3), (7, 2_000), (1, 2_000)])
 def test_removal_matches_brute_force(spark, rng, length, hot_count):
     passage = prose(rng, 60, "abcdéf")

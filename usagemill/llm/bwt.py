@@ -6,7 +6,7 @@ longest-common-prefix array in increasing order, so it can stop at the length th
 
 import numpy as np
 
-from usagemill.llm.arrays import Texts, equal_runs, offsets_of
+from usagemill.llm.arrays import Texts, equal_runs, expand, offsets_of
 
 _END = 0
 
@@ -25,31 +25,30 @@ def later_windows(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The order of all suffixes of texts that each end in symbol 0. Equal ones keep their order."""
-    n = len(symbols)
-    ends = np.flatnonzero(symbols == _END)
-    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)
-    width = max(int(symbols.max()).bit_length(), 4)
-    depth = 63 // width
-    padded = np.concatenate([symbols, np.zeros(depth, symbols.dtype)])
-    keys = np.zeros(n, np.int64)
-    for step in range(depth):
-        keys <<= width
-        keys |= padded[step : step + n]
-    beyond_end = np.maximum(depth - left, 0) * width
-    keys = keys >> beyond_end << beyond_end
+    """The order of all suffixes of texts that each end in symbol 0. Equal ones keep their order.
 
-    suffixes, ranks, tied = np.arange(n), np.empty(n, np.int64), np.arange(n)
+    Copies of a passage stay tied over its whole length, and are in the same order all along it.
+    So prefix doubling runs only at the forks where tied suffixes go different ways, and every
+    other suffix follows the next fork or settled suffix, its leader.
+    """
+    ranks, tied, depth = _first_ranks(symbols)
+    tied = _split_ties(ranks, tied, ranks[tied + depth])
+    at_fork = _are_forks(ranks, tied)
+    tied, followers = tied.compress(at_fork), tied.compress(~at_fork)
+    leaders = np.arange(len(symbols) + 1)
+    leaders[followers] = len(symbols)
+    leaders = np.minimum.accumulate(leaders[::-1])[::-1]
+
+    # Suffixes that are tied agree on everything up to their jumps.
+    tied, jumps = _split_ties(ranks, tied, ranks[tied + 1]), leaders[1:].copy()
     while len(tied):
-        order = np.argsort(keys)
-        suffixes[tied] = members = suffixes[tied][order]
-        starts, sizes = equal_runs(keys[order])
-        ranks[members] = np.repeat(tied[starts], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        members = suffixes[tied]
-        onward = np.where(left[members] < depth, members, ranks.take(members + depth, mode="clip"))
-        keys = ranks[members] * n + onward
-        depth *= 2
+        targets = jumps[tied]
+        jumps[tied] = jumps[targets]
+        tied = _split_ties(ranks, tied, ranks[targets])
+    _split_ties(ranks, followers, ranks[leaders[followers]])
+
+    suffixes = np.empty_like(ranks)
+    suffixes[ranks] = np.arange(len(ranks))
     return suffixes
 
 
@@ -59,13 +58,13 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     The suffixes that start with one string form an interval. Extending all intervals of strings
     of one length backwards gives those of the next length, and an interval end that is met for
     the first time parts two suffixes that agree on exactly the shorter length. Only intervals
-    with a new end are extended further, so the work is linear in the text.
+    with a new end are extended further, so there are no more of them than suffixes.
     """
-    index = _WaveletMatrix(transform)
+    index = _RunIndex(transform)
     prefixes = np.full(len(transform) + 1, limit, np.int32)
     prefixes[[0, -1]] = 0
     # Every end of a text counts as a symbol of its own, so that no match runs across it.
-    bounds = np.union1d(np.arange(index.first_rows[_END + 1]), index.first_rows).astype(np.int32)
+    bounds = np.union1d(np.arange(index.first_rows[_END + 1]), index.first_rows)
     lows, highs = bounds[:-1], bounds[1:]
     for length in range(limit):
         new = np.flatnonzero(prefixes[highs] == limit)
@@ -76,29 +75,103 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return prefixes[:-1]
 
 
-class _WaveletMatrix:
-    """Rank counts over a transform, which list the symbols in an interval without reading it."""
+class _RunIndex:
+    """A transform as its runs of one symbol, which are few where the text repeats."""
 
     def __init__(self, transform: np.ndarray):
         self.first_rows = offsets_of(np.bincount(transform))
-        self._ones_before = []
-        for bit in range(int(transform.max()).bit_length()):
-            is_one = (transform >> bit & 1).astype(bool)
-            self._ones_before.append(offsets_of(is_one).astype(np.int32))
-            transform = np.concatenate([transform.compress(~is_one), transform.compress(is_one)])
+        self._starts, sizes = equal_runs(transform)
+        self._ends, n_runs = self._starts + sizes, len(sizes)
+        self._run_at = np.repeat(np.arange(n_runs), sizes)
+
+        symbols = transform[self._starts]
+        order = np.argsort(symbols, kind="stable")
+        # One step backwards moves all suffixes of a run by the same number of rows.
+        self._shifts = np.empty_like(order)
+        self._shifts[order] = offsets_of(sizes[order])[:-1] - self._starts[order]
+
+        alike = np.flatnonzero(np.diff(symbols[order]) == 0)
+        self._previous, self._next = np.full(n_runs, -1), np.full(n_runs, n_runs)
+        self._previous[order[alike + 1]], self._next[order[alike]] = order[alike], order[alike + 1]
 
     def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The intervals of all strings that put one symbol before those of the given intervals."""
-        # The levels sort by the lowest bit first, so the last one is in suffix order itself.
-        for ones_before in self._ones_before:
-            n_zeros = len(ones_before) - 1 - ones_before[-1]
-            low_ones, high_ones = ones_before.take(lows), ones_before.take(highs)
-            lows = np.concatenate([lows - low_ones, low_ones + n_zeros])
-            highs = np.concatenate([highs - high_ones, high_ones + n_zeros])
-            filled = np.flatnonzero(lows < highs)
-            lows, highs = lows.take(filled), highs.take(filled)
-        inside_text = lows >= self.first_rows[_END + 1]
-        return lows[inside_text], highs[inside_text]
+        """The intervals of all strings that put one symbol before those of the given intervals.
+
+        A symbol's first run in an interval gives a low end and its last run a high end. The new
+        intervals do not overlap, so sorting pairs the ends up.
+        """
+        firsts, lasts = self._run_at[lows], self._run_at[highs - 1]
+        owners, steps = expand(lasts - firsts + 1)
+        first_runs = firsts[owners]
+        runs = first_runs + steps
+        opens = np.flatnonzero(self._previous[runs] < first_runs)
+        closes = np.flatnonzero(self._next[runs] > lasts[owners])
+        opening, closing = runs[opens], runs[closes]
+        lows = np.maximum(self._starts[opening], lows[owners[opens]]) + self._shifts[opening]
+        highs = np.minimum(self._ends[closing], highs[owners[closes]]) + self._shifts[closing]
+        lows, highs = np.sort(lows), np.sort(highs)
+        n_text_ends = np.searchsorted(lows, self.first_rows[_END + 1])
+        return lows[n_text_ends:], highs[n_text_ends:]
+
+
+def _first_ranks(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ranks of the suffixes by their first symbols, the tied suffixes, and that depth.
+
+    A rank is the number of smaller suffixes. One that ends within the depth is never tied.
+    """
+    n, width = len(symbols), max(int(symbols.max()).bit_length(), 4)
+    depth = (63 - n.bit_length()) // width
+    padded = np.concatenate([symbols, np.zeros(depth, symbols.dtype)])
+    keys, goes_on = np.zeros(n, np.int64), np.ones(n, bool)
+    for step in range(depth):
+        goes_on &= padded[step : step + n] != _END
+        keys <<= width
+        keys |= padded[step : step + n] * goes_on
+    keys, suffixes = _sorted_pairs(keys, np.arange(n), n.bit_length())
+    opens = _changes(keys) | (keys & (1 << width) - 1 == _END)
+    ranks = np.empty(n, np.int64)
+    ranks[suffixes] = _run_starts(opens)
+    return ranks, _in_longer_runs(suffixes, opens), depth
+
+
+def _split_ties(ranks: np.ndarray, tied: np.ndarray, onward: np.ndarray) -> np.ndarray:
+    """Refine the `ranks` of whole groups of `tied` suffixes; return those still tied, in order."""
+    bits = len(ranks).bit_length()
+    keys, tied = _sorted_pairs(ranks[tied] << bits | onward, tied, bits)
+    before, opens = keys >> bits, _changes(keys)
+    ranks[tied] = before + _run_starts(opens) - _run_starts(_changes(before))
+    return _in_longer_runs(tied, opens)
+
+
+def _are_forks(ranks: np.ndarray, tied: np.ndarray) -> np.ndarray:
+    """For tied suffixes in order, whether their group has several ranks one symbol further on."""
+    groups, is_fork = ranks[tied], np.zeros(len(ranks), bool)
+    is_fork[groups.compress(_changes(ranks[tied + 1]) & ~_changes(groups))] = True
+    return is_fork[groups]
+
+
+def _sorted_pairs(keys: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their places of `bits` bits, in order. Packed into one number they sort fastest."""
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.lexsort([places, keys])
+        return keys[order], places[order]
+    packed = keys << bits | places
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
+def _run_starts(opens: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
+def _in_longer_runs(values: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    return values.compress(~(opens & np.roll(opens, -1)))
 
 
 def _symbols(texts: Texts) -> np.ndarray:
