@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, unruly_documents
+from usagemill.llm import mixing
 from usagemill.llm.mixing import Recipe, mixed_documents, plan_mix
 from usagemill.llm.queries import source_mix
 
@@ -72,6 +74,45 @@ def test_mixed_documents_keep_their_columns_and_every_row_counts(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 2: 2, None: 2}
 
 
+def test_many_sources_are_ranked_and_reshared_across_partitions(spark, rng, shuffled_joins):
+    sizes = {f"host-{number}": int(2 ** rng.uniform(0, 9)) for number in range(600)} | {None: 40}
+    docs = corpus(spark, [(name, "w " * size) for name, size in sizes.items()])
+
+    usage = plan_mix(docs, Recipe(block_words=64)).usage().collect()
+
+    targets = reshared_targets(sizes)
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert {row.source: row.taken for row in usage} == pytest.approx(targets, abs=0.5)
+
+
+def test_the_copies_of_a_row_are_scattered_over_tasks(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_LOT", 70)
+    docs = spark.range(900).selectExpr("bigint(NULL) doc_id", "'web' source", "'two words' text")
+
+    mix = plan_mix(docs, Recipe(budget=1, block_words=2))
+
+    rows = mix.documents.join(mix.pieces, "row_id").orderBy("slot").collect()
+    copies = [row["copy"] for row in rows]
+    assert sorted(copies) == list(range(900)) != copies
+    per_task = mix.documents.groupBy(F.shiftright("row_id", 33)).count()
+    assert per_task.agg(F.max("count")).first()[0] < 450
+
+
+def test_a_null_source_is_not_mistaken_for_a_null_text(spark):
+    rows = [(None, None, "web"), (None, "web", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert mixed_documents(docs, Recipe(budget=9)).collect() == [rows[0]] * 2
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"weights": ()}, {"weights": {"a": 0}}, {"weights": (1, -1)}, {"block_words": 0}],
+)
+def test_a_recipe_that_cannot_be_met_is_refused(settings):
+    with pytest.raises(ValueError):
+        Recipe(**settings)
+
+
 def test_the_query_takes_half_as_much_again_as_the_corpus_holds(spark, small_source):
     usage = source_mix(spark, small_source).collect()
     budget = 1.5 * sum(row.size for row in usage)

@@ -6,10 +6,11 @@ cumulative weights, and the source's k-th slot takes its k-th block. Every stret
 therefore holds the sources in almost exactly their proportions.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagemill.llm.documents import WORD_PATTERN, doc_id, never_broadcast, stored, text_or_empty
@@ -17,6 +18,9 @@ from usagemill.llm.groups import hash_chunk, index_chunk, with_total_before
 
 _POINTS_PER_CELL = 256
 
+# The copies of a repeated row are numbered in lots of this size, which go to different tasks.
+_COPIES_PER_LOT = 100_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -33,6 +37,15 @@ class Recipe:
     block_words: int = 2048
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not all(0 <= value < math.inf for value in (*weights, self.budget, self.max_epochs)):
+            raise ValueError("Weights, budget and max_epochs must be finite and not negative")
+        if not any(weights):
+            raise ValueError("Some weight must be above 0")
+        if self.block_words < 1:
+            raise ValueError("A block must hold at least one word")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -56,17 +69,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 
     Null is a source like any other. A null or blank text has size 0 and is not taken. Every row
     counts as a document, also if its id is null or repeats. The plan depends on the rows and the
-    recipe alone. Only the list of sources, one narrow row each, is sorted in one task. Other
-    columns are ignored, and an empty table gives an empty mix.
+    recipe alone. No task gets all of a source, all copies of a row or all sources. Other columns
+    are ignored, and an empty table gives an empty mix.
     """
-    sizes = docs.select(
-        doc_id(),
-        F.col("source").cast("string"),
-        F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        _fingerprint(docs).alias("fingerprint"),
-    )
     # Once stored, these ids stay the same whatever is computed again.
-    sizes = stored(sizes.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
+    sizes = stored(_sizes(docs).withColumn("row_id", F.monotonically_increasing_id()), "sizes")
     sources = stored(_source_targets(sizes, recipe), "targets").withColumnRenamed("source", "name")
     documents = sizes.join(sources, F.col("source").eqNullSafe(F.col("name")))
     pieces = _blocks(documents, recipe).join(_slots(sources), ["source_no", "block"])
@@ -98,7 +105,28 @@ def van_der_corput(index: Column, bits: int) -> Column:
 
 
 def _fingerprint(docs: DataFrame) -> Column:
-    return F.struct(doc_id(), F.xxhash64(docs["source"], docs["text"]).alias("content"))
+    # The hash passes over nulls, so it has to be told whether a lone value is the source.
+    content = F.xxhash64(docs["source"].isNull(), docs["source"], docs["text"])
+    return F.struct(doc_id(), content.alias("content"))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    """The `size` of each row. Equal rows are told apart by `copy`, so a shuffle scatters them."""
+    rows = docs.select(
+        doc_id(),
+        F.col("source").cast("string"),
+        F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        _fingerprint(docs).alias("fingerprint"),
+    )
+    lots = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_LOT))
+    copies = F.sequence("lot", F.least(F.col("lot") + _COPIES_PER_LOT, "count") - 1)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("lot", F.explode(lots))
+        .repartition("fingerprint", "lot")
+        .select(*rows.columns, F.explode(copies).alias("copy"))
+    )
 
 
 def _weight(recipe: Recipe) -> Column:
@@ -109,37 +137,48 @@ def _weight(recipe: Recipe) -> Column:
         )
         return F.coalesce(*cases, F.lit(0.0))
     cycle = F.lit([float(weight) for weight in recipe.weights])
-    return F.get(cycle, F.col("source_no") % len(recipe.weights))
+    return F.get(cycle, (F.col("source_no") % len(recipe.weights)).cast("int"))
 
 
 def _source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source its `target`, and its `n_blocks` points of the schedule from `first_point` on."""
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
-        .withColumn("weight", _weight(recipe))
-    )
-    # Sources fill up in order of cap per weight. Supposing that just those before a given one are
-    # full yields words per weight for the rest, and the true figure is the largest of these.
-    cap = F.col("source_size") * float(recipe.max_epochs)
-    filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_no")
-    everything = Window.partitionBy()
-    words_left = F.sum("source_size").over(everything) * recipe.budget - (
-        F.sum(cap).over(filling) - cap
-    )
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
-    share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
-    return (
-        sources.withColumn("level", level)
-        .withColumn("target", F.least(cap, share))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    by_name, name_range = ["unnamed", "source"], F.col("name_range")
+    ranges = totals.withColumn("unnamed", F.col("source").isNull()).repartitionByRange(*by_name)
+    ranges = stored(ranges.withColumn("name_range", F.spark_partition_id()), "sources")
+    sources = with_total_before(ranges, "source_no", F.lit(1), [], name_range, by_name)
+    sources = stored(sources.withColumn("weight", _weight(recipe)), "weights")
+
+    share = F.col("weight") * _words_per_weight(sources, recipe)
+    targets = (
+        sources.withColumn("target", F.least(_cap(recipe), share))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("n_blocks", F.ceil(F.col("quota") / recipe.block_words))
-        .withColumn("first_point", F.sum("n_blocks").over(by_name) - F.col("n_blocks"))
-        .drop("level")
     )
+    placed = with_total_before(targets, "first_point", F.col("n_blocks"), [], name_range, by_name)
+    return placed.drop("unnamed", "name_range")
+
+
+def _cap(recipe: Recipe) -> Column:
+    return F.col("source_size") * float(recipe.max_epochs)
+
+
+def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
+    """Share the budget by weight, and again among the others as long as that fills up a source.
+
+    A step collects at most two totals for each weight in the recipe, however many sources have it.
+    """
+    level = 0.0
+    while True:
+        is_full = (F.col("weight") * level >= _cap(recipe)).alias("is_full")
+        totals = F.count("*").alias("n_sources"), F.sum("source_size").alias("words")
+        kinds = sources.groupBy("weight", is_full).agg(*totals).collect()
+        spent = recipe.max_epochs * sum(kind.words for kind in kinds if kind.is_full)
+        words_left = recipe.budget * sum(kind.words for kind in kinds) - spent
+        weight_left = math.fsum(kind.weight * kind.n_sources for kind in kinds if not kind.is_full)
+        if not weight_left or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
 
 
 def _slots(sources: DataFrame) -> DataFrame:
@@ -174,9 +213,9 @@ def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     readings = (
         documents.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
-        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "fingerprint"))
+        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "fingerprint", "copy"))
     )
-    order = ["draw", "fingerprint", "row_id"]
+    order = ["draw", "fingerprint", "copy"]
     readings = with_total_before(
         readings, "before", F.col("size"), ["source_no", "epoch"], hash_chunk("draw"), order
     )
