@@ -3,11 +3,12 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, unruly_documents
 from usagemill.llm import token_counts
 from usagemill.llm.queries import TOKENIZER_FILE
-from usagemill.llm.token_counts import TokenCounter, Vocabulary, count_tokens
+from usagemill.llm.token_counts import TokenCounter, Vocabulary, count_tokens, safe_gap
 
 TRICKY = [" ", " ", " ", "\n", " ", "　", "\u0085", "́", "'s", "ΟΣ", "7", ".", "word"]
 TRICKY += ["<|endoftext|>", "<s>", "é", "😀", "\x1c", "▁"]
@@ -18,6 +19,7 @@ def test_counts_of_pieces_add_up_to_those_of_whole_texts(rng, monkeypatch, name)
     monkeypatch.setattr(token_counts, "_MAX_KNOWN_BYTES", 20_000)
     vocabulary = Vocabulary.read(name)
     counter, encode = TokenCounter(vocabulary), vocabulary.encoder()
+    assert safe_gap(vocabulary) is not None
 
     for n_texts in (600, 600, 600, 0):
         texts = ["".join(rng.choices(TRICKY, k=rng.randrange(12))) for _ in range(n_texts)]
@@ -34,6 +36,19 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     assert TokenCounter(vocabulary).count(pa.array(["one two three"])).tolist() == [4]
 
 
+@pytest.mark.parametrize("token", [AddedToken("ice cream"), AddedToken("<turn>", rstrip=True)])
+def test_added_tokens_that_reach_across_a_space_are_counted_as_in_whole_texts(token):
+    plain = Vocabulary.read("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_buffer(plain.content)
+    tokenizer.add_tokens([token])
+    vocabulary = replace(plain, content=tokenizer.to_str().encode())
+    text = "some ice cream <turn>   please"
+
+    counts = TokenCounter(vocabulary).count(pa.array([text]))
+
+    assert counts.tolist() == [len(tokenizer.encode(text, add_special_tokens=False))]
+
+
 def test_long_texts_are_counted_whole(spark, rng):
     vocabulary = Vocabulary.read(TOKENIZER_FILE)
     texts = ["a " * 2_048, "a " * 2_049, "é " * 1_500_000, prose(rng, 300)]

@@ -5,8 +5,10 @@ that a task has met before, so it encodes only new ones, in batches of about equ
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -35,6 +37,9 @@ _WHITE_SPACE_ENDS = bytes([*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0
 
 _PROBE = "It's one of the  tests, in the end: 12 345 (a b) .\n \tNew York über 東京 ! x "
 
+# A space after another character, in the three ways in which vocabularies write spaces.
+_INNER_SPACE = re.compile("[^ ▁Ġ][ ▁Ġ]")
+
 _Encode = Callable[[list[str]], list[list[int]]]
 
 
@@ -67,6 +72,22 @@ class Vocabulary:
             found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
 
+    def probes(self) -> list[str]:
+        """Texts that show whether a cut at a space is safe.
+
+        They hold every token that could reach across one: entries with a space inside, and added
+        tokens, which may swallow the spaces around them.
+        """
+        if self.suffix == ".model":
+            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            entries, added = {model.id_to_piece(i): i for i in range(len(model))}, []
+        else:
+            model = tokenizers.Tokenizer.from_buffer(self.content)
+            entries = model.get_vocab(with_added_tokens=False)
+            added = [token.content for token in model.get_added_tokens_decoder().values()]
+        spanning = [model.decode([i]) for entry, i in entries.items() if _INNER_SPACE.search(entry)]
+        return [_PROBE, *(f"a {token} b" for token in (*spanning, *added))]
+
 
 class TokenCounter:
     """Counts tokens piece by piece, and remembers a limited number of pieces."""
@@ -74,13 +95,13 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._encode: _Encode | None = None
-        self._gap: int | None = None
+        self._gap = safe_gap(vocabulary)
         self._forget()
 
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         if self._encode is None:
-            self._load()
+            self._encode = self._vocabulary.encoder()
         if self._known.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
         pieces, rows = split_texts(column, self._gap)
@@ -99,15 +120,20 @@ class TokenCounter:
     def _forget(self) -> None:
         self._known, self._lengths = pa.array([], pa.large_string()), np.empty(0, np.int32)
 
-    def _load(self) -> None:
-        """Find how to cut: tokenizers either take the space with the next word or add their own."""
-        encode = self._vocabulary.encoder()
 
-        def keeps_ids(gap: int) -> bool:
-            pieces, _ = split_texts(pa.array([_PROBE]), gap)
-            return sum(encode(pieces.to_pylist()), []) == encode([_PROBE])[0]
+def safe_gap(vocabulary: Vocabulary) -> int | None:
+    """The `gap` for `split_texts` that leaves the ids of all probes as they are.
+
+    Tokenizers either take a space with the next word or add their own.
+    """
+    probes, encode = vocabulary.probes(), vocabulary.encoder()
+    whole = list(chain.from_iterable(encode(probes)))
+
+    def keeps_ids(gap: int) -> bool:
+        pieces, _ = split_texts(pa.array(probes), gap)
+        return list(chain.from_iterable(encode(pieces.to_pylist()))) == whole
 
-        self._encode, self._gap = encode, next(filter(keeps_ids, (0, 1)), None)
+    return next(filter(keeps_ids, (0, 1)), None)
 
 
 def split_texts(column: pa.Array, gap: int | None) -> tuple[pa.Array, np.ndarray]:
