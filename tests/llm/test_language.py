@@ -84,3 +84,14 @@ def test_one_language_or_none_rejects_only_texts_without_letters(spark, labelled
 
 def test_no_documents_give_no_rows(no_documents):
     assert identify_languages(no_documents, train_language_model(no_documents)).collect() == []
+
+
+def test_a_prediction_does_not_depend_on_the_neighbouring_rows(rng):
+    weights = np.random.default_rng(0).normal(size=(1 << 14, 1))
+    model = LanguageModel(["aa", "bb"], codewords(2), weights, np.ones((2, 1)))
+    texts = ["x", "é", *(prose(rng, rng.randint(1, 3)) for _ in range(150))]
+
+    together = model.predict(pa.array(texts)).field("score").to_pylist()
+
+    alone = [model.predict(pa.array([text])).field("score")[0].as_py() for text in texts]
+    np.testing.assert_allclose(together, alone)

@@ -140,8 +140,8 @@ def _features(column: pa.Array) -> Iterator[np.ndarray]:
     """For a few texts at a time, the square roots of the shares of their hashed n-grams."""
     for start in range(0, len(column), _ROWS_AT_ONCE):
         texts = Texts.of(pc.utf8_lower(column[start : start + _ROWS_AT_ONCE]), b" " * 3)
-        # Shifted by a space, every text has some on both sides and none sees its neighbours.
-        letters = (b" " + texts.data.tobytes() + b"  ").translate(_LETTERS_ONLY)
+        # Each byte is read with the three before it, which the spaces keep from another text.
+        letters = (b" " * 3 + texts.data.tobytes()).translate(_LETTERS_ONLY)
         four_bytes = np.ndarray(len(texts.data), "<u4", letters, strides=(1,))
         first_cells = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
         cells = np.repeat(first_cells, np.diff(texts.offsets))
