@@ -56,6 +56,7 @@ def test_sketches_are_made_once_and_paired_in_many_tasks(spark):
 @pytest.mark.parametrize(
     ("name", "n_scans"),
     [
+        ("export_dry_run", 2),
         ("flag_new_or_repeat", 2),
         ("retention_segment_totals", 2),
         ("rolling_active_users", 1),
