@@ -1,8 +1,11 @@
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, unruly_documents
 from usagemill.llm.line_runs import remove_repeated_lines
+from usagemill.llm.queries import without_repeated_lines
 from usagemill.llm.suffixes import lcp_array, suffix_array
 
 
@@ -36,15 +39,39 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark, rng):
     }
 
 
-def test_removal_matches_brute_force(spark, rng):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_removal_matches_brute_force(spark, rng, min_lines):
     pool = ["alpha", "beta", "gamma", "gamma ", "", " "]
     texts = [*ODD_TEXTS, "\n".join(prose(rng, 3) for _ in range(20_000)), "x\n" * 13]
     for _ in range(80):
         texts.append("\n".join(rng.choices([*pool, prose(rng, 2)], k=rng.randrange(14))))
 
-    result = by_id(remove_repeated_lines(documents(spark, texts), min_lines=3))
+    result = by_id(remove_repeated_lines(documents(spark, texts), min_lines=min_lines))
+
+    assert [row.text for row in result] == brute_force(texts, min_lines) != texts
+
+
+def test_a_lone_repeated_line_is_deleted_whether_short_or_long(spark, rng, tmp_path):
+    # The footer and the passage are made up for the test.
+    footer, passage = "Subscribe to our newsletter", prose(rng, 60)
+    texts = [f"a\n{footer}\nb\n{passage}", f"c\n{footer}\nd", f"e\n{passage}\nf\ne", footer]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = by_id(without_repeated_lines(spark, str(tmp_path)))
+
+    assert [row.text for row in result] == [texts[0], "c\nd", "e\nf", ""]
+    assert [row.removed_lines for row in result] == [[], [1], [1, 3], [0]]
+    assert result[2].repeated_runs == [(1, 1, 2, 0), (3, 1, 2, 2)]
+
+
+def test_lone_copies_of_its_lines_do_not_split_a_longer_run(spark):
+    texts = ["one\na\ntwo", "one\ntwo\nthree", "one\ntwo\nthree"]
+
+    result = by_id(remove_repeated_lines(documents(spark, texts)))
 
-    assert [row.text for row in result] == brute_force(texts, 3) != texts
+    assert [row.text for row in result] == [texts[0], "three", ""]
+    assert result[1].repeated_runs == [(0, 1, 3, 0), (1, 1, 3, 0)]
+    assert result[2].repeated_runs == [(0, 3, 2, 1)]
 
 
 def test_runs_are_maximal_and_odd_rows_have_their_defined_result(spark):

@@ -13,7 +13,7 @@ from usagemill.llm.documents import (
 )
 from usagemill.llm.suffixes import lcp_array, lcp_intervals, suffix_array
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -21,7 +21,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
 
     Earlier means in a document with a smaller `doc_id`, or further up in the same one. Lines end
     at line feeds and are told apart by a 64-bit hash. Blank lines are passed over and stay. Runs
-    may overlap, never cross documents, and are judged on the input.
+    may overlap, never cross documents, and are judged on the input. By default one line is a run
+    too, so only the first copy of each line stays.
 
     The result is `docs` with the shortened `text`, the numbers of the `removed_lines`, from 0, and
     the maximal `repeated_runs` behind them: `first_line`, `n_lines`, the number of `copies` in the
@@ -35,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
         raise ValueError("min_lines must be at least 1")
     docs = one_row_per_id(docs).drop("removed_lines", "repeated_runs")
     suffixes = suffix_array(line_sequences(named_texts(docs)))
-    copies = _later_copies(suffixes, lcp_intervals(lcp_array(suffixes), min_lines))
+    copies = _later_copies(suffixes, _repeats(lcp_array(suffixes), min_lines))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
@@ -62,20 +63,41 @@ def line_sequences(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(lines)).select("doc_id", "pos", "col.*")
 
 
-def _later_copies(suffixes: DataFrame, intervals: DataFrame) -> DataFrame:
+def _repeats(lcp: DataFrame, min_lines: int) -> DataFrame:
+    """Per `rank`, the repeats that its suffixes start with, one to a column, the longer first.
+
+    Single lines are kept apart, or a lone copy of its first line would cut a run down to that line.
+    """
+
+    def of_at_least(n_lines: int, name: str) -> DataFrame:
+        repeat = F.struct("shared", "copies", "earliest").alias(name)
+        return lcp_intervals(lcp, n_lines).select("rank", repeat)
+
+    longer = of_at_least(max(min_lines, 2), "longer")
+    if min_lines > 1:
+        return longer
+    # Once stored, these reach the next join through a shuffle, so a hot rank can be split.
+    return stored(longer.join(of_at_least(1, "single"), "rank", "right"), "repeats")
+
+
+def _later_copies(suffixes: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per document with a later copy, its `removed_lines` and `repeated_runs`."""
-    is_later = F.struct("doc_id", "pos") > F.col("earliest")
+
+    def if_later(repeat: str) -> Column:
+        return F.when(F.struct("doc_id", "pos") > F.col(f"{repeat}.earliest"), F.col(repeat))
+
     above = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     run = F.struct(
         F.col("line_no").alias("first_line"),
-        F.col("shared").alias("n_lines"),
-        "copies",
-        F.col("earliest.doc_id").alias("kept_in"),
+        F.col("repeat.shared").alias("n_lines"),
+        F.col("repeat.copies").alias("copies"),
+        F.col("repeat.earliest.doc_id").alias("kept_in"),
     )
     maximal_run = F.when(F.col("end") > F.col("covered"), run)
     return (
-        suffixes.join(intervals, "rank", "left")
-        .withColumn("end", F.when(is_later, F.col("pos") + F.col("shared")).otherwise(0))
+        suffixes.join(repeats, "rank", "left")
+        .withColumn("repeat", F.coalesce(*map(if_later, repeats.drop("rank").columns)))
+        .withColumn("end", F.coalesce(F.col("pos") + F.col("repeat.shared"), F.lit(0)))
         .withColumn("covered", F.coalesce(F.max("end").over(above), F.lit(0)))
         .where(F.greatest("end", "covered") > F.col("pos"))
         .groupBy("doc_id")
