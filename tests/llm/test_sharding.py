@@ -68,5 +68,19 @@ def test_a_much_repeated_row_is_numbered_by_many_tasks(spark, shuffled_joins, mo
     assert max(Counter(row.task for row in rows).values()) < 300
 
 
+def test_numbering_a_row_in_parts_moves_no_slot(spark, monkeypatch):
+    # Id 60 has 200 copies of one text, and in their midst a longer text of the same group.
+    text = "CASE WHEN id < 60 THEN string(id) WHEN id = 150 THEN 'longer' ELSE 'same' END text"
+
+    def places(n_partitions: int) -> list[tuple]:
+        docs = spark.range(261, numPartitions=n_partitions).selectExpr("least(id, 60) doc_id", text)
+        return sorted(assign_shards(docs, n_shards=3, group=F.col("doc_id") % 7).collect())
+
+    in_one_task = places(2)
+    monkeypatch.setattr(sharding, "_MAX_REPEATS", 20)
+
+    assert places(2) == places(5) == in_one_task
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert assign_shards(no_documents).collect() == []

@@ -64,8 +64,8 @@ def assign_shards(
     Groups of equal size take their turns in the order of a hash. The new columns replace any of the
     same name, and an empty table gives no rows.
 
-    If a row repeats too often for one task, rows are told apart by their place in the input. The
-    shards stay the same, but the order of the slots then depends on how the input is split.
+    Rows that agree in id, group and size take consecutive slots in any order. If they are too many
+    for one task, they are numbered in parts, which changes neither their slots nor any other's.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -77,18 +77,19 @@ def assign_shards(
         *(docs[f"`{name}`"].alias(f"other_{i}") for i, name in enumerate(others)),
     )
     entries = _counted_entries(rows)
+    order = ["draw", "entry.group", "entry.doc_id", "size"]
     if not entries.where(F.col("count") > _MAX_REPEATS).isEmpty():
         # Once stored, these parts stay the same whatever is computed again.
         rows = stored(rows.withColumn("place", F.monotonically_increasing_id()), "rows")
         part = quotient("place", _MAX_REPEATS)
         rows = rows.withColumn("entry", F.col("entry").withField("part", part))
         entries = _counted_entries(rows)
+        order.append("entry.part")
     groups = entries.groupBy("group").agg(F.sum(F.col("size") * F.col("count")).alias("load"))
     placed = entries.join(_group_shards(stored(groups, "groups"), n_shards), "group")
-    placed = stored(placed.withColumn("draw", F.xxhash64("entry")).drop("group"), "placed")
-    slots = with_total_before(
-        placed, "slot", F.col("count"), ["shard"], hash_chunk("draw"), ["draw", "entry", "size"]
-    )
+    draw = F.xxhash64("entry.group", "entry.doc_id")
+    placed = stored(placed.withColumn("draw", draw).drop("group"), "placed")
+    slots = with_total_before(placed, "slot", F.col("count"), ["shard"], hash_chunk("draw"), order)
     repeat = F.row_number().over(Window.partitionBy("entry", "size").orderBy("size")) - 1
     return rows.join(slots, ["entry", "size"]).select(
         *(F.col(f"other_{i}").alias(name) for i, name in enumerate(others)),
