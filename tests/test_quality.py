@@ -1,9 +1,16 @@
 """Quality checks find the damage that is put in front of them."""
 
+import re
+from unittest import mock
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.compare import assert_same_rows
 from tests.tables import day, frame
-from usagemill.quality import audits, checks
+from usagemill.quality import audits, checks, staging
 from usagemill.sources.schemas import FEATURE_EVENTS, MEMBERS, PLANS
+from usagemill.storage.warehouse import Warehouse
 
 LISTINGS = [
     (1, "pro", None, day(5)),
@@ -53,3 +60,32 @@ def test_every_row_gets_one_status_however_often_its_member_is_listed(spark):
             ("ok", 2, 1),
         ],
     )
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_staging_shuffles_each_row_once(spark, tmp_path, capsys):
+    events = frame(spark, FEATURE_EVENTS, [(1, day(5), f"feature {n}") for n in range(500)])
+    raw = {MEMBERS: frame(spark, MEMBERS, LISTINGS), FEATURE_EVENTS: events}
+    write = mock.create_autospec(DataFrameWriter.parquet, side_effect=DataFrameWriter.parquet)
+    with mock.patch.object(DataFrameWriter, "parquet", write):
+        staging.stage_sources(raw, Warehouse(spark, str(tmp_path)))
+
+    for written in (call.args[0]._df for call in write.call_args_list):
+        written.collect()
+        written.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 500 <= sum(map(float, shuffled)) < 600
+
+
+def test_a_busy_members_copies_are_kept_once_across_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_SALT", 5)
+    copies = [(1, day(9), "kiosk", None, day(loaded)) for loaded in range(8, 28)] * 2
+    others = [(member, day(4), "kiosk", None, day(n)) for member in (1, None) for n in range(4, 16)]
+    events = frame(spark, FEATURE_EVENTS, copies + others)
+    raw = {MEMBERS: frame(spark, MEMBERS, LISTINGS), FEATURE_EVENTS: events}
+    counts = staging.stage_sources(raw, warehouse := Warehouse(spark, str(tmp_path)))
+
+    assert_same_rows(warehouse.read("feature_events").selectExpr("date(loaded_at)"), [(day(9),)])
+    expected = {"kept": 1, "repeat": 37, "future_date": 2, "before_signup": 12, "missing_field": 12}
+    of_events = counts.where("source = 'feature_events'").select("status", "n_rows")
+    assert_same_rows(of_events, list(expected.items()))
