@@ -1,15 +1,16 @@
 """Adoption metrics on cases worked out by hand."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import day, frame
-from usagemill.adoption import journeys, pairs, rollups, trends
+from usagemill.adoption import journeys, pairs, rollups, segments, trends
 from usagemill.adoption.weekly import weekly_adoption
 from usagemill.sources.raw import read_raw
-from usagemill.sources.schemas import FEATURE_EVENTS
+from usagemill.sources.schemas import FEATURE_EVENTS, SUBSCRIPTIONS
 
 EVENTS = [
     (1, "2024-01-01", "coaching", "open"),
@@ -113,3 +114,16 @@ def test_features_adopted_on_one_day_do_not_lead_to_each_other(spark):
         pairs.discovery_paths(frame(spark, FEATURE_EVENTS, rows)),
         [("a", "c", 2, 3.0, 2 / 3), ("a", "b", 1, 1.0, 1 / 3), ("b", "c", 1, 4.0, 1.0)],
     )
+
+
+def test_plans_are_looked_up_in_more_tasks_as_events_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr("usagemill.parallel.ROWS_PER_TASK", 2, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    events = frame(spark, FEATURE_EVENTS, [(1, day(n), "a") for n in (0, 1, 2, 5, 6, 7)] * cores)
+    periods = frame(spark, SUBSCRIPTIONS, [(1, "pro", day(0), day(2)), (1, "free", day(1), day(1))])
+    by_plan = segments.plan_adoption(events, periods)
+    by_plan.explain()
+
+    first_week = [(day(0), "a", plan, 1, int(plan == "pro")) for plan in ("pro", "free", None)]
+    assert_same_rows(by_plan, [*first_week, (day(7), "a", None, 1, 0)])
+    assert re.search(rf"hashpartitioning\(member_id#\d+L, {3 * cores}\)", capsys.readouterr().out)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagemill.adoption.rollups import TOP_FEATURES, most_used_first
@@ -16,6 +16,7 @@ from usagemill.adoption.weekly import (
     with_event_week,
 )
 from usagemill.members import SEGMENT, member_segments
+from usagemill.parallel import partitions_for
 from usagemill.subscriptions.timeline import with_plan_in_force
 
 
@@ -55,13 +56,25 @@ def plan_adoption(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     A member who changes plan within a week can count under both plans, but is new under one.
     """
-    first_day = F.min("event_date").over(Window.partitionBy(*MEMBER_FEATURE))
-    days = with_plan_in_force(use_days(events), subscriptions, "event_date")
+    # Days of use compress so well that tasks sized by shuffled bytes would sort too many of them.
+    partitions = partitions_for(events.sparkSession, events.count())
+    days = with_plan_in_force(use_days(events), subscriptions, "event_date", partitions)
+    in_order = Window.partitionBy(*MEMBER_FEATURE).orderBy("week_start", "plan_type", "event_date")
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def is_unchanged(name: str) -> Column:
+        return F.col(name).eqNullSafe(F.lag(name).over(in_order))
+
+    flags = {
+        "is_first": F.col("event_date") == F.min("event_date").over(all_days),
+        "is_counted": ~(is_unchanged("week_start") & is_unchanged("plan_type")),
+    }
     return (
-        with_event_week(days.withColumn("is_first", F.col("event_date") == first_day))
+        with_event_week(days)
+        .withColumns(flags)
         .groupBy(*ADOPTION_KEY, "plan_type")
         .agg(
-            F.count_distinct("member_id").alias("unique_users"),
+            F.count_if("is_counted").alias("unique_users"),
             F.count_if("is_first").alias("new_adopters"),
         )
     )

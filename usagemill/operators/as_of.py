@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 
 def with_value_as_of(
-    rows: DataFrame, periods: DataFrame, key: str, day: str, value: str
+    rows: DataFrame,
+    periods: DataFrame,
+    key: str,
+    day: str,
+    value: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add to each row the `value` of the period that covers its `day`, or null.
 
     `periods` has `key`, `valid_from`, `valid_to` (inclusive, null if open) and `value`, and the
     periods of one key do not overlap. Both inputs are sorted into one sequence per key and each
     row takes the last period before it, so `rows` should already be reduced to distinct days.
+    The result is partitioned by `key`, into as many `partitions` as Spark chooses unless given.
     """
     openings = periods.select(
         key, F.col("valid_from").alias(day), F.struct("valid_to", value).alias("_period")
@@ -24,9 +30,11 @@ def with_value_as_of(
     )
     valid_to = F.col("_latest.valid_to")
     still_valid = valid_to.isNull() | (F.col(day) <= valid_to)
+    merged = rows.unionByName(openings, allowMissingColumns=True)
+    if partitions:
+        merged = merged.repartition(partitions, key)
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_period", ignorenulls=True).over(so_far))
+        merged.withColumn("_latest", F.last("_period", ignorenulls=True).over(so_far))
         .where(is_lookup)
         .select(*rows.columns, F.when(still_valid, F.col("_latest")[value]).alias(value))
     )

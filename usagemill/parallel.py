@@ -1,5 +1,6 @@
-"""Run independent Spark actions at the same time, and share a model with all tasks."""
+"""Run independent Spark actions at the same time, size tasks, and share a model with them."""
 
+import math
 import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The same number of partitions for every core, none with over `ROWS_PER_TASK` on average."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_TASK)))
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The results of `actions`, in order. All of them finish before any error is raised."""

@@ -29,9 +29,12 @@ def plan_timeline(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def with_plan_in_force(rows: DataFrame, subscriptions: DataFrame, day: str) -> DataFrame:
+def with_plan_in_force(
+    rows: DataFrame, subscriptions: DataFrame, day: str, partitions: int | None = None
+) -> DataFrame:
     """Add the `plan_type` that each row's member had on its `day`; null if they had none."""
-    return with_value_as_of(rows, plan_timeline(subscriptions), "member_id", day, "plan_type")
+    periods = plan_timeline(subscriptions)
+    return with_value_as_of(rows, periods, "member_id", day, "plan_type", partitions)
 
 
 def _winners_at_turning_points(subscriptions: DataFrame) -> DataFrame:
