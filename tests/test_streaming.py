@@ -25,7 +25,7 @@ from usagemill.streaming.closed_weeks import ClosedWeeks, closed_weeks_job
 from usagemill.streaming.csv_ingest import csv_ingest_job, quarantine_table
 from usagemill.streaming.engagement import daily_users_job, spells_job
 from usagemill.streaming.export import export_job
-from usagemill.streaming.job import STATE_SETTINGS, StreamJob
+from usagemill.streaming.job import CLOSE_STORES_SETTING, STATE_SETTINGS, StreamJob
 from usagemill.streaming.retention import retention_job
 
 PARTITIONS = 2
@@ -259,6 +259,20 @@ def test_state_has_the_sessions_number_of_partitions(spark, stream_of, store):
     assert len(list(Path(store, "progress", "state", "0").glob("[0-9]*"))) == 3
 
 
+def test_a_wide_catch_up_closes_its_stores_and_keeps_their_state(spark, stream_of):
+    rows, rehearsal = [(n, day(0), "a", "open") for n in range(30)], Rehearsal(spark)
+    job = export_job(stream_of(FEATURE_EVENTS, rows[:20], rows), rehearsal.delivery())
+    closing = []
+
+    def apply(batch, version):
+        closing.append(batch.sparkSession.conf.get(CLOSE_STORES_SETTING))
+        job.apply(batch, version)
+
+    replace(job, apply=apply).catch_up(spark.sparkContext.defaultParallelism + 1)
+    assert closing == ["true", "true"]
+    assert_same_rows(rehearsal.receiver.events().select("user_id"), [(str(n),) for n in range(30)])
+
+
 def test_a_streaming_export_cannot_go_on_after_a_refusal(spark, stream_of):
     rehearsal = Rehearsal(spark)
     options = rehearsal.receiver.options(stop_on_failure=False)
